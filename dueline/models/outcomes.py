@@ -7,13 +7,14 @@ pulls rare values towards the average, and an unseen or missing value has no eff
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dueline.models.features import training_cells, with_profile
+from dueline.workspace import scratch_folder
 
 CAUTIOUS_QUANTILE = 0.9
 
@@ -37,7 +38,11 @@ class BreachRiskModel:
         if count == 0:
             return cls(None)
         learner = LogisticRegression(family="binomial", regParam=_RISK_PENALTY / count, **_SOLVER)
-        return cls(PipelineModel([encoder, learner.fit(cells)]))
+        # A fresh model refers to the session through its training summary, and so cannot always be
+        # sent to executors. A stored one has no summary.
+        path = scratch_folder(scored.sparkSession, "breach-risk")
+        learner.fit(cells).save(path)
+        return cls(PipelineModel([encoder, LogisticRegressionModel.load(path)]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``breach_probability``. With nothing to learn from, it is one half."""
