@@ -125,7 +125,8 @@ def what_if(
     scenario = ["priority", "work_start_hour", "work_end_hour"]
     counted = (
         gold.where(F.col("priority").isin(policy.priorities))
-        .select("priority", F.inline(F.array(*(trial(*window) for window in windows))))
+        .select("priority", F.array(*(trial(*window) for window in windows)).alias("trials"))
+        .select("priority", F.inline_outer("trials"))
         .groupBy(*scenario, "hours_needed")
         .count()
     )

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 FIELDS_TYPE = "array<struct<path: string, kind: string, value: variant>>"
 
-# Most records are done after a few levels. Only the rest pay for the second run, which is as long
-# as the deepest nesting that the JSON parser accepts.
-_LEVELS_PER_RUN = (4, 1000)
+# Objects are opened by nested expressions down to this depth, and by a slower loop below it.
+_NESTED_LEVELS = 4
 
 # Kinds of value, by the first letters of the type that Spark infers. Any other is a "fraction".
 _KINDS = {
@@ -39,58 +38,40 @@ def parse_value(text: Column, data_type: str = "variant") -> Column:
     return F.try_variant_get(parse_boxed(text), "$[0]", data_type)
 
 
-def kind_of(value: Column) -> Column:
-    """Whether a variant is an object, list, string, boolean, integer, fraction or null."""
-    kinds = F.create_map(*(F.lit(word) for entry in _KINDS.items() for word in entry))
-    type_name = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.coalesce(F.try_element_at(kinds, type_name), F.lit("fraction"))
-
-
-def flatten_fields(record: Column) -> Column:
-    """The values inside a variant object, at any depth, as an array of (path, kind, value).
+def flatten_fields(record: str) -> Column:
+    """The values inside a variant column's objects, at any depth, as (path, kind, value).
 
     Keys are joined with dots and lists stay whole. Empty objects, and a record that is no object,
     give nothing. The work stays inside the row, so any depth takes one pass and no shuffle.
     """
-    root = _field(F.lit(None), F.lit("object"), record)
-    start = _progress(F.array().cast(FIELDS_TYPE), F.array(root).cast(FIELDS_TYPE))
-
-    def run(state: Column, levels: Column) -> Column:
-        steps = F.array_repeat(F.lit(0), F.when(_has_objects(state), levels).otherwise(0))
-        return F.aggregate(
-            steps, state, lambda s, _: F.when(_has_objects(s), _open_level(s)).otherwise(s)
-        )
-
-    return F.aggregate(F.lit(list(_LEVELS_PER_RUN)), start, run, lambda state: state["leaves"])
-
-
-def _open_level(state: Column) -> Column:
-    def sort_out(members: Column) -> Column:
-        leaves = F.filter(members, lambda member: member["kind"] != "object")
-        objects = F.filter(members, lambda member: member["kind"] == "object")
-        return _progress(F.concat(state["leaves"], leaves), objects)
-
-    # The one-element array has the members computed once for both of their uses.
-    members = F.flatten(F.transform(state["objects"], _members))
-    return F.transform(F.array(members), sort_out)[0]
-
-
-def _members(parent: Column) -> Column:
-    def member(entry: Column) -> Column:
-        path = F.concat_ws(".", parent["path"], entry["key"])
-        return _field(path, kind_of(entry["value"]), entry["value"])
-
-    entries = F.map_entries(F.try_variant_get(parent["value"], "$", "map<string, variant>"))
-    return F.coalesce(F.transform(entries, member), F.array())
-
-
-def _field(path: Column, kind: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), kind.alias("kind"), value.alias("value"))
-
-
-def _progress(leaves: Column, objects: Column) -> Column:
-    return F.struct(leaves.alias("leaves"), objects.alias("objects"))
-
-
-def _has_objects(state: Column) -> Column:
-    return F.size(state["objects"]) > 0
+    return F.expr(_leaves("NULL", record, _NESTED_LEVELS))
+
+
+def _leaves(path: str, value: str, levels: int) -> str:
+    """SQL for the values that are not objects, anywhere under the object ``value``."""
+    if levels > 0:
+        field = f"field{levels}"
+        inner = _leaves(f"{field}.path", f"{field}.value", levels - 1)
+        return _replace_objects(_members(path, value), field, inner)
+    # An object cannot be nested more deeply than its schema names objects.
+    steps = f"sequence(1, greatest(regexp_count(schema_of_variant({value}), 'OBJECT<'), 1))"
+    opened = _replace_objects("found", "deep", _members("deep.path", "deep.value"))
+    return f"aggregate({steps}, {_members(path, value)}, (found, step) -> {opened})"
+
+
+def _replace_objects(fields: str, field: str, contents: str) -> str:
+    """SQL for ``fields`` with each object among them, called ``field``, replaced by its contents."""
+    replaced = f"if({field}.kind = 'object', {contents}, array({field}))"
+    return f"flatten(transform({fields}, {field} -> {replaced}))"
+
+
+def _members(path: str, value: str) -> str:
+    """SQL for the direct members of the object ``value``."""
+    kinds = ", ".join(f"'{word}'" for entry in _KINDS.items() for word in entry)
+    kind = f"try_element_at(map({kinds}), left(schema_of_variant(entry.value), 3))"
+    return f"""coalesce(transform(
+        map_entries(try_variant_get({value}, '$', 'map<string, variant>')),
+        entry -> named_struct(
+            'path', concat_ws('.', {path}, entry.key),
+            'kind', coalesce({kind}, 'fraction'),
+            'value', entry.value)), array())"""

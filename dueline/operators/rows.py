@@ -6,15 +6,41 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dueline.workspace import checkpoint_and_measure
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+# The largest set of keys that is sent to every executor.
+MAX_BROADCAST_BYTES_SETTING = "spark.dueline.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_KEY_COLUMN = 32
+
+
+def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Add or replace costly columns so that each is evaluated once per row.
 
     Catalyst pushes a filter below a projection by copying the projected expression into every
     mention of it. It does not do so with the output of a generator.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    computed = rows.withColumns({f"_{name}": column for name, column in columns.items()})
+    values = ", ".join(f"_{name} AS {name}" for name in columns)
+    drafts = ", ".join(f"_{name}" for name in columns)
+    return computed.drop(*columns).selectExpr(
+        f"* EXCEPT ({drafts})", f"inline(array(struct({values})))"
+    )
+
+
+def key_set(keys: DataFrame) -> DataFrame:
+    """Compute distinct ``keys`` once and measure them, for picking rows out of a large table.
+
+    If they are small enough they are broadcast, and the large table is filtered where it lies.
+    Otherwise the join shuffles as usual. Left to itself Spark would learn their size only after
+    it had shuffled both sides.
+    """
+    sizes = (f"coalesce(octet_length({name}), 0)" for name, kind in keys.dtypes if kind == "string")
+    row_bytes = " + ".join([str(_BYTES_PER_KEY_COLUMN * len(keys.columns)), *sizes])
+    stored, totals = checkpoint_and_measure(keys, size=F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    limit = keys.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, None)
+    fits = totals["size"] <= int(limit or DEFAULT_MAX_BROADCAST_BYTES)
+    return F.broadcast(stored) if fits else stored
 
 
 def explode_computed(rows: DataFrame, array: str, position: str, element: str) -> DataFrame:
@@ -60,7 +86,7 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has too few splits to occupy the cluster. Large scans pass unchanged."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows

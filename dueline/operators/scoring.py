@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dueline.functions.arithmetic import hundredths, round2
 from dueline.functions.business_clock import BusinessClock
 from dueline.functions.dates import MICROS_PER_HOUR
+from dueline.operators.rows import compute_once
 from dueline.operators.unnest import parsed_pairs, unnest_assignees, unnest_pairs
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 
@@ -27,17 +28,15 @@ def score(rows: DataFrame, clock: BusinessClock, policy: SlaPolicy = STANDARD_PO
     A missing or late ``created_at`` gives 0 hours, which meets any target. The verdict is reached
     on the rounded hours.
     """
-    measured = rows.withColumns(
-        {
-            "resolution_hours": clock.hours_between(F.col("created_at"), F.col("resolved_at")),
-            "sla_expected_hours": target_hours(policy),
-        }
+    measured = compute_once(
+        rows, resolution_hours=clock.hours_between(F.col("created_at"), F.col("resolved_at"))
     )
-    hours = F.col("resolution_hours")
+    hours, target = F.col("resolution_hours"), target_hours(policy)
     return measured.withColumns(
         {
             "resolution_days": round2(hours / policy.hours_per_day),
-            "sla_met": meets_target(hours, F.col("sla_expected_hours")),
+            "sla_expected_hours": target,
+            "sla_met": meets_target(hours, target),
         }
     )
 

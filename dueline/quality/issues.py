@@ -58,23 +58,24 @@ def reconcile_layers(issues: DataFrame, policy: SlaPolicy = STANDARD_POLICY) ->
 
 def repeated_ids(issues: DataFrame) -> DataFrame:
     """Ids exported more than once, with the number of different contents among their records."""
-    # Repeats are found on the ids alone, so that whole records are compared only for those.
-    repeated = issues.where("id IS NOT NULL").groupBy("id").count().where("count > 1")
+    # Records are compared by a SHA-256 digest of their JSON, so that no long text is shuffled.
+    content = F.unhex(F.sha2(F.to_json(F.struct(*WHOLE_RECORD)), 256))
     versions = (
-        issues.join(repeated, "id", "left_semi")
-        .groupBy(*WHOLE_RECORD)
+        issues.where("id IS NOT NULL")
+        .groupBy("id", content)
         .agg(
             F.count("*").alias("copies"),
             F.min("record_no").alias("first"),
             F.max("record_no").alias("last"),
         )
     )
-    return versions.groupBy("id").agg(
+    ids = versions.groupBy("id").agg(
         F.sum("copies").alias("record_count"),
         F.count("*").alias("version_count"),
         F.min("first").alias("first_record_no"),
         F.max("last").alias("last_record_no"),
     )
+    return ids.where("record_count > 1")
 
 
 def score_distortion(gold: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueline.operators.rows import join_null_safe, latest_per_key, union_all
+from dueline.operators.rows import join_null_safe, key_set, latest_per_key, union_all
 from dueline.sources.filesystem import child_names, is_committed
 from dueline.sources.schemas import Schema, ddl
 from dueline.sources.tables import empty_table
@@ -57,8 +57,8 @@ class BatchedTable:
         return self._resolve(self._scan(folders), folders).select(*self.schema)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` that match a row of ``keys`` in all of its columns."""
-        return join_null_safe(self.read(before), keys, keys.columns, "left_semi")
+        """The rows of :meth:`read` that match a row of the distinct ``keys`` in all its columns."""
+        return join_null_safe(self.read(before), key_set(keys), keys.columns, "left_semi")
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add rows."""
@@ -151,18 +151,24 @@ class VersionedTable(KeyedTable):
 
         Only the keys and versions of the stored rows are read.
         """
-        version = F.struct(*self.version).alias("_version")
-        arrived = candidates.select(*self.schema, version, F.lit(False).alias("_is_stored"))
-        stored = self._scan(self._live_folders()).select(
-            *self.keys, version, F.lit(True).alias("_is_stored")
-        )
-        touched = candidates.select(*self.keys).distinct()
-        rivals = join_null_safe(stored, touched, self.keys, "left_semi")
-        winners = latest_per_key(union_all(arrived, rivals), self.keys, ["_version", "_is_stored"])
-        self.replace(batch_id, winners.where("NOT _is_stored"))
+        if batch_id > self.last_batch:
+            self.replace(batch_id, self._newer(candidates))
         written = [f for f in self._folders if f == _Folder(batch_id, is_full=False)]
         return self._scan(written).select(*self.schema)
 
+    def _newer(self, candidates: DataFrame) -> DataFrame:
+        contenders = candidates.select(*self.schema, F.lit(False).alias("_is_stored"))
+        version = F.struct(*self.version)
+        if self._folders:
+            stored = self._scan(self._live_folders()).select(
+                *self.keys, version.alias("_version"), F.lit(True).alias("_is_stored")
+            )
+            touched = key_set(candidates.select(*self.keys).distinct())
+            rivals = join_null_safe(stored, touched, self.keys, "left_semi")
+            contenders, version = union_all(contenders, rivals), F.coalesce("_version", version)
+        winners = latest_per_key(contenders, self.keys, [version, "_is_stored"])
+        return winners.where("NOT _is_stored")
+
 
 class TotalsTable(BatchedTable):
     """Sums by group, corrected by what each batch adds and withdraws instead of by a recount.

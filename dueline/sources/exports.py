@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dueline.functions.json_values import NUMBER_KINDS, flatten_fields, parse_boxed, parse_value
-from dueline.operators.rows import compute_once, explode_computed, latest_per_key, use_all_cores
+from dueline.operators.rows import (
+    compute_once,
+    explode_computed,
+    key_set,
+    latest_per_key,
+    use_all_cores,
+)
 from dueline.sources.schemas import DELIVERY, SCORED_RECORD, ddl
 from dueline.sources.tables import read_whole_files
 
@@ -34,7 +40,7 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each file, even if it is empty or malformed."""
-    winners = current_versions(deliveries).select("file_id")
+    winners = key_set(current_versions(deliveries).select("file_id"))
     return use_all_cores(deliveries, "file_id").join(winners, "file_id", "left_semi")
 
 
@@ -119,7 +125,7 @@ def with_issue_fields(records: DataFrame) -> DataFrame:
 
 def with_flat_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``: every value of the record under its dotted path, with lists whole."""
-    return records.withColumn("fields", flatten_fields(F.col("record")))
+    return records.withColumn("fields", flatten_fields("record"))
 
 
 def field_values(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dueline.incremental.arrivals import DEFAULT_BATCH_COUNT, SNAPSHOT_BATCH
+from dueline.operators.rows import use_all_cores
 from dueline.session import configure
 from dueline.sources.filesystem import is_committed
 from dueline.sources.schemas import ISSUE_UPDATES, Schema, ddl
@@ -61,7 +62,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, epoch: self.apply(SNAPSHOT_BATCH + 1 + epoch, batch))
+            .foreachBatch(self._process)
         )
         with _temporary_settings(self.spark, self.settings()):
             return writer.start()
@@ -70,12 +71,23 @@ class StreamJob(ABC):
         """Run a stored feed through the job in about ``batch_count`` batches, as for a backfill."""
         inbox = f"{self.root}/replayed"
         if not is_committed(self.spark, inbox):
-            rows_per_file = math.ceil(rows.count() / batch_count)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+            # Every task writes a file for every batch, so each batch can occupy the cluster.
+            tasks = max(rows.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
+            rows_per_file = math.ceil(rows.count() / (tasks * batch_count)) + 1
+            writer = use_all_cores(rows).write.option("maxRecordsPerFile", rows_per_file)
+            writer.mode("overwrite").parquet(inbox)
         file_count = len(read_table(self.spark, inbox, self.input_schema).inputFiles())
-        self.start(self.watch(inbox, max(1, round(file_count / batch_count)))).awaitTermination()
+        self.start(self.watch(inbox, math.ceil(file_count / batch_count))).awaitTermination()
         return self.read()
 
+    def _process(self, batch: DataFrame, epoch: int) -> None:
+        # Jobs read a batch several times. A lost cached partition is read from its files again.
+        batch.persist()
+        try:
+            self.apply(SNAPSHOT_BATCH + 1 + epoch, batch)
+        finally:
+            batch.unpersist()
+
 
 @contextmanager
 def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
