@@ -8,7 +8,7 @@ from dueline.functions.arithmetic import fraction_key, percent, rounded_hours
 from dueline.functions.business_clock import BusinessClock
 from dueline.operators.components import connected_components
 from dueline.operators.ordered import Following, GroupSum, Rank, RunningSum, scan
-from dueline.operators.rows import union_all
+from dueline.operators.rows import broadcast_if_small, union_all
 from dueline.operators.unnest import assignee_ids, unnest_assignees
 from dueline.workspace import checkpoint
 
@@ -93,7 +93,7 @@ def teams(issues: DataFrame, gold: DataFrame) -> DataFrame:
     # Linking everyone on a record to one of them connects the same people as linking all pairs.
     links = checkpoint(
         issues.select(assignee_ids().alias("ids"))
-        .selectExpr("explode_outer(ids) AS assignee_id", "array_min(ids) AS colleague")
+        .selectExpr("explode_outer(ids) AS assignee_id", "get(ids, 0) AS colleague")
         .where("assignee_id IS NOT NULL")
         .distinct()
     )
@@ -114,4 +114,5 @@ def teams(issues: DataFrame, gold: DataFrame) -> DataFrame:
         F.sum("rows").alias("team_rows"),
         percent(F.sum("met"), F.sum("rows")).alias("team_compliance_pct"),
     )
-    return members.join(totals, "team_id").select("assignee_id", *totals.columns)
+    joined = members.join(broadcast_if_small(totals), "team_id")
+    return joined.select("assignee_id", *totals.columns)

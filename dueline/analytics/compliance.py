@@ -11,6 +11,7 @@ from dueline.functions.business_clock import BusinessClock
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 
 ROLLING_DAYS = 28
+COMPLIANCE_GOAL_PCT = 90
 CUBE_DIMENSIONS = ("project", "priority", "issue_type")
 # Working days as (opening hour, closing hour), and targets in business hours, to try out.
 TRIAL_WINDOWS = ((8, 18), (9, 17), (6, 22))
@@ -139,3 +140,27 @@ def what_if(
         )
         .withColumn("compliance_pct", percent(F.col("met_count"), F.col("row_count")))
     )
+
+
+def attainable_targets(gold: DataFrame, goal_pct: float = COMPLIANCE_GOAL_PCT) -> DataFrame:
+    """Per project and priority, the fewest whole hours that ``goal_pct`` of the rows stayed within.
+
+    Rows without a start before their end are left out, because their 0 hours mean nothing.
+    """
+    keys = ["project", "priority", "sla_expected_hours"]
+    counted = (
+        gold.where("sla_expected_hours IS NOT NULL AND created_at < resolved_at")
+        .groupBy(*keys, F.ceil("resolution_hours").alias("hours"))
+        .agg(F.count("*").alias("rows"), F.count_if("sla_met").alias("met"))
+    )
+    group = Window.partitionBy(*keys)
+    within = percent(F.sum("rows").over(group.orderBy("hours")), F.sum("rows").over(group))
+    return (
+        counted.withColumn("is_enough", within >= goal_pct)
+        .groupBy(*keys)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            percent(F.sum("met"), F.sum("rows")).alias("compliance_pct"),
+            F.expr("min(if(is_enough, hours, NULL)) AS attainable_hours"),
+        )
+    )

@@ -26,7 +26,8 @@ OUTLIER_DEVIATIONS = 3
 
 
 def _histogram(gold: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return gold.groupBy(*keys, hundredths(F.col("resolution_hours")).alias("value")).agg(F.count("*").alias("frequency"))
+    value = hundredths(F.col("resolution_hours")).alias("value")
+    return gold.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
 
 
 def exact_percentiles(gold: DataFrame, keys: Sequence[str] = ISSUE_CLASS) -> DataFrame:

@@ -9,7 +9,7 @@ from dueline.functions.arithmetic import clamp
 from dueline.functions.business_clock import BusinessClock
 from dueline.functions.dates import MICROS_PER_HOUR
 from dueline.operators.scoring import is_closed, with_deadline
-from dueline.operators.unnest import unnest_assignees, unnest_pairs
+from dueline.operators.unnest import unnest, unnest_pairs
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 
 # A sketch keeps the 2**13 smallest hashes: exact up to that many, about 1.1% off beyond.
@@ -96,8 +96,7 @@ def distinct_activity(issues: DataFrame, policy: SlaPolicy = STANDARD_POLICY) ->
     Rows are sketched once, by month, and the longer periods merge those sketches. A theta sketch
     depends only on the set of values, so neither repeats nor partitioning move an estimate.
     """
-    pairs = unnest_pairs(issues.where(is_closed(policy)), ["resolved_at"])
-    rows = unnest_assignees(pairs.where("resolved_at IS NOT NULL"))
+    rows = unnest(issues.where(is_closed(policy)), ["resolved_at"]).where("resolved_at IS NOT NULL")
     counted = {"issue_estimate": "id", "analyst_estimate": "assignee_id"}
 
     def sketch(column: str) -> Column:

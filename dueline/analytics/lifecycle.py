@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dueline.functions.arithmetic import hundredths, percent, rounded_hours
 from dueline.functions.business_clock import BusinessClock
-from dueline.operators.rows import latest_per_key
+from dueline.operators.rows import latest_per_key, use_all_cores
 from dueline.operators.scoring import is_closed, meets_target, target_hours
 from dueline.operators.unnest import assignee_ids, parsed_pairs
 from dueline.policy import STANDARD_POLICY, SlaPolicy
@@ -19,7 +19,7 @@ def verdicts(
     issues: DataFrame, clock: BusinessClock, policy: SlaPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """One verdict per closed issue, on the business time covered by at least one of its pairs."""
-    records = issues.where("id IS NOT NULL").withColumn("pairs", parsed_pairs())
+    records = _named(issues).withColumn("pairs", parsed_pairs())
     measured = records.select(
         "id",
         "record_no",
@@ -37,6 +37,10 @@ def verdicts(
     )
 
 
+def _named(issues: DataFrame) -> DataFrame:
+    return use_all_cores(issues, "record_no").where("id IS NOT NULL")
+
+
 def _covered_micros(pairs: Column, clock: BusinessClock) -> Column:
     """Business time in the union of the pairs: each adds what lies beyond all earlier ones."""
 
@@ -70,7 +74,7 @@ def reopenings(issues: DataFrame, clock: BusinessClock) -> DataFrame:
 
     cycles = F.array_distinct(F.filter(parsed_pairs(), lambda p: p["created_at"].isNotNull()))
     measured = (
-        issues.where("id IS NOT NULL")
+        _named(issues)
         .withColumn("cycles", cycles)
         .withColumn("first_closed", F.array_min(F.transform("cycles", open_to_rework)))
         .withColumn(

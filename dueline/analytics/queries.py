@@ -101,6 +101,11 @@ def policy_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.what_if(tracker.gold, tracker.clock)
 
 
+def attainable_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tightest target that each project and priority would have met nine times in ten."""
+    return compliance.attainable_targets(Tracker(spark, data_dir).gold)
+
+
 def worst_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's ten issues that overran their target the most."""
     return breaches.worst(Tracker(spark, data_dir).gold)
@@ -190,3 +195,14 @@ def sla_paused_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts with the clock stopped while an issue was waiting on its requester."""
     tracker = Tracker(spark, data_dir)
     return status_changes.net_of_pauses(tracker.issue_updates, tracker.clock)
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that issues take between statuses, and where they change hands."""
+    return status_changes.transitions(Tracker(spark, data_dir).issue_updates)
+
+
+def priority_downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolutions that count as met only because their priority was lowered."""
+    tracker = Tracker(spark, data_dir)
+    return status_changes.saved_by_downgrade(tracker.issue_updates, tracker.clock)

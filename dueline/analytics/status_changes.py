@@ -1,14 +1,14 @@
 """What the change feed shows of the time between an issue's creation and its resolution."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dueline.functions.arithmetic import rounded_hours, wide_integer
+from dueline.functions.arithmetic import percent, rounded_hours, wide_integer
 from dueline.functions.business_clock import BusinessClock
 from dueline.functions.dates import MICROS_PER_HOUR
 from dueline.operators import timeline
 from dueline.operators.rows import latest_per_key
-from dueline.operators.scoring import meets_target, resolved_pairs, target_hours
+from dueline.operators.scoring import meets_target, resolved_pairs, score, target_hours
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 
 PAUSED_STATUS = "Waiting"
@@ -38,6 +38,56 @@ def hours_by_status(updates: DataFrame, clock: BusinessClock) -> DataFrame:
     )
 
 
+def transitions(updates: DataFrame) -> DataFrame:
+    """How often issues move from one status to another, and how often the lead changes with it."""
+    moves = timeline.steps(timeline.tracked_values(updates)).where(
+        "NOT (is_deleted OR before.is_deleted OR before.status <=> status)"
+    )
+    route = [F.col("before.status").alias("from_status"), F.col("status").alias("to_status")]
+    counted = moves.groupBy(*route).agg(
+        F.count("*").alias("move_count"),
+        F.count_distinct("id").alias("issue_count"),
+        F.expr("count_if(NOT before.lead_assignee_id <=> lead_assignee_id) AS handover_count"),
+    )
+    leaving = F.sum("move_count").over(Window.partitionBy("from_status"))
+    return counted.withColumn("share_pct", percent(F.col("move_count"), leaving))
+
+
+def saved_by_downgrade(
+    updates: DataFrame, clock: BusinessClock, policy: SlaPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """Resolutions that meet their target only because the issue's priority was lowered.
+
+    Reports judge an issue by its last priority, so lowering it late turns a breach into a pass.
+    """
+    latest = F.struct("is_deleted", "project", "priority", "timestamps")
+    issues = (
+        updates.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(
+            F.max_by(latest, F.struct(*timeline.UPDATE_ORDER)).alias("latest"),
+            F.min(target_hours(policy)).alias("tightest_target_hours"),
+        )
+        .select("id", "tightest_target_hours", "latest.*")
+    )
+    lowered = issues.where(
+        ~F.col("is_deleted") & (F.col("tightest_target_hours") < target_hours(policy))
+    )
+    return (
+        score(resolved_pairs(lowered), clock, policy)
+        .where("sla_met AND resolution_hours > tightest_target_hours")
+        .select(
+            "id",
+            "pair_pos",
+            "project",
+            "priority",
+            "resolution_hours",
+            "sla_expected_hours",
+            "tightest_target_hours",
+        )
+    )
+
+
 def net_of_pauses(
     updates: DataFrame,
     clock: BusinessClock,

@@ -75,6 +75,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> StageResult:
 
 def _bronze(spark: SparkSession, args: Namespace) -> StageResult:
     """Land the raw exports and store their records."""
+    if args.line_files:
+        return bronze.run_on_line_files(spark, args.lake, args.line_files)
     return bronze.run(spark, args.lake, _deliveries(spark, args))
 
 
@@ -208,7 +210,8 @@ def _parser() -> ArgumentParser:
     holiday_options = ("payload", "country", "year")
     whole_run = add("refresh", _refresh, "lake", "tables", "exports", *holiday_options, "policy")
     whole_run.add_argument("--start-at", choices=refresh.STAGES, default=refresh.STAGES[0])
-    add("bronze", _bronze, "lake", "tables", "exports", "policy")
+    ingest = add("bronze", _bronze, "lake", "tables", "exports", "policy")
+    ingest.add_argument("--line-files", help="large exports with a record per line, read in place")
     add("inspect", _inspect, "lake")
     calendar = add("holidays", _holidays, "lake", "tables", *holiday_options, "policy")
     calendar.add_argument("--all", action="store_true", help="load every country and year")

@@ -60,7 +60,7 @@ def _leaves(path: str, value: str, levels: int) -> str:
 
 
 def _replace_objects(fields: str, field: str, contents: str) -> str:
-    """SQL for ``fields`` with each object among them, called ``field``, replaced by its contents."""
+    """SQL for ``fields`` with each object, called ``field``, replaced by its contents."""
     replaced = f"if({field}.kind = 'object', {contents}, array({field}))"
     return f"flatten(transform({fields}, {field} -> {replaced}))"
 

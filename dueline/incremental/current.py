@@ -69,6 +69,8 @@ class ScoredIssues:
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
         """Merge a batch and rescore the issues that it changed."""
+        if self.rows.has(batch_id):
+            return
         changed = self.current.apply(batch_id, updates)
         self.rows.replace(batch_id, self.score(changed.where("NOT is_deleted")), cleared=changed)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dueline.functions.arithmetic import mean_hours
 from dueline.functions.business_clock import BusinessClock
 from dueline.incremental.current import RECORD_VERSION, as_changes
-from dueline.operators.rows import union_all
+from dueline.operators.rows import union_all, use_all_cores
 from dueline.operators.scoring import with_gold_tallies
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 from dueline.sources.filesystem import exists
@@ -60,7 +60,8 @@ def _daily_changes(
     issues: DataFrame, updates: DataFrame, clock: BusinessClock, policy: SlaPolicy
 ) -> DataFrame:
     """Net rows and hours per issue type and day of arrival. The snapshot's day is null."""
-    changes = union_all(as_changes(issues), as_changes(updates)).where("id IS NOT NULL")
+    sources = (as_changes(use_all_cores(source)) for source in (issues, updates))
+    changes = union_all(*sources).where("id IS NOT NULL")
     entry = F.struct(
         *RECORD_VERSION,
         "issue_type",

@@ -14,7 +14,7 @@ from dueline.models import effects, intake, segments
 from dueline.models.outcomes import BreachRiskModel, ResolutionHoursModel
 from dueline.models.priorities import PriorityModel
 from dueline.operators.scoring import score
-from dueline.operators.unnest import unnest_assignees, unnest_pairs
+from dueline.operators.unnest import unnest
 from dueline.plans.summaries import assignee_totals
 from dueline.sources.schemas import ROW_KEY
 from dueline.tracker import Tracker
@@ -45,7 +45,7 @@ def resolution_hours_model(
 
 
 def priority_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A priority for records whose own is missing or unknown, and for a held-out fifth of others."""
+    """A priority for records whose own is missing or unknown, and for a held-out fifth."""
     tracker = Tracker(spark, data_dir)
     priorities = tracker.policy.priorities
     labelled = F.coalesce(F.col("priority").isin(priorities), F.lit(False))
@@ -79,8 +79,8 @@ def intake_forecast(
 def _split_at(tracker: Tracker, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """Gold rows resolved before the cutoff, and all rows created since, resolved or not."""
     past = tracker.gold.where(F.col("resolved_at") < instant(cutoff))
-    new = unnest_pairs(tracker.issues).where(F.col("created_at") >= instant(cutoff))
-    return past, unnest_assignees(score(new, tracker.clock, tracker.policy))
+    new = unnest(tracker.issues).where(F.col("created_at") >= instant(cutoff))
+    return past, score(new, tracker.clock, tracker.policy)
 
 
 def _if_known(outcome: Column) -> Column:

@@ -7,6 +7,7 @@ a number of passes that is about logarithmic in the longest chain, and the edges
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dueline.operators.rows import broadcast_if_small
 from dueline.workspace import checkpoint
 
 
@@ -31,14 +32,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
     least = edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("least"))
-    moved = edges.join(least, "other", "left")
+    moved = edges.join(broadcast_if_small(least), "other", "left")
     return moved.selectExpr("node", "coalesce(least, other) AS other").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
     # An aggregate and a join, which Spark can split; a window would put a hub into one task.
-    moved = edges.join(edges.groupBy("node").agg(F.min("other").alias("least")), "node")
+    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    moved = edges.join(broadcast_if_small(least), "node")
     return moved.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from dueline.workspace import checkpoint_and_measure
 
-# The largest set of keys that is sent to every executor.
+# The largest computed table that is sent to every executor.
 MAX_BROADCAST_BYTES_SETTING = "spark.dueline.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_KEY_COLUMN = 32
+_BYTES_PER_VALUE = 32
 
 
 def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -28,17 +28,17 @@ def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     )
 
 
-def key_set(keys: DataFrame) -> DataFrame:
-    """Compute distinct ``keys`` once and measure them, for picking rows out of a large table.
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Compute and measure the smaller side of a join, whose columns are plain values.
 
-    If they are small enough they are broadcast, and the large table is filtered where it lies.
-    Otherwise the join shuffles as usual. Left to itself Spark would learn their size only after
-    it had shuffled both sides.
+    If it is small enough it is broadcast, and the other side is joined where it lies. Left to
+    itself Spark would learn the size only after it had shuffled both. If it is not, the join
+    shuffles, and Spark can split a hot key because this side is now a table and no aggregation.
     """
-    sizes = (f"coalesce(octet_length({name}), 0)" for name, kind in keys.dtypes if kind == "string")
-    row_bytes = " + ".join([str(_BYTES_PER_KEY_COLUMN * len(keys.columns)), *sizes])
-    stored, totals = checkpoint_and_measure(keys, size=F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    limit = keys.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, None)
+    sizes = (f"coalesce(octet_length({name}), 0)" for name, kind in side.dtypes if kind == "string")
+    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(side.columns)), *sizes])
+    stored, totals = checkpoint_and_measure(side, size=F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    limit = side.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, None)
     fits = totals["size"] <= int(limit or DEFAULT_MAX_BROADCAST_BYTES)
     return F.broadcast(stored) if fits else stored
 

@@ -7,7 +7,7 @@ from dueline.functions.arithmetic import hundredths, round2
 from dueline.functions.business_clock import BusinessClock
 from dueline.functions.dates import MICROS_PER_HOUR
 from dueline.operators.rows import compute_once
-from dueline.operators.unnest import parsed_pairs, unnest_assignees, unnest_pairs
+from dueline.operators.unnest import parsed_pairs, unnest, unnest_pairs
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 
 
@@ -46,11 +46,10 @@ def with_deadline(
 ) -> DataFrame:
     """Add the target and ``due_at``, when it is used up; null without a target or a start."""
     allowed = F.col("sla_expected_hours") * MICROS_PER_HOUR
-    return (
-        rows.withColumn("sla_expected_hours", target_hours(policy))
-        .withColumn("due_at", clock.reading(F.col("created_at")) + allowed)
-        .withColumn("due_at", clock.reaches(F.col("due_at")))
+    timed = rows.withColumn("sla_expected_hours", target_hours(policy)).withColumn(
+        "_reading", clock.reading(F.col("created_at")) + allowed
     )
+    return compute_once(timed, due_at=clock.reaches(F.col("_reading"))).drop("_reading")
 
 
 def resolved_pairs(records: DataFrame) -> DataFrame:
@@ -61,11 +60,10 @@ def resolved_pairs(records: DataFrame) -> DataFrame:
 def silver_rows(
     records: DataFrame, clock: BusinessClock, policy: SlaPolicy = STANDARD_POLICY
 ) -> DataFrame:
-    """A scored row per resolved pair and assignee, with all other columns of its record.
-
-    Pairs are scored before assignees multiply them.
-    """
-    return unnest_assignees(score(resolved_pairs(records), clock, policy))
+    """A scored row per resolved pair and assignee, with all other columns of its record."""
+    return unnest(
+        records, per_pair=lambda pairs: score(pairs.where("resolved_at IS NOT NULL"), clock, policy)
+    )
 
 
 def is_closed(policy: SlaPolicy = STANDARD_POLICY) -> Column:

@@ -6,7 +6,8 @@ days AS (
 ), worked AS (
     SELECT *,
         sum(greatest(
-            epoch_us(day + INTERVAL 18 HOUR) - epoch_us(greatest(created_at, day + INTERVAL 8 HOUR)),
+            epoch_us(day + INTERVAL 18 HOUR)
+                - epoch_us(greatest(created_at, day + INTERVAL 8 HOUR)),
             0
         )) OVER (PARTITION BY created_at, sla_expected_hours ORDER BY day)
             - sla_expected_hours * 3600000000 AS surplus

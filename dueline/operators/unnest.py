@@ -4,7 +4,7 @@ A record lists its analysts in ``assignee`` and a (created, resolved) pair for e
 opened in ``timestamps``. A null or empty list acts as one null element, so no record is lost.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,30 +14,46 @@ from dueline.operators.rows import compute_once
 
 TIME_COLUMNS = ("created_at", "resolved_at")
 
+_PERSON = {"assignee_id": "id", "assignee_name": "name", "assignee_email": "email"}
+
 
 def unnest_pairs(records: DataFrame, times: Sequence[str] = TIME_COLUMNS) -> DataFrame:
-    """A row per timestamp pair, with ``pair_pos``, the raw ``pair`` and its parsed ``times``."""
-    pairs = records.selectExpr("*", "posexplode_outer(timestamps) AS (pair_pos, pair)")
-    parsed = {name: parse_timestamp(F.col(f"pair.{name}")) for name in times}
-    numbered = pairs.withColumn("pair_pos", F.expr("coalesce(pair_pos, 0) + 1"))
-    return compute_once(numbered, **parsed)
+    """A row per timestamp pair, with ``pair_pos``, its parsed ``times`` and their raw text."""
+    fields = {f"raw_{name}": name for name in times}
+    pairs = _explode_fields(_split_fields(records, "timestamps", fields), "pair_pos", fields)
+    return compute_once(pairs, **{name: parse_timestamp(F.col(f"raw_{name}")) for name in times})
 
 
-def unnest_assignees(rows: DataFrame) -> DataFrame:
+def unnest_assignees(records: DataFrame) -> DataFrame:
     """A row per assignee, with ``assignee_pos`` and the assignee's id, name and email."""
-    people = rows.selectExpr("*", "posexplode_outer(assignee) AS (_pos, _person)")
-    return people.selectExpr(
-        "* EXCEPT (_pos, _person)",
-        "coalesce(_pos, 0) + 1 AS assignee_pos",
-        "_person.id AS assignee_id",
-        "_person.name AS assignee_name",
-        "_person.email AS assignee_email",
-    )
+    return _explode_fields(_split_fields(records, "assignee", _PERSON), "assignee_pos", _PERSON)
+
+
+def unnest(
+    records: DataFrame,
+    times: Sequence[str] = TIME_COLUMNS,
+    per_pair: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+) -> DataFrame:
+    """A row per combination of a record's timestamp pairs and assignees.
 
+    ``per_pair`` transforms the pairs before the assignees multiply them.
+    """
+    pairs = unnest_pairs(_split_fields(records, "assignee", _PERSON), times)
+    return _explode_fields(per_pair(pairs), "assignee_pos", _PERSON)
 
-def unnest(records: DataFrame) -> DataFrame:
-    """A row per combination of a record's timestamp pairs and assignees."""
-    return unnest_assignees(unnest_pairs(records))
+
+def _split_fields(records: DataFrame, elements: str, fields: Mapping[str, str]) -> DataFrame:
+    """Add a list per field. Done before any explode, this lets a scan skip the unused ones."""
+    return records.selectExpr("*", *(f"{elements}.{fields[name]} AS _{name}" for name in fields))
+
+
+def _explode_fields(rows: DataFrame, position: str, fields: Mapping[str, str]) -> DataFrame:
+    first, *others = fields
+    return rows.selectExpr("*", f"posexplode_outer(_{first}) AS (_pos, {first})").selectExpr(
+        f"* EXCEPT (_pos, {', '.join(f'_{name}' for name in fields)})",
+        *(f"_{name}[_pos] AS {name}" for name in others),
+        f"coalesce(_pos, 0) + 1 AS {position}",
+    )
 
 
 def parsed_pairs() -> Column:

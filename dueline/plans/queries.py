@@ -14,7 +14,7 @@ from dueline.operators.scoring import is_closed
 from dueline.operators.unnest import unnest
 from dueline.plans import bronze, gold, holidays, refresh, reports, silver, summaries
 from dueline.plans.lake import Lake
-from dueline.sources import exports
+from dueline.sources import exports, landing
 from dueline.sources.holidays import LIST_KEY, PAYLOAD_FIELDS, read_lists
 from dueline.sources.schemas import (
     EXPORT_ROW_KEY,
@@ -27,6 +27,18 @@ from dueline.tracker import Tracker
 from dueline.workspace import scratch_folder
 
 
+def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each export file's latest delivery, and list the size and checksum of what landed."""
+    folder = _new_lake(spark).landing
+    landing.land(Tracker(spark, data_dir).current_exports, folder)
+    return landing.read_landed(spark, folder).selectExpr(
+        "file_name",
+        "file_id",
+        "bigint(octet_length(body)) AS byte_count",
+        "sha2(body, 256) AS sha256",
+    )
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw exports unchanged and list their records, whichever layout each file has."""
     lake = _new_lake(spark)

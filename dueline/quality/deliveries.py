@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dueline.operators.ordered import Following, Previous, scan
-from dueline.operators.rows import use_all_cores
+from dueline.operators.rows import broadcast_if_small, use_all_cores
 from dueline.operators.unnest import unnest
 from dueline.sources import exports
 from dueline.sources.schemas import DELIVERY, FLAT_ISSUE
@@ -81,7 +81,7 @@ def changes(deliveries: DataFrame) -> DataFrame:
 
 def _rows_of_redelivered_files(deliveries: DataFrame) -> DataFrame:
     """Flat rows, stored so that no body is parsed twice. ``is_first`` marks one per delivery."""
-    redelivered = deliveries.groupBy("file_name").count().where("count > 1")
+    redelivered = broadcast_if_small(deliveries.groupBy("file_name").count().where("count > 1"))
     wanted = use_all_cores(deliveries, "file_id").join(redelivered, "file_name", "left_semi")
     records = exports.with_issue_fields(exports.records_and_verdicts(wanted))
     rows = unnest(records).selectExpr(

@@ -1,6 +1,6 @@
 """Checks on issue records: what is lost on the way to Gold, and what distorts the reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dueline.functions.arithmetic import percent
@@ -8,7 +8,7 @@ from dueline.operators.calendars import non_working_dates
 from dueline.operators.ordered import top_per_group
 from dueline.operators.rows import join_null_safe
 from dueline.operators.scoring import is_closed
-from dueline.operators.unnest import unnest_assignees, unnest_pairs
+from dueline.operators.unnest import unnest
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 from dueline.sources.schemas import ROW_KEY, WHOLE_RECORD
 
@@ -19,21 +19,15 @@ def dropped_rows(issues: DataFrame, policy: SlaPolicy = STANDARD_POLICY) -> Data
     """Every unnested row that does not reach Gold, with the layer that drops it and why."""
     reason = (
         F.when(F.coalesce(F.array_size("timestamps"), F.lit(0)) == 0, "no_timestamps")
-        .when(F.isnull("pair.resolved_at"), "unresolved")
+        .when(F.isnull("raw_resolved_at"), "unresolved")
         .when(F.isnull("resolved_at"), "invalid_resolved_at")
         .when(F.isnull("status"), "null_status")
         .otherwise("open_status")
     )
-    pairs = unnest_pairs(issues, ["resolved_at"])
-    dropped = pairs.where(F.isnull("resolved_at") | ~is_closed(policy)).withColumns(
-        {
-            "raw_resolved_at": F.col("pair.resolved_at"),
-            "layer": F.when(F.isnull("resolved_at"), "silver").otherwise("gold"),
-            "reason": reason,
-        }
-    )
-    return unnest_assignees(dropped).select(
-        *ROW_KEY, "id", "status", "raw_resolved_at", "layer", "reason"
+    layer = F.when(F.isnull("resolved_at"), "silver").otherwise("gold")
+    rows = unnest(issues, ["resolved_at"])
+    return rows.where(F.isnull("resolved_at") | ~is_closed(policy)).select(
+        *ROW_KEY, "id", "status", "raw_resolved_at", layer.alias("layer"), reason.alias("reason")
     )
 
 
@@ -44,12 +38,12 @@ def reconcile_layers(issues: DataFrame, policy: SlaPolicy = STANDARD_POLICY) ->
     steps = {
         "record_count": F.expr("assignee_pos = 1 AND pair_pos = 1"),
         "unnested_rows": F.lit(True),
-        "resolved_text_rows": F.isnotnull("pair.resolved_at"),
+        "resolved_text_rows": F.isnotnull("raw_resolved_at"),
         "silver_rows": in_silver,
         "gold_rows": in_gold,
         "reported_issues": in_gold & F.isnotnull("id"),
     }
-    rows = unnest_assignees(unnest_pairs(issues, ["resolved_at"]))
+    rows = unnest(issues, ["resolved_at"])
     return rows.groupBy("project").agg(
         *(F.count_if(kept).alias(name) for name, kept in steps.items()),
         F.count_distinct(F.when(in_gold, F.col("id"))).alias("distinct_issues"),
@@ -127,7 +121,7 @@ def stratified_sample(gold: DataFrame, draws: int = AUDIT_DRAWS, seed: int = 0)
     """
     strata = ["priority", "sla_met"]
     sizes = gold.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    lots = gold.select(*strata, *ROW_KEY, "id", "resolution_hours", _lot(seed).alias("lot"))
+    lots = gold.withColumn("lot", F.xxhash64(F.lit(seed), *ROW_KEY))
     drawn = top_per_group(lots, strata, ["lot", *ROW_KEY], draws, "draw_no")
     size = F.col("stratum_rows")
     return join_null_safe(drawn, sizes, strata).select(
@@ -139,7 +133,3 @@ def stratified_sample(gold: DataFrame, draws: int = AUDIT_DRAWS, seed: int = 0)
         "id",
         "resolution_hours",
     )
-
-
-def _lot(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), *ROW_KEY)

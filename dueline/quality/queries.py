@@ -1,5 +1,7 @@
 """Data quality checks as named queries over a folder of tracker tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dueline.quality import deliveries, export_fields, issues
@@ -8,6 +10,8 @@ from dueline.sources.tables import write_table
 from dueline.tracker import Tracker
 from dueline.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every raw record under its dotted path, so unknown fields can be queried."""
@@ -15,8 +19,15 @@ def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records as one wide table, with a typed column per dotted path."""
-    return export_fields.wide_table(_flattened(spark, data_dir))
+    """The raw records as one wide table, with a typed column per dotted path.
+
+    Its first ten rows are logged as a preview.
+    """
+    records = _flattened(spark, data_dir).drop("record")
+    wide = export_fields.wide_table(write_table(records, scratch_folder(spark, "records")))
+    if log.isEnabledFor(logging.INFO):
+        log.info("First records:\n%s", export_fields.preview(wide).toPandas().to_string())
+    return wide
 
 
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@ WITH years AS (
     SELECT calendar_year::INTEGER AS calendar_year, count(*) AS row_count,
         count(*) FILTER (NOT sla_met) AS failed_count
     FROM (
-        SELECT sla_met, unnest(generate_series(year(created_at), year(resolved_at))) AS calendar_year
+        SELECT sla_met,
+            unnest(generate_series(year(created_at), year(resolved_at))) AS calendar_year
         FROM {{silver_rows}}
         WHERE created_at < resolved_at
     )

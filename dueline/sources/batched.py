@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueline.operators.rows import join_null_safe, key_set, latest_per_key, union_all
+from dueline.operators.rows import broadcast_if_small, join_null_safe, latest_per_key, union_all
 from dueline.sources.filesystem import child_names, is_committed
 from dueline.sources.schemas import Schema, ddl
 from dueline.sources.tables import empty_table
@@ -51,6 +51,10 @@ class BatchedTable:
         """The latest committed batch, or ``NO_BATCH``."""
         return self._folders[-1].batch_id if self._folders else NO_BATCH
 
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch, or a later one, has been committed."""
+        return batch_id <= self.last_batch
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
         folders = self._live_folders(before)
@@ -58,7 +62,8 @@ class BatchedTable:
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` that match a row of the distinct ``keys`` in all its columns."""
-        return join_null_safe(self.read(before), key_set(keys), keys.columns, "left_semi")
+        wanted = broadcast_if_small(keys)
+        return join_null_safe(self.read(before), wanted, keys.columns, "left_semi")
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add rows."""
@@ -77,7 +82,7 @@ class BatchedTable:
         return stored
 
     def _commit(self, folder: _Folder, rows: DataFrame) -> None:
-        if folder.batch_id <= self.last_batch:
+        if self.has(folder.batch_id):
             return
         self._write(folder, rows)
         if len(self._live_folders()) > MAX_LIVE_FOLDERS:
@@ -125,11 +130,13 @@ class KeyedTable(BatchedTable):
         self._commit(_Folder(batch_id, is_full=False), rows)
 
     def _resolve(self, stored: DataFrame, folders: list[_Folder]) -> DataFrame:
+        if len(folders) < 2:
+            return stored
         # The first folder is the large one and replaces nothing, so only later keys are grouped.
         rewritten = self._scan(folders[1:]).groupBy(*self.keys).agg(F.max(_BATCH).alias("_last"))
         is_older = F.col(_BATCH) < F.col("_last")
         kept = stored.where(F.isnull(_REMOVED))
-        return join_null_safe(kept, rewritten, self.keys, "left_anti", is_older)
+        return join_null_safe(kept, broadcast_if_small(rewritten), self.keys, "left_anti", is_older)
 
 
 class VersionedTable(KeyedTable):
@@ -151,23 +158,31 @@ class VersionedTable(KeyedTable):
 
         Only the keys and versions of the stored rows are read.
         """
-        if batch_id > self.last_batch:
+        if not self.has(batch_id):
             self.replace(batch_id, self._newer(candidates))
         written = [f for f in self._folders if f == _Folder(batch_id, is_full=False)]
         return self._scan(written).select(*self.schema)
 
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        return latest_per_key(self._all_versions(keys, before), self.keys, [_BATCH]).select(
+            *self.schema
+        )
+
+    def _all_versions(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        folders = self._live_folders(before)
+        if not folders:
+            return self._scan(folders)
+        wanted = broadcast_if_small(keys)
+        return join_null_safe(self._scan(folders), wanted, keys.columns, "left_semi")
+
     def _newer(self, candidates: DataFrame) -> DataFrame:
-        contenders = candidates.select(*self.schema, F.lit(False).alias("_is_stored"))
-        version = F.struct(*self.version)
-        if self._folders:
-            stored = self._scan(self._live_folders()).select(
-                *self.keys, version.alias("_version"), F.lit(True).alias("_is_stored")
-            )
-            touched = key_set(candidates.select(*self.keys).distinct())
-            rivals = join_null_safe(stored, touched, self.keys, "left_semi")
-            contenders, version = union_all(contenders, rivals), F.coalesce("_version", version)
-        winners = latest_per_key(contenders, self.keys, [version, "_is_stored"])
-        return winners.where("NOT _is_stored")
+        version = F.struct(*self.version).alias("_version")
+        stored = self._all_versions(candidates.select(*self.keys).distinct())
+        # Only stored rows have a batch, so they win a tie and a repeated row is no change.
+        contenders = union_all(
+            candidates.select(*self.schema, version), stored.select(*self.keys, version, _BATCH)
+        )
+        return latest_per_key(contenders, self.keys, ["_version", _BATCH]).where(F.isnull(_BATCH))
 
 
 class TotalsTable(BatchedTable):

@@ -5,19 +5,21 @@ out from the text: an ``envelope`` (``{"issues": [...]}``), an ``array``, or ``l
 record on each. A line that is not one JSON value gets the whole delivery rejected.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dueline.functions.json_values import NUMBER_KINDS, flatten_fields, parse_boxed, parse_value
 from dueline.operators.rows import (
+    broadcast_if_small,
     compute_once,
     explode_computed,
-    key_set,
     latest_per_key,
+    union_all,
     use_all_cores,
 )
 from dueline.sources.schemas import DELIVERY, SCORED_RECORD, ddl
-from dueline.sources.tables import read_whole_files
+from dueline.sources.tables import read_whole_files, write_table
+from dueline.workspace import checkpoint, scratch_folder
 
 # Of two deliveries of a file, the one with the greater values here replaces the other.
 DELIVERY_VERSION = ("exported_at", "file_id")
@@ -33,6 +35,38 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that are known to hold a record per line, as :func:`records_and_verdicts` does.
+
+    Unlike a delivery, which is one value in one task, such a file may be of any size. Each split
+    is parsed on its own, and the sizes of the splits before it give its records their positions.
+    """
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = text.where(~F.col("value").rlike(r"^[ \t]*\r?\z")).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("exported_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        parse_value(F.col("value")).alias("record"),
+    )
+    lines = write_table(lines, scratch_folder(spark, "lines"))
+
+    in_file = Window.partitionBy("file_id")
+    size, parsed = F.count("*"), F.count("record")
+    splits = lines.groupBy(*DELIVERY, "split").agg(
+        (F.sum(size).over(in_file.orderBy("split")) - F.max("serial")).alias("shift"),
+        F.sum(size - parsed).over(in_file).cast("int").alias("bad_line_count"),
+    )
+    splits = checkpoint(splits)
+    accepted = splits.where("bad_line_count = 0").drop("file_name", "exported_at")
+    records = lines.join(broadcast_if_small(accepted), ["file_id", "split"]).selectExpr(
+        *DELIVERY, "bad_line_count", "int(serial + shift) AS record_pos", "record"
+    )
+    rejected = splits.where("bad_line_count > 0").select(*DELIVERY, "bad_line_count").distinct()
+    return union_all(records, rejected)
+
+
 def current_versions(deliveries: DataFrame) -> DataFrame:
     """The name, id and time of each file's latest delivery. No body is read."""
     return latest_per_key(deliveries.select(*DELIVERY), ["file_name"], DELIVERY_VERSION)
@@ -40,7 +74,7 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each file, even if it is empty or malformed."""
-    winners = key_set(current_versions(deliveries).select("file_id"))
+    winners = broadcast_if_small(current_versions(deliveries).select("file_id"))
     return use_all_cores(deliveries, "file_id").join(winners, "file_id", "left_semi")
 
 

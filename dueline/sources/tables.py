@@ -46,9 +46,9 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
     """Read the declared columns of a Parquet file or folder."""
-    return spark.read.schema(ddl(schema)).parquet(path)
+    return spark.read.schema(ddl(schema)).options(**options).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -162,6 +162,8 @@ class OpenQueues(StreamJob):
         )
 
     def apply(self, batch_id: int, batch: DataFrame) -> None:
+        if self.queues.has(batch_id):
+            return
         self.issues.merge(batch_id, batch)
         # A minimum cannot be withdrawn, so the queues are recounted, from the pending issues only.
         pending = self.issues.read().where("created_at IS NOT NULL")

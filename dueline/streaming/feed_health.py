@@ -71,7 +71,7 @@ class FeedHealth(StreamJob):
         )
 
     def apply(self, batch_id: int, batch: DataFrame) -> None:
-        if batch_id > self.hours.last_batch:
+        if not self.hours.has(batch_id):
             self.hours.replace(batch_id, batch)
         else:
             # The state only moves on as a batch is computed, also when the table already has it.

@@ -2,15 +2,13 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from dueline.incremental.arrivals import DEFAULT_BATCH_COUNT, SNAPSHOT_BATCH
 from dueline.operators.rows import use_all_cores
-from dueline.session import configure
+from dueline.session import configure, temporary_settings
 from dueline.sources.filesystem import is_committed
 from dueline.sources.schemas import ISSUE_UPDATES, Schema, ddl
 from dueline.sources.tables import read_table
@@ -51,8 +49,7 @@ class StreamJob(ABC):
 
     def watch(self, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
         """The Parquet files that arrive in a folder, as a stream with the declared schema."""
-        reader = self.spark.readStream.schema(ddl(self.input_schema))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        return self._file_reader(self.input_schema, files_per_batch).parquet(folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as "1 minute"."""
@@ -64,7 +61,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._process)
         )
-        with _temporary_settings(self.spark, self.settings()):
+        # A stream copies the session's settings as it starts.
+        with temporary_settings(self.spark, self.settings()):
             return writer.start()
 
     def replay(self, rows: DataFrame, batch_count: int = DEFAULT_BATCH_COUNT) -> DataFrame:
@@ -80,6 +78,11 @@ class StreamJob(ABC):
         self.start(self.watch(inbox, math.ceil(file_count / batch_count))).awaitTermination()
         return self.read()
 
+    def _file_reader(self, schema: Schema, files_per_batch: int) -> DataStreamReader:
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.schema(ddl(schema))
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
     def _process(self, batch: DataFrame, epoch: int) -> None:
         # Jobs read a batch several times. A lost cached partition is read from its files again.
         batch.persist()
@@ -87,19 +90,3 @@ class StreamJob(ABC):
             self.apply(SNAPSHOT_BATCH + 1 + epoch, batch)
         finally:
             batch.unpersist()
-
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -22,7 +22,12 @@ from dueline.sources.schemas import (
 from dueline.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob
 from dueline.workspace import checkpoint
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_FILE = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
 
 
 class ExportSilver(StreamJob):
@@ -60,9 +65,8 @@ class ExportSilver(StreamJob):
         Spark reads each path once, so a file is delivered again by putting it, under the same
         name, into a new subfolder.
         """
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        return files.selectExpr(
+        reader = self._file_reader(_BINARY_FILE, files_per_batch).format("binaryFile")
+        return reader.load(folder, recursiveFileLookup=True).selectExpr(
             "xxhash64(path) AS file_id",
             "substring_index(path, '/', -1) AS file_name",
             "modificationTime AS exported_at",

@@ -45,11 +45,12 @@ class Tracker:
 
     @cached_property
     def holidays(self) -> DataFrame:
-        """Stored holiday records; none if the table is missing."""
-        if not exists(self.spark, self._path("holidays")):
-            log.warning("No holiday table in %s", self.data_dir)
+        """Stored holiday records; none, with a warning, if the table is missing or damaged."""
+        path = self._path("holidays")
+        if not exists(self.spark, path):
+            log.warning("No holiday table at %s", path)
             return empty_table(self.spark, schemas.HOLIDAYS)
-        return self._read("holidays", schemas.HOLIDAYS)
+        return read_parquet(self.spark, path, schemas.HOLIDAYS, ignoreCorruptFiles="true")
 
     @cached_property
     def holiday_feed(self) -> DataFrame:
