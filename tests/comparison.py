@@ -1,12 +1,15 @@
 """Comparing a Spark result with what DuckDB computes from the same Parquet files."""
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dueline.catalog import check_sql
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees each table of the folder as a view."""
@@ -17,9 +20,23 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+@cache
+def gold_rows(data_dir: str) -> list[dict]:
+    """The Gold rows with their records' columns, computed without Spark."""
+    return run_sql(check_sql("gold_rows"), data_dir).to_pylist()
+
+
+def grouped(rows: list[dict], *keys: str) -> dict[tuple, list[dict]]:
+    groups: dict[tuple, list[dict]] = {}
+    for row in rows:
+        groups.setdefault(tuple(row[key] for key in keys), []).append(row)
+    return groups
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
-    found, wanted = _plain(actual.toArrow()), _plain(expected)
+    found = _plain(actual.toArrow() if isinstance(actual, DataFrame) else actual)
+    wanted = _plain(expected)
     assert found.column_names == wanted.column_names
     assert found.schema.types == wanted.schema.types
     assert found.num_rows == wanted.num_rows
