@@ -14,7 +14,7 @@ from dueline.functions.arithmetic import hundredths, wide_integer
 from dueline.functions.business_clock import BusinessClock
 from dueline.functions.dates import instant
 from dueline.operators.percentiles import percentiles
-from dueline.operators.rows import latest_per_key
+from dueline.operators.rows import latest_per_key, limit_fan_in
 from dueline.operators.unnest import unnest_pairs
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 
@@ -50,7 +50,8 @@ def sketched_percentiles(
     """Percentiles that are off by at most ``rank_error`` of each group, from mergeable sketches."""
     fractions = list(SKETCHED_PERCENTILES.values())
     sketch = F.percentile_approx("resolution_hours", fractions, round(1 / rank_error))
-    taken = gold.groupBy(*keys).agg(F.count("*").alias("row_count"), sketch.alias("hours"))
+    groups = limit_fan_in(gold).groupBy(*keys)
+    taken = groups.agg(F.count("*").alias("row_count"), sketch.alias("hours"))
     columns = (f"hours[{index}] AS {name}" for index, name in enumerate(SKETCHED_PERCENTILES))
     return taken.selectExpr(*keys, "row_count", *columns)
 

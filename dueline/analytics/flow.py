@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dueline.functions.arithmetic import clamp
 from dueline.functions.business_clock import BusinessClock
 from dueline.functions.dates import MICROS_PER_HOUR
+from dueline.operators.rows import limit_fan_in
 from dueline.operators.scoring import is_closed, with_deadline
 from dueline.operators.unnest import unnest, unnest_pairs
 from dueline.policy import STANDARD_POLICY, SlaPolicy
@@ -96,7 +97,8 @@ def distinct_activity(issues: DataFrame, policy: SlaPolicy = STANDARD_POLICY) ->
     Rows are sketched once, by month, and the longer periods merge those sketches. A theta sketch
     depends only on the set of values, so neither repeats nor partitioning move an estimate.
     """
-    rows = unnest(issues.where(is_closed(policy)), ["resolved_at"]).where("resolved_at IS NOT NULL")
+    closed = limit_fan_in(issues).where(is_closed(policy))
+    rows = unnest(closed, ["resolved_at"]).where("resolved_at IS NOT NULL")
     counted = {"issue_estimate": "id", "analyst_estimate": "assignee_id"}
 
     def sketch(column: str) -> Column:

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from dueline.catalog import named_queries
-from dueline.incremental import editions
+from dueline.incremental import editions, rescore
 from dueline.incremental.arrivals import DEFAULT_BATCH_COUNT, load_new_arrivals
 from dueline.incremental.current import CurrentIssues, ScoredIssues
 from dueline.incremental.history import IssueHistory
@@ -19,6 +19,7 @@ from dueline.operators.scoring import silver_rows
 from dueline.plans import bronze, gold, holidays, refresh, reports, silver
 from dueline.plans.lake import Lake, StageResult
 from dueline.policy import STANDARD_POLICY, SlaPolicy
+from dueline.quality import quarantine
 from dueline.session import build_session, configure
 from dueline.sources.exports import read_export_folder
 from dueline.sources.holidays import read_payload_files
@@ -111,6 +112,15 @@ def _reports(spark: SparkSession, args: Namespace) -> StageResult:
     return reports.run(spark, args.lake, args.policy)
 
 
+def _quarantine(spark: SparkSession, args: Namespace) -> StageResult:
+    """Store the lines that got exports rejected, or the rows that do not reach Gold."""
+    if args.kind == "lines":
+        stored = quarantine.store_bad_lines(_deliveries(spark, args), args.lake)
+    else:
+        stored = quarantine.store_dropped_rows(_tracker(spark, args).issues, args.lake, args.policy)
+    return StageResult({args.kind: stored})
+
+
 def _merge(spark: SparkSession, args: Namespace) -> StageResult:
     """Fold the updates that arrived since the last run into a stored table."""
     tracker = _tracker(spark, args)
@@ -138,6 +148,11 @@ def _editions(spark: SparkSession, args: Namespace) -> StageResult:
     return StageResult({"editions": editions.read(spark, args.store)})
 
 
+def _rescore(spark: SparkSession, args: Namespace) -> StageResult:
+    """Correct a stored Silver table for the holidays that the feed adds and withdraws."""
+    return StageResult({"changes": rescore.run(_tracker(spark, args), args.store)})
+
+
 def _stream(spark: SparkSession, args: Namespace) -> StageResult:
     """Keep a table current from the files that arrive in a folder, resuming where it stopped."""
     if args.job == "health":
@@ -218,12 +233,15 @@ def _parser() -> ArgumentParser:
     add("silver", _silver, "lake", "tables", "policy")
     add("gold", _gold, "lake", "policy")
     add("reports", _reports, "lake", "policy")
+    aside = add("quarantine", _quarantine, "lake", "tables", "exports", "policy")
+    aside.add_argument("kind", choices=("lines", "rows"))
 
     merge = add("merge", _merge, "store", "tables", "policy")
     merge.add_argument("table", choices=("issues", "silver", "history"))
     merge.add_argument("--batches", type=int, default=DEFAULT_BATCH_COUNT)
     daily = add("editions", _editions, "store", "tables", "policy")
     daily.add_argument("--date", type=date.fromisoformat, help="replace only this day's edition")
+    add("rescore", _rescore, "store", "tables", "policy")
 
     stream = add("stream", _stream, "store", "tables", "policy")
     stream.add_argument("job", choices=(*_SCORING_STREAMS, "health"))

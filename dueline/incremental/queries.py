@@ -9,12 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dueline.incremental import editions, rescore
-from dueline.incremental.arrivals import SNAPSHOT_BATCH, load_new_arrivals
+from dueline.incremental.arrivals import load_new_arrivals
 from dueline.incremental.current import CurrentIssues, ScoredIssues
 from dueline.incremental.history import IssueHistory
-from dueline.operators.calendars import load_clock
 from dueline.operators.scoring import silver_rows
-from dueline.plans.holidays import refreshed
 from dueline.tracker import Tracker
 from dueline.workspace import scratch_folder
 
@@ -65,8 +63,4 @@ def report_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct Silver after a holiday refresh, and list the scores and verdicts that change."""
-    tracker = Tracker(spark, data_dir)
-    silver = rescore.correctable_silver(spark, scratch_folder(spark, "silver"))
-    silver.replace(SNAPSHOT_BATCH, tracker.silver)
-    new_clock = load_clock(refreshed(tracker.holidays, tracker.holiday_feed))
-    return rescore.apply_calendar_change(silver, tracker.clock, new_clock)
+    return rescore.run(Tracker(spark, data_dir), scratch_folder(spark, "silver"))

@@ -4,13 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dueline.functions.business_clock import BusinessClock
+from dueline.incremental.arrivals import SNAPSHOT_BATCH
+from dueline.operators.calendars import load_clock
 from dueline.operators.scoring import score
+from dueline.plans.holidays import refreshed
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 from dueline.sources.batched import KeyedTable
 from dueline.sources.schemas import ROW_KEY, SCORED_ISSUE
+from dueline.tracker import Tracker
 from dueline.workspace import checkpoint
 
 
+def run(tracker: Tracker, path: str) -> DataFrame:
+    """Bring the Silver table at ``path`` in line with the holiday feed and list what changed.
+
+    If there is no table yet, it is first built with the stored holidays.
+    """
+    silver = correctable_silver(tracker.spark, path)
+    silver.replace(SNAPSHOT_BATCH, tracker.silver)
+    new_clock = load_clock(refreshed(tracker.holidays, tracker.holiday_feed), tracker.policy)
+    return apply_calendar_change(silver, tracker.clock, new_clock, tracker.policy)
+
+
 def correctable_silver(spark: SparkSession, path: str) -> KeyedTable:
     """A Silver table that keeps each row's position in the export, so single rows can change."""
     return KeyedTable(spark, path, {**ROW_KEY, **SCORED_ISSUE}, [*ROW_KEY])

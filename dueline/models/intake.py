@@ -19,7 +19,7 @@ from dueline.workspace import checkpoint
 HORIZON_DAYS = 28
 
 # The age, in days, at which a day counts half.
-_PATTERN_HALF_LIFE = 365
+_PATTERN_HALF_LIFE = 182
 _LEVEL_HALF_LIFE = 28
 _HOLIDAY = 7
 

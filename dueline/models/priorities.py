@@ -6,20 +6,28 @@ from dataclasses import dataclass
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dueline.operators.rows import compute_once, limit_fan_in
+
 _TERM_SLOTS = 2**16
 # Smoothing is added to every slot, and most are empty, so a whole count would drown small data.
 _SMOOTHING = 0.05
+_TEMPERATURES = (1, 1.5, 2, 3, 4, 6, 9)
 
 
 @dataclass(frozen=True)
 class PriorityModel:
-    """Naive Bayes over hashed words, which takes a single pass over the text however much it is."""
+    """Naive Bayes over hashed words, which needs no iteration over the text.
+
+    It takes the words of one phrase for independent evidence and so is too sure of itself. Its
+    scores are therefore divided by the temperature that best fits the training labels.
+    """
 
     priorities: list[str]
     fitted: NaiveBayesModel | None
+    temperature: float = 1
 
     @classmethod
     def fit(cls, records: DataFrame, priorities: Sequence[str]) -> "PriorityModel":
@@ -28,18 +36,23 @@ class PriorityModel:
         seen = sorted(row.priority for row in labelled.select("priority").distinct().collect())
         if not seen:
             return cls(list(priorities), None)
-        label = F.array_position(F.lit(seen), F.col("priority")) - 1
-        examples = _with_features(labelled).withColumn("label", label)
-        return cls(seen, NaiveBayes(smoothing=_SMOOTHING).fit(examples))
+        label = F.array_position(F.lit(seen), F.col("priority")).cast("int") - 1
+        examples = _with_features(limit_fan_in(labelled)).withColumn("label", label)
+        fitted = NaiveBayes(smoothing=_SMOOTHING).fit(examples)
+
+        chances = (_probability(F.col("label"), len(seen), value) for value in _TEMPERATURES)
+        likelihoods = _scored(fitted, examples).agg(*(F.sum(F.log(p + 1e-9)) for p in chances))
+        _, temperature = max(zip(likelihoods.first(), _TEMPERATURES, strict=True))
+        return cls(seen, fitted, temperature)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``suggested_priority`` and the model's ``confidence`` in it."""
         if self.fitted is None:
             scored, choice, confidence = records, F.lit(0), F.lit(1 / len(self.priorities))
         else:
-            scored = self.fitted.transform(_with_features(records))
-            choice = F.col("prediction").cast("int")
-            confidence = F.array_max(vector_to_array(F.col("probability")))
+            scored = _scored(self.fitted, _with_features(records))
+            choice = F.expr("int(array_position(scores, array_max(scores))) - 1")
+            confidence = _probability(choice, len(self.priorities), self.temperature)
         return scored.select(
             *records.columns,
             F.lit(self.priorities)[choice].alias("suggested_priority"),
@@ -47,6 +60,16 @@ class PriorityModel:
         )
 
 
+def _scored(fitted: NaiveBayesModel, examples: DataFrame) -> DataFrame:
+    return compute_once(fitted.transform(examples), scores=vector_to_array(F.col("rawPrediction")))
+
+
+def _probability(choice: Column, class_count: int, temperature: float) -> Column:
+    scores = F.col("scores")
+    odds = (F.exp((scores[other] - scores[choice]) / temperature) for other in range(class_count))
+    return 1 / sum(odds)
+
+
 def _with_features(records: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("summary"), F.lit(r"[\p{L}\p{N}]+"), 0)
     tags = (F.concat_ws("=", F.lit(name), name) for name in ("issue_type", "project"))

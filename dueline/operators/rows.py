@@ -11,7 +11,9 @@ from dueline.workspace import checkpoint_and_measure
 # The largest computed table that is sent to every executor.
 MAX_BROADCAST_BYTES_SETTING = "spark.dueline.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+
 _BYTES_PER_VALUE = 32
+_MIN_FAN_IN = 4000
 
 
 def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -90,3 +92,12 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has too few splits to occupy the cluster. Large scans pass unchanged."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def limit_fan_in(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks ahead of an aggregation whose partial results are large.
+
+    Every task sends a sketch of a hot group to the one task that merges them, so their number must
+    not grow with the data. No rows are shuffled for this.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_FAN_IN))

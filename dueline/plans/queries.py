@@ -24,12 +24,11 @@ from dueline.sources.schemas import (
     SCORED_ISSUE,
 )
 from dueline.tracker import Tracker
-from dueline.workspace import scratch_folder
 
 
 def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each export file's latest delivery, and list the size and checksum of what landed."""
-    folder = _new_lake(spark).landing
+    folder = Lake.scratch(spark).landing
     landing.land(Tracker(spark, data_dir).current_exports, folder)
     return landing.read_landed(spark, folder).selectExpr(
         "file_name",
@@ -41,7 +40,7 @@ def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw exports unchanged and list their records, whichever layout each file has."""
-    lake = _new_lake(spark)
+    lake = Lake.scratch(spark)
     bronze.run(spark, lake, Tracker(spark, data_dir).export_files)
     return bronze.read(spark, lake).selectExpr(
         "file_name",
@@ -55,7 +54,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load fetched holiday lists into the calendar, keeping the old list where a fetch failed."""
-    tracker, lake = Tracker(spark, data_dir), _new_lake(spark)
+    tracker, lake = Tracker(spark, data_dir), Lake.scratch(spark)
     holidays.run(spark, lake, tracker.holiday_feed, seed=tracker.holidays)
     calendar = read_lists(spark, lake.calendar).select(*LIST_KEY, *PAYLOAD_FIELDS)
     return calendar.withColumns(
@@ -114,7 +113,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tracker = Tracker(spark, data_dir)
     published = refresh.run(
         spark,
-        _new_lake(spark),
+        Lake.scratch(spark),
         deliveries=tracker.export_files,
         holiday_feed=tracker.holiday_feed,
         holiday_seed=tracker.holidays,
@@ -147,12 +146,8 @@ def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(scored, "layer", silver=F.lit(True), gold=is_closed())
 
 
-def _new_lake(spark: SparkSession) -> Lake:
-    return Lake(scratch_folder(spark, "lake"))
-
-
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    tracker, lake = Tracker(spark, data_dir), _new_lake(spark)
+    tracker, lake = Tracker(spark, data_dir), Lake.scratch(spark)
     silver.build(tracker.issues, tracker.holidays, lake, ["record_no"])
     return lake
 

@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dueline.quality import deliveries, export_fields, issues
+from dueline.plans.lake import Lake
+from dueline.quality import deliveries, export_fields, issues, quarantine
 from dueline.sources import exports
 from dueline.sources.tables import write_table
 from dueline.tracker import Tracker
@@ -57,8 +58,7 @@ def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that got an export rejected, with their line numbers."""
-    lines = deliveries.bad_lines(Tracker(spark, data_dir).export_files)
-    return write_table(lines, scratch_folder(spark, "quarantine"))
+    return quarantine.store_bad_lines(Tracker(spark, data_dir).export_files, Lake.scratch(spark))
 
 
 def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,7 @@ def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every unnested row that does not reach Gold, with the reason."""
-    rows = issues.dropped_rows(Tracker(spark, data_dir).issues)
-    return write_table(rows, scratch_folder(spark, "quarantine"))
+    return quarantine.store_dropped_rows(Tracker(spark, data_dir).issues, Lake.scratch(spark))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

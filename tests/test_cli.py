@@ -69,6 +69,13 @@ def test_a_named_query_is_stored(tables, tmp_path):
     assert pq.read_table(tmp_path / "out")["record_count"].to_pylist() == [2]
 
 
+def test_quarantine_replaces_the_last_run(tables, tmp_path):
+    for issue_id in ("T-1", "T-2"):
+        data_dir = tables(issues=numbered(record(issue_id, status="Open"), record("T-3")))
+        run("quarantine", "rows", "--lake", tmp_path, "--tables", data_dir)
+    assert pq.read_table(tmp_path / "quarantine" / "dropped_rows")["id"].to_pylist() == ["T-2"]
+
+
 def test_a_job_without_input_is_refused(tmp_path):
     with pytest.raises(SystemExit, match="needs its input"):
         run("bronze", "--lake", tmp_path)

@@ -89,7 +89,9 @@ def test_suggested_priorities_beat_the_commonest_one(spark, medium_dir):
 
     held_out = suggested[suggested.is_holdout]
     baseline = (held_out.priority == records.priority[trains].mode()[0]).mean()
-    assert (held_out.priority == held_out.suggested_priority).mean() >= baseline + 0.2
+    accuracy = (held_out.priority == held_out.suggested_priority).mean()
+    assert accuracy >= baseline + 0.2
+    assert held_out.confidence.mean() == pytest.approx(accuracy, abs=0.06)
 
 
 def test_priority_model_reads_whole_summaries_and_copes_with_a_missing_class(spark):
