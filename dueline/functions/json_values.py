@@ -19,6 +19,12 @@ _KINDS = {
 }
 NUMBER_KINDS = ("integer", "fraction")
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
 
 def parse_boxed(text: Column) -> Column:
     """A variant holding the text's value at ``$[0]``; null unless it is exactly one JSON value.
@@ -38,6 +44,27 @@ def parse_value(text: Column, data_type: str = "variant") -> Column:
     return F.try_variant_get(parse_boxed(text), "$[0]", data_type)
 
 
+def parse_long_list(text: Column, key: str | None = None) -> Column:
+    """The elements of a JSON array, or of the array under ``key`` of a JSON object, as variants.
+
+    Each element becomes a variant of its own, so the text may be larger than one variant can be.
+    The result is null unless the text is exactly one such value; a missing key gives no elements.
+    """
+    seal = F.xxhash64(text).cast("string")
+    wrap, list_type = "[%s]", "array<variant>"
+    if key:
+        wrap, list_type = f'{{"{key}": {wrap}}}', f"struct<`{key}`: {list_type}>"
+    boxed = F.concat(F.lit('{"box": ['), text, F.format_string(f", {wrap}]}}", seal))
+    parsed = F.from_json(boxed, f"box array<{list_type}>, corrupt string", _STRICT_JSON)
+
+    def unbox(result: Column) -> Column:
+        lists = result["box"][key] if key else result["box"]
+        is_sealed = F.try_variant_get(F.get(F.get(lists, 1), 0), "$", "string") == seal
+        return F.when(result["corrupt"].isNull() & is_sealed, F.coalesce(lists[0], F.array()))
+
+    return F.transform(F.array(parsed), unbox)[0]
+
+
 def flatten_fields(record: str) -> Column:
     """The values inside a variant column's objects, at any depth, as (path, kind, value).
 

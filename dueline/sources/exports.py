@@ -8,7 +8,13 @@ record on each. A line that is not one JSON value gets the whole delivery reject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dueline.functions.json_values import NUMBER_KINDS, flatten_fields, parse_boxed, parse_value
+from dueline.functions.json_values import (
+    NUMBER_KINDS,
+    flatten_fields,
+    parse_boxed,
+    parse_long_list,
+    parse_value,
+)
 from dueline.operators.rows import (
     broadcast_if_small,
     compute_once,
@@ -23,6 +29,9 @@ from dueline.workspace import checkpoint, scratch_folder
 
 # Of two deliveries of a file, the one with the greater values here replaces the other.
 DELIVERY_VERSION = ("exported_at", "file_id")
+ENVELOPE_KEY = "issues"
+# A variant holds at most 128 MiB, and can be several times the size of its text.
+LARGE_BODY_BYTES = 8 * 2**20
 
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -84,32 +93,42 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     A delivery with bad lines has no records. The result is costly to compute and should not be
     filtered on these columns before it is exploded or stored, or it is parsed again.
     """
-    opener, box, layout = F.col("_opener"), F.col("_box"), F.col("layout")
-    opened = deliveries.withColumns(
-        {
-            "_opener": F.coalesce(F.regexp_extract("body", r"[^ \t\r\n]", 0), F.lit("")),
-            "_box": parse_boxed(F.col("body")),
-        }
-    )
-    classified = opened.withColumn(
-        "layout",
+    body, opener, items = F.col("body"), F.col("_opener"), F.col("_items")
+    layout = (
         F.when(opener == "", "empty")
-        .when(box.isNotNull() & (opener == "["), "array")
-        .when(box.isNotNull() & (opener == "{"), "envelope")
-        .otherwise("lines"),
+        .when(items.isNull(), "lines")
+        .when(opener == "[", "array")
+        .otherwise("envelope")
     )
-    split = classified.withColumn(
-        "_lines", F.when(layout == "lines", _parse_lines(F.col("body"))).otherwise(F.array())
+    lines = F.when(F.col("layout") == "lines", _parse_lines(body)).otherwise(F.array())
+    return (
+        deliveries.fillna({"body": ""})
+        .withColumn("_opener", F.regexp_extract(body, r"[^ \t\r\n]", 0))
+        .withColumn("_items", _parse_whole(body, opener))
+        .withColumn("layout", layout)
+        .withColumn("_lines", lines)
+        .withColumn("bad_lines", F.expr("filter(_lines, line -> line.record IS NULL).source"))
+        .selectExpr(
+            "* EXCEPT (body, _opener, _items, _lines)",
+            "if(size(bad_lines) = 0, coalesce(_items, _lines.record), array()) AS records",
+        )
     )
-    return split.selectExpr(
-        "* EXCEPT (body, _opener, _box, _lines)",
-        "filter(_lines, line -> line.record IS NULL).source AS bad_lines",
-        """coalesce(CASE
-             WHEN layout = 'array' THEN try_variant_get(_box, '$[0]', 'array<variant>')
-             WHEN layout = 'envelope' THEN try_variant_get(_box, '$[0].issues', 'array<variant>')
-             WHEN forall(_lines, line -> line.record IS NOT NULL) THEN _lines.record
-           END, array()) AS records""",
+
+
+def _parse_whole(body: Column, opener: Column) -> Column:
+    """The records of a body that is one JSON array or object; null for any other body."""
+
+    def records_in(box: Column) -> Column:
+        elements = F.try_variant_get(box, "$[0]", "array<variant>")
+        listed = F.try_variant_get(box, f"$[0].{ENVELOPE_KEY}", "array<variant>")
+        is_envelope = box.isNotNull() & (opener == "{")
+        return F.when(is_envelope, F.coalesce(listed, F.array())).otherwise(elements)
+
+    at_once = F.transform(F.array(parse_boxed(body)), records_in)[0]
+    one_by_one = F.when(opener == "[", parse_long_list(body)).when(
+        opener == "{", parse_long_list(body, ENVELOPE_KEY)
     )
+    return F.coalesce(F.when(F.octet_length(body) > LARGE_BODY_BYTES, one_by_one), at_once)
 
 
 def _parse_lines(body: Column) -> Column:

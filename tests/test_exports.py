@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from dueline.functions.json_values import parse_value
@@ -36,20 +37,46 @@ def is_json(text):
     return True
 
 
+@pytest.fixture(params=["small bodies", "large bodies"])
+def any_size(request, monkeypatch):
+    if request.param == "large bodies":
+        monkeypatch.setattr(exports, "LARGE_BODY_BYTES", 0)
+
+
+def damaged_copies(sound, count=1500):
+    rng = random.Random(3)
+    for _ in range(count):
+        cut = rng.randrange(len(sound) + 1)
+        inserted = rng.choice(["", "NaN", "'", *'[]{},:" 1\\'])
+        yield sound[:cut] + inserted + sound[cut + rng.randrange(3) :]
+
+
+@pytest.mark.usefixtures("any_size")
+def test_a_damaged_body_gives_all_of_its_records_or_none(spark):
+    def record_count(body):
+        value = json.loads(body) if is_json(body) else []
+        records = value.get("issues") if isinstance(value, dict) else value
+        return len(records) if isinstance(records, list) else 0
+
+    bodies = [
+        *damaged_copies('[{"id": "a"}, null, [1], 2]'),
+        *damaged_copies('{"n": ["x", 1], "issues": [{"id": "a"}, 2], "m": 1}'),
+    ]
+    parsed = exports.parse_deliveries(deliveries(spark, *bodies))
+    found = tuples(parsed.select(F.size("records"), F.size("bad_lines")))
+    assert found == [(record_count(body), not is_json(body)) for body in bodies]
+
+
 def test_exactly_one_json_value_is_accepted(spark):
     texts = ['{"a":1} {"a":2}', '{"a":1},', "1,2", "1],[2", '{"a":1}]', "[1,]", "NaN", "{'a':1}"]
     texts += ["", " ", "null", "01", '"${name}', '{"a":1,"a":2}', '"tab\there"', "1 // note"]
-    rng = random.Random(3)
-    sound = '{"a": [1, {"b": null}, "x]"], "c": -2.5e3}'
-    for _ in range(1500):
-        cut = rng.randrange(len(sound) + 1)
-        inserted = rng.choice(["", *'[]{},:" 1\\'])
-        texts.append(sound[:cut] + inserted + sound[cut + rng.randrange(3) :])
+    texts += damaged_copies('{"a": [1, {"b": null}, "x]"], "c": -2.5e3}')
     rows = frame(spark, {"text": "string"}, [(text,) for text in texts])
     found = tuples(rows.select("text", parse_value(F.col("text")).isNotNull()))
     assert dict(found) == {text: is_json(text) for text in texts}
 
 
+@pytest.mark.usefixtures("any_size")
 def test_layouts_records_and_bad_lines(spark):
     expected = {
         None: ("empty", 0, []),
