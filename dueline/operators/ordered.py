@@ -158,7 +158,8 @@ def scan(
     # Only a slice's first and last group can reach beyond it: at most two rows per partition.
     carries = F.broadcast(carries.where("_slice_count > 1").drop("_slice_count"))
     window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    return join_null_safe(cut, carries, [*keys, _SLICE], "left").select(
+    one_slice_per_task = cut.repartitionById(max(cut.rdd.getNumPartitions(), 1), _SLICE)
+    return join_null_safe(one_slice_per_task, carries, [*keys, _SLICE], "left").select(
         *rows.columns,
         *(m.complete(m.within(window), F.col(name)).alias(name) for name, m in measures.items()),
     )

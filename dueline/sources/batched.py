@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dueline.operators.rows import broadcast_if_small, join_null_safe, latest_per_key, union_all
-from dueline.sources.filesystem import child_names, is_committed
+from dueline.sources.filesystem import byte_count, child_names, is_committed
 from dueline.sources.schemas import Schema, ddl
 from dueline.sources.tables import empty_table
 
 NO_BATCH = -1
-# When reading a table takes more folders than this, they are folded into one.
+# When reading a table takes more folders than this, the recent ones are folded into one.
 MAX_LIVE_FOLDERS = 16
 
 _BATCH = "_batch"
@@ -30,12 +30,10 @@ _REMOVED = "_removed"
 
 
 class _Folder(NamedTuple):
-    batch_id: int
-    is_full: bool
+    """The effect of a run of batches. A run from batch 0 is the whole table."""
 
-    @property
-    def name(self) -> str:
-        return f"{self.batch_id:020d}-{'full' if self.is_full else 'changes'}"
+    first: int
+    last: int
 
 
 class BatchedTable:
@@ -49,7 +47,7 @@ class BatchedTable:
     @property
     def last_batch(self) -> int:
         """The latest committed batch, or ``NO_BATCH``."""
-        return self._folders[-1].batch_id if self._folders else NO_BATCH
+        return max((folder.last for folder in self._folders), default=NO_BATCH)
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch, or a later one, has been committed."""
@@ -57,8 +55,8 @@ class BatchedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        folders = self._live_folders(before)
-        return self._resolve(self._scan(folders), folders).select(*self.schema)
+        stored = self._combine(self._live_folders(before))
+        return stored.where(F.isnull(_REMOVED)).select(*self.schema)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` that match a row of the distinct ``keys`` in all its columns."""
@@ -67,31 +65,41 @@ class BatchedTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add rows."""
-        self._commit(_Folder(batch_id, is_full=False), rows.select(*self.schema))
+        self._commit(_Folder(batch_id, batch_id), rows.select(*self.schema))
 
     def publish(self, batch_id: int, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._commit(_Folder(batch_id, is_full=True), rows.select(*self.schema))
+        self._commit(_Folder(0, batch_id), rows.select(*self.schema))
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a restart needs, for a retention job to remove."""
-        needed = self._live_folders(before=self.last_batch)
-        return [self._path_of(folder) for folder in self._folders if needed and folder < needed[0]]
+        last = self.last_batch
+        needed = {*self._live_folders(), *self._live_folders(before=last), _Folder(last, last)}
+        return [self._path_of(folder) for folder in sorted(self._folders - needed)]
 
-    def _resolve(self, stored: DataFrame, folders: list[_Folder]) -> DataFrame:
-        return stored
+    def _combine(self, folders: list[_Folder]) -> DataFrame:
+        """What consecutive folders amount to."""
+        return self._scan(folders)
 
     def _commit(self, folder: _Folder, rows: DataFrame) -> None:
-        if self.has(folder.batch_id):
+        if self.has(folder.last):
             return
         self._write(folder, rows)
-        if len(self._live_folders()) > MAX_LIVE_FOLDERS:
-            self._write(_Folder(folder.batch_id, is_full=True), self.read())
+        if len(live := self._live_folders()) > MAX_LIVE_FOLDERS:
+            self._fold(live)
+
+    def _fold(self, live: list[_Folder]) -> None:
+        # A folder is rewritten only once the later ones outweigh it, so a large one seldom is.
+        sizes = [byte_count(self.spark, self._path_of(folder)) for folder in live]
+        outweighed = (place for place, size in enumerate(sizes) if size < sum(sizes[place + 1 :]))
+        run = live[next(outweighed, len(live) - 2) :]
+        rows = self._combine(run) if run != live else self.read()
+        self._write(_Folder(run[0].first, run[-1].last), rows)
 
     def _write(self, folder: _Folder, rows: DataFrame) -> None:
-        numbered = rows.withColumn(_BATCH, F.lit(folder.batch_id).cast("long"))
+        numbered = rows.withColumn(_BATCH, F.lit(folder.last).cast("long"))
         numbered.write.mode("overwrite").parquet(self._path_of(folder))
-        self._folders.append(folder)
+        self._folders.add(folder)
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         schema = {**self.schema, _BATCH: "bigint", _REMOVED: "boolean"}
@@ -100,19 +108,23 @@ class BatchedTable:
         return self.spark.read.schema(ddl(schema)).parquet(*map(self._path_of, folders))
 
     def _live_folders(self, before: int | None = None) -> list[_Folder]:
-        folders = [f for f in self._folders if before is None or f.batch_id < before]
-        start = max((index for index, f in enumerate(folders) if f.is_full), default=0)
-        return folders[start:]
+        """The fewest folders that make up the table, oldest first."""
+        live = []
+        for folder in sorted(self._folders, key=lambda f: (-f.last, f.first)):
+            if before is None or folder.last < before:
+                live.insert(0, folder)
+                before = folder.first
+        return live
 
     def _path_of(self, folder: _Folder) -> str:
-        return f"{self.path}/{folder.name}"
+        return f"{self.path}/batches-{folder.first}-{folder.last}"
 
     @cached_property
-    def _folders(self) -> list[_Folder]:
+    def _folders(self) -> set[_Folder]:
         names = child_names(self.spark, self.path)
-        matches = filter(None, (re.fullmatch(r"(\d+)-(full|changes)", name) for name in names))
-        folders = (_Folder(int(match[1]), match[2] == "full") for match in matches)
-        return sorted(f for f in folders if is_committed(self.spark, self._path_of(f)))
+        matches = filter(None, (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in names))
+        folders = (_Folder(int(match[1]), int(match[2])) for match in matches)
+        return {folder for folder in folders if is_committed(self.spark, self._path_of(folder))}
 
 
 class KeyedTable(BatchedTable):
@@ -127,16 +139,16 @@ class KeyedTable(BatchedTable):
         rows = rows.select(*self.schema)
         if cleared is not None and self._folders:
             rows = union_all(rows, cleared.select(*self.keys, F.lit(True).alias(_REMOVED)))
-        self._commit(_Folder(batch_id, is_full=False), rows)
+        self._commit(_Folder(batch_id, batch_id), rows)
 
-    def _resolve(self, stored: DataFrame, folders: list[_Folder]) -> DataFrame:
+    def _combine(self, folders: list[_Folder]) -> DataFrame:
+        stored = self._scan(folders)
         if len(folders) < 2:
             return stored
         # The first folder is the large one and replaces nothing, so only later keys are grouped.
-        rewritten = self._scan(folders[1:]).groupBy(*self.keys).agg(F.max(_BATCH).alias("_last"))
-        is_older = F.col(_BATCH) < F.col("_last")
-        kept = stored.where(F.isnull(_REMOVED))
-        return join_null_safe(kept, broadcast_if_small(rewritten), self.keys, "left_anti", is_older)
+        latest = self._scan(folders[1:]).groupBy(*self.keys).agg(F.max(_BATCH).alias("_latest"))
+        is_older = F.col(_BATCH) < F.col("_latest")
+        return join_null_safe(stored, broadcast_if_small(latest), self.keys, "left_anti", is_older)
 
 
 class VersionedTable(KeyedTable):
@@ -160,13 +172,12 @@ class VersionedTable(KeyedTable):
         """
         if not self.has(batch_id):
             self.replace(batch_id, self._newer(candidates))
-        written = [f for f in self._folders if f == _Folder(batch_id, is_full=False)]
-        return self._scan(written).select(*self.schema)
+        written = self._folders & {_Folder(batch_id, batch_id)}
+        return self._scan(list(written)).select(*self.schema)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        return latest_per_key(self._all_versions(keys, before), self.keys, [_BATCH]).select(
-            *self.schema
-        )
+        versions = self._all_versions(keys, before)
+        return latest_per_key(versions, self.keys, [_BATCH]).select(*self.schema)
 
     def _all_versions(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         folders = self._live_folders(before)

@@ -47,8 +47,9 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Read files that are known to hold a record per line, as :func:`records_and_verdicts` does.
 
-    Unlike a delivery, which is one value in one task, such a file may be of any size. Each split
-    is parsed on its own, and the sizes of the splits before it give its records their positions.
+    Unlike a delivery, which is one value in one task, such a file may hold up to two billion
+    records. Each split is parsed on its own, and the sizes of the splits before it give its
+    records their positions.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = text.where(~F.col("value").rlike(r"^[ \t]*\r?\z")).select(

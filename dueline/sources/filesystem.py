@@ -30,6 +30,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
 
 
+def byte_count(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or under ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, resolved against Spark's default file system."""
     filesystem, location = _locate(spark, path)

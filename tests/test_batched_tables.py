@@ -50,17 +50,25 @@ def test_a_batch_without_its_commit_marker_does_not_count(open_table, rows, tmp_
     assert bag(open_table().read()) == {("a", 3): 1}
 
 
-def test_many_batches_are_folded_into_one_folder(open_table, rows, monkeypatch):
+@pytest.mark.parametrize(("first_rows", "is_rewritten"), [(3, True), (20_000, False)])
+def test_folding_keeps_the_rows_and_spares_a_large_first_batch(
+    open_table, rows, monkeypatch, first_rows, is_rewritten
+):
     monkeypatch.setattr(batched, "MAX_LIVE_FOLDERS", 2)
-    for batch_id in range(4):
-        gone = rows((f"k{batch_id - 2}", 0))
-        open_table().replace(batch_id, rows((f"k{batch_id}", 0), ("all", batch_id)), cleared=gone)
+    first = [(f"k{number}", number) for number in range(first_rows)]
+    open_table().replace(0, rows(*first))
+    for batch_id in (1, 2, 3):
+        gone = rows((f"k{batch_id}", 0))
+        open_table().replace(batch_id, rows(("k0", -batch_id)), cleared=gone)
 
     table = open_table()
+    assert bag(table.read()) == Counter([("k0", -3), *first[4:]])
+    assert bag(table.read(before=3)) == Counter([("k0", -2), *first[3:]])
     read_from = {Path(file).parent.name for file in table.read().inputFiles()}
     superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert bag(table.read()) == Counter([("k2", 0), ("k3", 0), ("all", 3)])
-    assert (len(read_from), len(superseded), read_from & superseded) == (2, 3, set())
+    assert len(read_from) <= 2
+    assert read_from.isdisjoint(superseded)
+    assert ("batches-0-0" in superseded) == is_rewritten
 
 
 def test_merge_keeps_the_greatest_version_and_returns_only_changes(spark, rows, tmp_path):

@@ -59,7 +59,7 @@ def test_a_hot_group_is_scanned_by_several_tasks(spark):
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
         ranked = scan(rows, ["key"], ["id"], rank=Rank())
         per_task = ranked.select("rank", F.spark_partition_id().alias("task")).toPandas()
-    assert per_task.task.value_counts().max() < 2000
+    assert per_task.task.value_counts().max() < 600
 
 
 def test_groups_are_hot_only_above_the_limit(spark):
