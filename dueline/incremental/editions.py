@@ -92,7 +92,7 @@ def _daily_changes(
 def store(editions: DataFrame, path: str) -> None:
     """Write editions into a table partitioned by day, replacing only the days among them."""
     (
-        editions.repartition("report_date")
+        editions.repartition(editions.sparkSession.sparkContext.defaultParallelism, "report_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_date")

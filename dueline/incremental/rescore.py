@@ -1,67 +1,87 @@
 """Correcting a stored Silver table after the holiday calendar has changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dueline.functions.business_clock import BusinessClock
 from dueline.incremental.arrivals import SNAPSHOT_BATCH
 from dueline.operators.calendars import load_clock
-from dueline.operators.scoring import score
+from dueline.operators.scoring import score, silver_rows
 from dueline.plans.holidays import refreshed
 from dueline.policy import STANDARD_POLICY, SlaPolicy
-from dueline.sources.batched import KeyedTable
+from dueline.sources.batched import BatchedTable, KeyedTable
 from dueline.sources.schemas import ROW_KEY, SCORED_ISSUE
 from dueline.tracker import Tracker
 from dueline.workspace import checkpoint
 
 
-def run(tracker: Tracker, path: str) -> DataFrame:
-    """Bring the Silver table at ``path`` in line with the holiday feed and list what changed.
+def run(tracker: Tracker, root: str) -> DataFrame:
+    """Bring the Silver table under ``root`` in line with the holiday feed and list what changed.
 
     If there is no table yet, it is first built with the stored holidays.
     """
-    silver = correctable_silver(tracker.spark, path)
-    silver.replace(SNAPSHOT_BATCH, tracker.silver)
-    new_clock = load_clock(refreshed(tracker.holidays, tracker.holiday_feed), tracker.policy)
-    return apply_calendar_change(silver, tracker.clock, new_clock, tracker.policy)
+    silver = CorrectableSilver(tracker.spark, root, tracker.policy)
+    silver.seed(tracker.issues, tracker.clock)
+    holidays = refreshed(tracker.holidays, tracker.holiday_feed)
+    return silver.correct(load_clock(holidays, tracker.policy))
 
 
-def correctable_silver(spark: SparkSession, path: str) -> KeyedTable:
-    """A Silver table that keeps each row's position in the export, so single rows can change."""
-    return KeyedTable(spark, path, {**ROW_KEY, **SCORED_ISSUE}, [*ROW_KEY])
+class CorrectableSilver:
+    """A Silver table that keeps each row's position in the export, so single rows can change.
 
+    The holidays of each batch are stored just before its rows, so the table always knows which
+    calendar its scores reflect.
+    """
 
-def apply_calendar_change(
-    silver: KeyedTable,
-    old_clock: BusinessClock,
-    new_clock: BusinessClock,
-    policy: SlaPolicy = STANDARD_POLICY,
-) -> DataFrame:
-    """Rewrite the rows whose hours differ on the new clock, and list them with both scores.
+    def __init__(self, spark: SparkSession, root: str, policy: SlaPolicy = STANDARD_POLICY):
+        self.spark, self.policy = spark, policy
+        self.holidays = BatchedTable(spark, f"{root}/holidays", {"day": "date"})
+        self.rows = KeyedTable(spark, f"{root}/scored", {**ROW_KEY, **SCORED_ISSUE}, [*ROW_KEY])
 
-    Only rows that were open around the added and withdrawn holidays are read. They are compared
-    with what is stored, so a second run finds nothing left to correct.
-    """
-    moved = old_clock.holidays ^ new_clock.holidays
-    near_change = F.lit(False)
-    if moved:
+    def seed(self, issues: DataFrame, clock: BusinessClock) -> None:
+        """Score a snapshot, unless that has been done."""
+        if not self.rows.has(SNAPSHOT_BATCH):
+            self._store(silver_rows(issues, clock, self.policy), clock)
+
+    def correct(self, clock: BusinessClock) -> DataFrame:
+        """Rewrite the rows whose hours differ with the clock's holidays, and list both scores.
+
+        Doing so again with the same holidays finds nothing left to correct.
+        """
+        candidates = (
+            self.read()
+            .where(self._is_near_a_change(clock))
+            .selectExpr("*", "resolution_hours AS old_hours", "sla_met AS old_sla_met")
+        )
+        rescored = score(candidates, clock, self.policy)
+        corrected = checkpoint(rescored.where("resolution_hours != old_hours"))
+        self._store(corrected, clock)
+        return corrected.selectExpr(
+            *ROW_KEY,
+            "id",
+            "old_hours",
+            "resolution_hours AS new_hours",
+            "old_sla_met",
+            "sla_met AS new_sla_met",
+        )
+
+    def read(self) -> DataFrame:
+        """The scored rows with their positions."""
+        return self.rows.read()
+
+    def _store(self, rows: DataFrame, clock: BusinessClock) -> None:
+        batch_id = self.holidays.last_batch + 1
+        days = pa.table({"day": pa.array(sorted(clock.holidays), pa.date32())})
+        self.holidays.publish(batch_id, self.spark.createDataFrame(days))
+        self.rows.replace(batch_id, rows)
+
+    def _is_near_a_change(self, clock: BusinessClock) -> Column:
+        """A test that the scan can use to skip rows far from all added and withdrawn holidays."""
+        applied = self.holidays.read(before=self.rows.last_batch + 1)
+        moved = clock.holidays ^ {row.day for row in applied.collect()}
+        if not moved:
+            return F.lit(False)
         # A day's margin on either side covers any time zone.
         start, end = F.date_sub(F.lit(min(moved)), 1), F.date_add(F.lit(max(moved)), 2)
-        near_change = (F.col("resolved_at") > start) & (F.col("created_at") < end)
-
-    candidates = (
-        silver.read()
-        .where(near_change)
-        .selectExpr("*", "resolution_hours AS old_hours", "sla_met AS old_sla_met")
-    )
-    rescored = score(candidates, new_clock, policy)
-    corrected = checkpoint(rescored.where("resolution_hours != old_hours"))
-    silver.replace(silver.last_batch + 1, corrected)
-    return corrected.selectExpr(
-        *ROW_KEY,
-        "id",
-        "old_hours",
-        "resolution_hours AS new_hours",
-        "old_sla_met",
-        "sla_met AS new_sla_met",
-    )
+        return (F.col("resolved_at") > start) & (F.col("created_at") < end)

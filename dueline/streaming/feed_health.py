@@ -10,6 +10,7 @@ from dueline.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, parse_ti
 from dueline.operators.unnest import TIME_COLUMNS
 from dueline.sources.batched import KeyedTable
 from dueline.streaming.job import StreamJob
+from dueline.workspace import is_on_one_machine
 
 LATE_AFTER_MICROS = MICROS_PER_HOUR
 HOURS = {
@@ -44,10 +45,11 @@ class FeedHealth(StreamJob):
         self.hours = KeyedTable(spark, f"{root}/hours", HOURS, ["window_start"])
 
     def settings(self) -> dict[str, str]:
-        # State partitions are fixed at the first start and never coalesced.
-        cores = self.spark.sparkContext.defaultParallelism
-        partitions = self.spark.conf.get(_STATE_PARTITIONS, None) or str(cores)
-        return {**_STATE_ON_DISK, _STATE_PARTITIONS: partitions}
+        settings = dict(_STATE_ON_DISK)
+        # State partitions are never merged, and the default of 200 is too many for one machine.
+        if is_on_one_machine(self.spark) and self.spark.conf.get(_STATE_PARTITIONS, None) is None:
+            settings[_STATE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+        return settings
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         checked = stream.select(

@@ -15,20 +15,22 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's executors run where the application does."""
+    return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = (
-        spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use or _local_folder(context.master)
-    )
+    in_use = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use or _temporary_folder(spark)
     if in_use is None:
-        context.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def _local_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+def _temporary_folder(spark: SparkSession) -> str:
+    if not is_on_one_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="dueline-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

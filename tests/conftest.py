@@ -1,41 +1,19 @@
 import os
 import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from dueline import build_session
-from dueline.operators.ordered import MAX_GROUP_ROWS_SETTING
-from dueline.operators.rows import MAX_BROADCAST_BYTES_SETTING
 from dueline.session import temporary_settings
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
+from tests.support import AS_IF_LARGE
 
 pytest.register_assert_rewrite("tests.comparison")
 
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-# Settings that make small tables take the paths of large ones: sliced groups and no broadcasts.
-AS_IF_LARGE = {
-    MAX_GROUP_ROWS_SETTING: "1",
-    MAX_BROADCAST_BYTES_SETTING: "1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "5",
-}
-
-
-def run_side_by_side(request: pytest.FixtureRequest, work: Callable) -> dict[str, Future]:
-    """Do ``work`` for the ``name`` of every selected test that uses the requesting fixture.
-
-    Small Spark jobs mostly wait, so several at a time finish much sooner. A failure shows when its
-    own test asks for the result.
-    """
-    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(max_workers=7) as pool:
-        return {name: pool.submit(work, name) for name in reversed(names)}
 
 
 @pytest.fixture(scope="session")

@@ -106,14 +106,11 @@ def test_rerunning_a_day_replaces_only_that_edition(spark, tmp_path):
     assert tuples(editions.read(spark, path)) == [first]
 
 
-def test_corrected_silver_equals_a_rebuild_and_needs_no_second_correction(spark, odd_dir, tmp_path):
+def test_corrected_silver_equals_a_rebuild_when_holidays_come_and_go(spark, odd_dir, tmp_path):
     tracker = Tracker(spark, odd_dir)
-    silver = rescore.correctable_silver(spark, str(tmp_path))
-    silver.replace(0, tracker.silver)
-    new_clock = BusinessClock(tracker.clock.holidays ^ {date(2026, 1, 5), date(2026, 1, 13)})
-    rebuilt = bag(silver_rows(tracker.issues, new_clock), *silver.schema)
-
-    for expect_changes in (True, False):
-        changes = rescore.apply_calendar_change(silver, tracker.clock, new_clock)
-        assert changes.isEmpty() != expect_changes
-        assert bag(silver.read()) == rebuilt
+    changed = BusinessClock(tracker.clock.holidays ^ {date(2026, 1, 5), date(2026, 1, 13)})
+    for clock, expect_changes in ((changed, True), (changed, False), (tracker.clock, True)):
+        silver = rescore.CorrectableSilver(spark, str(tmp_path))
+        silver.seed(tracker.issues, tracker.clock)
+        assert silver.correct(clock).isEmpty() != expect_changes
+        assert bag(silver.read()) == bag(silver_rows(tracker.issues, clock), *silver.rows.schema)

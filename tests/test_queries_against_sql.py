@@ -4,7 +4,7 @@ import pytest
 
 from dueline.catalog import check_sql, named_queries, sql_files
 from tests.comparison import assert_same_rows, run_sql
-from tests.conftest import AS_IF_LARGE, run_side_by_side
+from tests.support import AS_IF_LARGE, run_side_by_side
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if name in sql_files()]

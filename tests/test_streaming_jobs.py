@@ -17,8 +17,8 @@ from dueline.streaming.layers import ExportSilver, LiveGold
 from dueline.tracker import Tracker
 from tests.builders import arrow_table, pair, person, record, tuples, update
 from tests.comparison import assert_same_rows, run_sql
-from tests.conftest import run_side_by_side
 from tests.odd_tables import odd_tables
+from tests.support import run_side_by_side
 
 JOBS = {
     "stream_export_silver": ExportSilver,
