@@ -65,10 +65,10 @@ def local_hours(
     )
     pairs = resolved_pairs(issues).join(work_calendars, "project", "left").fillna(defaults)
     pairs = join_null_safe(pairs, covered, _CALENDAR, "left")
-    for time in ("created_at", "resolved_at"):
-        pairs = _to_local_reading(pairs, time, weeks)
+    pairs = _with_local_reading(pairs, "start", "created_at", weeks)
+    pairs = _with_local_reading(pairs, "end", "resolved_at", weeks)
 
-    hours = rounded_hours(F.expr("greatest(resolved_at - created_at, 0)"))
+    hours = rounded_hours(F.expr("greatest(end - start, 0)"))
     return pairs.select(
         "record_no",
         "pair_pos",
@@ -78,11 +78,11 @@ def local_hours(
     )
 
 
-def _to_local_reading(pairs: DataFrame, time: str, weeks: DataFrame) -> DataFrame:
-    """Replace a timestamp column by the reading of the row's own business clock."""
-    wall_time = F.col(time)
+def _with_local_reading(pairs: DataFrame, name: str, time: str, weeks: DataFrame) -> DataFrame:
+    """Add, as ``name``, the reading of the row's own business clock at ``time``."""
+    wall_time = F.col("wall_time")
     week = clamp(week_number(wall_time), F.col("first_week"), F.col("last_week"))
-    local = pairs.withColumn(time, F.from_utc_timestamp(time, F.col("time_zone")))
+    local = pairs.withColumn("wall_time", F.from_utc_timestamp(time, F.col("time_zone")))
     coded = join_null_safe(local.withColumn("week", week), weeks, [*_CALENDAR, "week"], "left")
     reading = reading_in_week(
         wall_time,
@@ -90,7 +90,7 @@ def _to_local_reading(pairs: DataFrame, time: str, weeks: DataFrame) -> DataFram
         opens_at=F.col("work_start_hour") * MICROS_PER_HOUR,
         day_length=F.expr("greatest(work_end_hour - work_start_hour, 0)") * MICROS_PER_HOUR,
     )
-    return coded.withColumn(time, reading).drop("week", "code")
+    return coded.withColumn(name, reading).drop("wall_time", "week", "code")
 
 
 def _week_table(holidays: DataFrame, settings: DataFrame) -> DataFrame:

@@ -8,15 +8,8 @@ FIELDS_TYPE = "array<struct<path: string, kind: string, value: variant>>"
 # Objects are opened by nested expressions down to this depth, and by a slower loop below it.
 _NESTED_LEVELS = 4
 
-# Kinds of value, by the first letters of the type that Spark infers. Any other is a "fraction".
-_KINDS = {
-    "OBJ": "object",
-    "ARR": "list",
-    "STR": "string",
-    "BOO": "boolean",
-    "BIG": "integer",
-    "VOI": "null",
-}
+# Kinds of plain value, by the type that Spark infers. Any other is a "fraction".
+_PLAIN_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "BIGINT": "integer", "VOID": "null"}
 NUMBER_KINDS = ("integer", "fraction")
 
 _STRICT_JSON = {
@@ -39,9 +32,9 @@ def parse_boxed(text: Column) -> Column:
     return F.get(sealed, 0)
 
 
-def parse_value(text: Column, data_type: str = "variant") -> Column:
-    """The text's value as ``data_type``; null unless it is exactly one JSON value that fits."""
-    return F.try_variant_get(parse_boxed(text), "$[0]", data_type)
+def parse_value(text: Column) -> Column:
+    """The text's value as a variant; null unless it is exactly one JSON value."""
+    return F.try_variant_get(parse_boxed(text), "$[0]", "variant")
 
 
 def parse_long_list(text: Column, key: str | None = None) -> Column:
@@ -80,8 +73,8 @@ def _leaves(path: str, value: str, levels: int) -> str:
         field = f"field{levels}"
         inner = _leaves(f"{field}.path", f"{field}.value", levels - 1)
         return _replace_objects(_members(path, value), field, inner)
-    # An object cannot be nested more deeply than its schema names objects.
-    steps = f"sequence(1, greatest(regexp_count(schema_of_variant({value}), 'OBJECT<'), 1))"
+    # An object cannot be nested more deeply than its text has opening braces.
+    steps = f"sequence(1, regexp_count(to_json({value}), '[{{]'))"
     opened = _replace_objects("found", "deep", _members("deep.path", "deep.value"))
     return f"aggregate({steps}, {_members(path, value)}, (found, step) -> {opened})"
 
@@ -94,11 +87,19 @@ def _replace_objects(fields: str, field: str, contents: str) -> str:
 
 def _members(path: str, value: str) -> str:
     """SQL for the direct members of the object ``value``."""
-    kinds = ", ".join(f"'{word}'" for entry in _KINDS.items() for word in entry)
-    kind = f"try_element_at(map({kinds}), left(schema_of_variant(entry.value), 3))"
     return f"""coalesce(transform(
         map_entries(try_variant_get({value}, '$', 'map<string, variant>')),
         entry -> named_struct(
             'path', concat_ws('.', {path}, entry.key),
-            'kind', coalesce({kind}, 'fraction'),
+            'kind', {_kind("entry.value")},
             'value', entry.value)), array())"""
+
+
+def _kind(value: str) -> str:
+    """SQL for a value's kind. Inferring the type of a deeply nested one would exhaust the stack."""
+    plain = ", ".join(f"'{word}'" for entry in _PLAIN_KINDS.items() for word in entry)
+    return f"""CASE
+        WHEN try_variant_get({value}, '$', 'struct<>') IS NOT NULL THEN 'object'
+        WHEN try_variant_get({value}, '$', 'array<struct<>>') IS NOT NULL THEN 'list'
+        ELSE coalesce(try_element_at(map({plain}), schema_of_variant({value})), 'fraction')
+    END"""

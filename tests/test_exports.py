@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dueline.functions.json_values import parse_value
+from dueline.plans import bronze
+from dueline.plans.lake import Lake
 from dueline.quality import export_fields
 from dueline.quality.queries import bronze_wide_table, flatten_records
 from dueline.session import temporary_settings
@@ -107,17 +109,61 @@ def test_ill_typed_records_keep_their_sound_parts(spark):
     ]
 
 
+def leaves(value, keys=()):
+    """A value's rows in the long table, by plain recursion."""
+    if isinstance(value, dict):
+        return [row for key, inner in value.items() for row in leaves(inner, (*keys, key))]
+    path = ".".join(keys)
+    match value:
+        case None:
+            return [(path, "null", None, None, None)]
+        case bool():
+            return [(path, "boolean", json.dumps(value), None, None)]
+        case str():
+            return [(path, "string", value, None, None)]
+        case list():
+            return [(path, "list", None, None, len(value))]
+        case _:
+            return [(path, "number", None, float(value), None)]
+
+
+def assert_flattens_like_recursion(spark, *records):
+    found = export_fields.long_table(flattened(spark, *records)).drop("file_name", "record_pos")
+    assert bag(found) == Counter(row for record in records for row in leaves(record))
+
+
 def test_objects_are_flattened_at_any_depth(spark):
     deep = {"end": 1}
-    for level in range(150):
+    for level in range(400):
         deep = {"in": deep, "level": level, "nothing": {}, "list": [{"kept": "whole"}]}
+    assert_flattens_like_recursion(spark, deep)
+
+
+def test_awkward_keys_and_numbers_are_flattened(spark):
+    rng = random.Random(9)
+    keys = ["a", "A", "", "a.b", "`", "～", "\U0001f600", "OBJECT<", "${x}", *map(str, range(40))]
+    scalars = [None, True, "", "1", "é\n", 0, 0.001, 1e-40, 1e300, 2**63, 10**38 - 1, 10**45, 1 / 3]
 
-    def paths(value, keys):
-        if not isinstance(value, dict):
-            return [(".".join(keys),)]
-        return [path for key, inner in value.items() for path in paths(inner, [*keys, key])]
+    def members(depth):
+        names = rng.sample(keys[:9], rng.randrange(4)) if rng.random() < 0.98 else keys
+        return {name: value(depth - 1) for name in names}
 
-    assert bag(export_fields.long_table(flattened(spark, deep)), "path") == Counter(paths(deep, []))
+    def value(depth):
+        kind = rng.randrange(3 if depth > 0 else 1)
+        if kind == 0:
+            return rng.choice(scalars)
+        return members(depth) if kind == 1 else [value(depth - 1) for _ in range(rng.randrange(4))]
+
+    assert_flattens_like_recursion(spark, *(members(8) for _ in range(300)))
+
+
+def test_endless_nesting_gets_only_its_own_file_rejected(spark, tmp_path):
+    deepest = '{"a":' * 990 + "1" + "}" * 990
+    bodies = ["[" * 100_000, '{"a":' * 100_000, f'[{{"id": {deepest}, "list": [{deepest}]}}]']
+    lake = Lake(str(tmp_path))
+    rejected = bronze.run(spark, lake, deliveries(spark, *bodies)).views["rejected_files"]
+    assert bag(rejected, "file_id") == Counter([(0,), (1,)])
+    assert tuples(bronze.read(spark, lake), "id", "fields.kind") == [(deepest, ["integer", "list"])]
 
 
 def test_wide_table_types_its_columns_by_their_values(spark):
@@ -209,3 +255,11 @@ def test_a_line_file_is_read_in_splits_and_keeps_its_positions(spark, tmp_path):
         [("large.json", 0, number, str(number)) for number in range(1, 2001)]
         + [("small.json", 0, 1, "1"), ("small.json", 0, 2, None), ("broken.json", 2, None, None)]
     )
+
+
+def test_a_line_file_keeps_awkward_keys_and_numbers(spark, tmp_path):
+    record = {"id": 1, "ID": "x", "": {"a.b": 0.001, "A b": None}, "é": 2**63, "list": [{}, 1]}
+    (tmp_path / "awkward.json").write_text(f"{json.dumps(record)}\n" * 20)
+    records = exports.with_flat_fields(exports.read_line_files(spark, str(tmp_path)))
+    found = export_fields.long_table(records).drop("file_name", "record_pos")
+    assert bag(found) == Counter(leaves(record) * 20)
