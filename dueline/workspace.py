@@ -8,6 +8,7 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,11 +49,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them as a Parquet table in the shared folder.
+
+    Readers get column pruning and the table's true size. A checkpoint keeps the estimate of its
+    plan instead, which every join of a loop multiplies.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_and_measure(
     rows: DataFrame, /, **totals: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and take table-wide aggregates of them in the same pass."""
+    return _measure(checkpoint, rows, totals)
+
+
+def store_and_measure(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``rows`` and take table-wide aggregates of them in the same pass."""
+    return _measure(store, rows, totals)
+
+
+def _measure(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, totals: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    stored, measured = checkpoint(observed), observation.get
-    return stored, {name: measured[name] for name in totals}
+    kept, measured = keep(observed), observation.get
+    return kept, {name: measured[name] for name in totals}
