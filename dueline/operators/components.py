@@ -2,13 +2,22 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs
 a number of passes that is about logarithmic in the longest chain, and the edges never multiply.
+Before the first pass, each task turns a bounded lot of edges into stars, which leaves few passes
+to make. Every step is stored as a table, so that planning costs the same in each of them.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dueline.operators.ordered import max_group_rows
 from dueline.operators.rows import broadcast_if_small
-from dueline.workspace import checkpoint
+from dueline.workspace import store, store_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,18 +26,46 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two non-null columns of one type. A component's smallest node has no row.
     """
     # Every edge points from its greater to its smaller end.
-    edges = (
-        links.toDF("a", "b")
-        .where("a != b")
-        .selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-        .distinct()
-    )
-    edges = checkpoint(edges)
-    while not _are_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+    edges = links.toDF("a", "b").where("a != b")
+    edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    edges, size = store_and_measure(edges, rows=F.count("*"))
+    lot_size = max_group_rows(links.sparkSession)
+    lots = max(1, math.ceil(size["rows"] / lot_size))
+    edges = store(_local_stars(edges.coalesce(lots), lot_size))
+    while lots > 1 and not _are_stars(edges):
+        edges = store(_small_star(store(_large_star(edges))))
     return edges.withColumnRenamed("other", "component")
 
 
+def _local_stars(edges: DataFrame, lot_size: int) -> DataFrame:
+    """Replace each lot of edges by stars that connect the same nodes."""
+
+    def stars(lot: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(lot)
+        nodes = pa.chunked_array(table["node"].chunks + table["other"].chunks).unique().sort()
+        ends = np.array([pc.index_in(column, nodes).to_numpy() for column in table.columns])
+        root = np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+            ends = root[ends]
+        moved = np.flatnonzero(root != np.arange(len(nodes)))
+        return pa.record_batch({"node": nodes.take(moved), "other": nodes.take(root[moved])})
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot = []
+        for batch in batches:
+            lot.append(batch)
+            if sum(map(len, lot)) >= lot_size:
+                yield stars(lot)
+                lot = []
+        if lot:
+            yield stars(lot)
+
+    return edges.mapInArrow(contract, ", ".join(map(" ".join, edges.dtypes)))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
     least = edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("least"))

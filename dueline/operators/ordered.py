@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dueline.operators.rows import join_null_safe
@@ -114,9 +114,14 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows that one task should hold or sort as a unit."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether any group has more rows than one task should sort. Only the keys are read."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
 
 

@@ -13,8 +13,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from dueline.session import temporary_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a stored table again, so Spark may free their disk at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def is_on_one_machine(spark: SparkSession) -> bool:
     """Whether all of the session's executors run where the application does."""
@@ -56,7 +61,8 @@ def store(rows: DataFrame) -> DataFrame:
     plan instead, which every join of a loop multiplies.
     """
     path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
