@@ -10,7 +10,7 @@ documents share a sequence therefore follows the partitions of the input.
 """
 
 import heapq
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from dueline.llm.tasks import by_size, spread, texts
+from dueline.llm.tasks import by_size, in_lots, spread, texts
 from dueline.llm.tokens import BYTES_PER_ID, encoder, id_bytes
 
 # A transformer layer of width d spends 24 n d^2 operations on weights and 4 n^2 d on attention.
@@ -80,7 +80,8 @@ def pack(
             for row in batch.to_pylist()
         )
         next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
-        for pool in _pools(tokenized, capacity * sequences_per_pool):
+        pool_bytes = sequences_per_pool * capacity * BYTES_PER_ID
+        for pool in in_lots(tokenized, lambda document: len(document[1]), pool_bytes):
             lengths = [len(ids) // BYTES_PER_ID for _, ids in pool]
             rows = [
                 _sequence_row(sequence_id, pieces, pool, cost)
@@ -129,18 +130,6 @@ def balance(
     return sequences
 
 
-def _pools(tokenized: Iterable[tuple], tokens_per_pool: int) -> Iterator[list[tuple]]:
-    pool, tokens = [], 0
-    for doc_id, ids in tokenized:
-        pool.append((doc_id, ids))
-        tokens += len(ids) // BYTES_PER_ID
-        if tokens >= tokens_per_pool:
-            yield pool
-            pool, tokens = [], 0
-    if pool:
-        yield pool
-
-
 def _sequence_row(
     sequence_id: int, pieces: list[Piece], pool: list[tuple], cost: Callable[[int], float]
 ) -> dict:

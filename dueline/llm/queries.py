@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueline.llm import chat, exact_dedup, mixing, packing, quality, top_k
+from dueline.llm import chat, exact_dedup, main_text, mixing, packing, quality, secret_scan, top_k
+from dueline.llm.jaccard import JaccardJoin
+from dueline.llm.page_layouts import made_up_pages
+from dueline.llm.suffix_dedup import remove_repeats
 from dueline.llm.tasks import spread
 from dueline.llm.tokens import tokenizer_path
 from dueline.workspace import store, store_and_measure
@@ -37,6 +40,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes that came earlier."""
+    return remove_repeats(read(spark, data_dir, "documents"), min_length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.9 on three-word shingles."""
+    return JaccardJoin(read(spark, data_dir, "documents"), words=3, threshold=0.9).groups()
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a masked training example for each of its participants."""
     turns = read(spark, data_dir, "conversations")
@@ -57,6 +76,34 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_pieces(read(spark, data_dir, "documents")).drop("ids")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, comments and markup."""
+    text = main_text.extract(main_text.fit(made_up_pages(spark)))
+    pages = spread(read(spark, data_dir, "pages")).select("page_id", "url", text.alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a checksum for the fixed patterns."""
+
+    def listed(found: Column) -> Column:
+        spans = F.transform(found, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda one: one.kind.isin(*kinds))
+
+    documents = spread(read(spark, data_dir, "documents"))
+    found = secret_scan.findings(secret_scan.likely_words(documents))
+    fixed = secret_scan.FIXED_PATTERNS
+    return documents.select("doc_id", found.alias("found")).select(
+        "doc_id",
+        *(F.array_size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in fixed),
+        F.sha2(listed(of_kinds(*fixed)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 

@@ -1,6 +1,6 @@
 """Sizing of the work that tasks hand to Python, and compact arrays for shuffles."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -41,6 +41,19 @@ def by_size(
             yield batch.slice(start, end - start)
 
 
+def in_lots(items: Iterable, size: Callable[..., int], target: int) -> Iterator[list]:
+    """Gather consecutive items until their sizes reach ``target``; the last lot may be smaller."""
+    lot, total = [], 0
+    for item in items:
+        lot.append(item)
+        total += size(item)
+        if total >= target:
+            yield lot
+            lot, total = [], 0
+    if lot:
+        yield lot
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values without a copy, and the offsets at which the values start and end."""
     _, offsets, data = column.buffers()
@@ -82,12 +95,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def to_blocks(keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row per distinct ``key``, holding that key's part of every array in compressed form.
+    """A row per distinct ``key``, which is not negative, with its part of every array compressed.
 
     A shuffle of such blocks moves a fraction of the bytes and rows that a row per element would.
     """
     compressor = zstandard.ZstdCompressor(level=1)
-    groups = list(groups_of(keys))
+    # NumPy sorts narrow integers by radix.
+    groups = list(groups_of(keys.astype(np.min_scalar_type(keys.max(initial=0)))))
     blocks = {
         name: pa.array([compressor.compress(values[rows]) for _, rows in groups], pa.binary())
         for name, values in columns.items()
