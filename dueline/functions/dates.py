@@ -16,6 +16,7 @@ LAST_YEAR = 2261
 _TIMESTAMP_SHAPE = (
     r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:?\d\d)?)?\z"
 )
+_WIDE_OFFSET = r"([+-](?:1[89]|2[0-3])):?([0-5]\d)\z"
 _DATE_SHAPE = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 
 
@@ -27,7 +28,10 @@ def parse_timestamp(text: Column) -> Column:
     in_range = (text >= str(FIRST_YEAR)) & (text < str(LAST_YEAR + 1))
     # In a UTC session "Z" says nothing, and the cast is faster with no zone to look up.
     instant = F.replace(text, F.lit("Z")).try_cast("timestamp")
-    return F.when(in_range & text.rlike(_TIMESTAMP_SHAPE), instant)
+    # The cast knows offsets up to 18 hours, and wider ones are subtracted here.
+    wall_time = F.regexp_replace(text, _WIDE_OFFSET, "").try_cast("timestamp")
+    offset = F.regexp_replace(text, f".*{_WIDE_OFFSET}", "$1:$2").try_cast("interval hour to minute")
+    return F.when(in_range & text.rlike(_TIMESTAMP_SHAPE), F.coalesce(instant, wall_time - offset))
 
 
 def parse_date(text: Column) -> Column:

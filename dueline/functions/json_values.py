@@ -12,6 +12,11 @@ _NESTED_LEVELS = 4
 _PLAIN_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "BIGINT": "integer", "VOID": "null"}
 NUMBER_KINDS = ("integer", "fraction")
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_DOUBLE = r"-?\b\d++\.(?:0\b|\d++E-?\d++)"
+# Room for the digits of the least double.
+_PLAIN_DECIMAL = "0." + "#" * 340
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -58,6 +63,25 @@ def parse_long_list(text: Column, key: str | None = None) -> Column:
     return F.transform(F.array(parsed), unbox)[0]
 
 
+def as_text(value: str) -> str:
+    """SQL for a variant as text: a string unchanged, and any other value as compact JSON.
+
+    A number is spelled by its value alone, without an exponent or trailing zeros, so ``1e2`` and
+    ``100.0`` are both ``100``. One that is too large for a double has lost its value in parsing. It
+    becomes ``1e999``, or the string ``"Infinity"`` inside a list or an object.
+    """
+    text, json = f"try_variant_get({value}, '$', 'string')", f"to_json({value})"
+    tokens = rf"""regexp_extract_all({json}, r'{_STRING}|[-\w.]++|[^"]', 0)"""
+    plain = f"format_number(double(token), '{_PLAIN_DECIMAL}')"
+    respelled = f"token -> if(regexp_instr(token, r'^{_DOUBLE}$') > 0, {plain}, token)"
+    return f"""CASE
+        WHEN coalesce(regexp_instr({text}, r'{_DOUBLE}|Infinity$'), 0) = 0 THEN {text}
+        WHEN NOT startswith({json}, '"') THEN array_join(transform({tokens}, {respelled}), '')
+        WHEN schema_of_variant({value}) = 'DOUBLE' THEN replace({text}, 'Infinity', '1e999')
+        ELSE {text}
+    END"""
+
+
 def flatten_fields(record: str) -> Column:
     """The values inside a variant column's objects, at any depth, as (path, kind, value).
 
@@ -73,12 +97,21 @@ def _leaves(path: str, value: str, levels: int) -> str:
         field = f"field{levels}"
         inner = _leaves(f"{field}.path", f"{field}.value", levels - 1)
         return _replace_objects(_members(path, value), field, inner)
-    # An object cannot be nested more deeply than its text has opening braces.
-    steps = f"sequence(1, regexp_count(to_json({value}), '[{{]'))"
+    steps = f"sequence(1, {_depth(value)})"
     opened = _replace_objects("found", "deep", _members("deep.path", "deep.value"))
     return f"aggregate({steps}, {_members(path, value)}, (found, step) -> {opened})"
 
 
+def _depth(value: str) -> str:
+    """SQL for how deeply objects are nested in ``value``, from the braces outside its strings."""
+    braces = rf"""regexp_replace(to_json({value}), r'{_STRING}|[^{{}}"]+', '')"""
+    return f"""aggregate(
+        split({braces}, ''),
+        named_struct('now', 0, 'most', 0),
+        (seen, brace) -> named_struct(
+            'now', seen.now + if(brace = '{{', 1, -1), 'most', greatest(seen.most, seen.now))).most"""
+
+
 def _replace_objects(fields: str, field: str, contents: str) -> str:
     """SQL for ``fields`` with each object, called ``field``, replaced by its contents."""
     replaced = f"if({field}.kind = 'object', {contents}, array({field}))"

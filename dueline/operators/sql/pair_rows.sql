@@ -8,7 +8,7 @@ WITH pairs AS (
             [timestamps[pair_pos].created_at, timestamps[pair_pos].resolved_at],
             lambda t: CASE
                 WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d'
-                        || '(\.\d{1,6})?(Z|[+-]((0\d|1[0-7]):?[0-5]\d|18:?00))?)?')
+                        || '(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):?[0-5]\d)?)?')
                     AND left(t, 4) BETWEEN '1678' AND '2261'
                 THEN CASE
                     WHEN regexp_matches(t, ':.*[+-]')

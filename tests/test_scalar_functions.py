@@ -25,6 +25,9 @@ def test_timestamps_are_read_as_utc(spark):
         "2026-01-05T22:00:00-03:00": datetime(2026, 1, 6, 1),
         "2026-01-05T10:00:00.25+0530": datetime(2026, 1, 5, 4, 30, 0, 250000),
         "2024-02-29T10:00:00.000001Z": datetime(2024, 2, 29, 10, 0, 0, 1),
+        "2026-01-05T10:00:00+19:00": datetime(2026, 1, 4, 15),
+        "2026-01-05 10:00:00.5-2359": datetime(2026, 1, 6, 9, 59, 0, 500000),
+        "2026-01-05T10:00:00-18:01": datetime(2026, 1, 6, 4, 1),
         "1678-01-01": datetime(1678, 1, 1),
         "2261-12-31T23:59:59": datetime(2261, 12, 31, 23, 59, 59),
     }
@@ -38,6 +41,7 @@ def test_other_text_is_no_timestamp(spark):
         *(" 2026-01-05", "2026-01-05 ", "2026-01-05\n", "2026-01-05Z", "2026-01-05T10:00"),
         *("2026-01-05T24:00:00", "2026-01-05T10:00:60", "2026-01-05T10:00:00.1234567"),
         *("2026-01-05T10:00:00+03", "2026-01-05T10:00:00+03:60", "2026-01-05T10:00:00 UTC"),
+        *("2026-01-05T10:00:00+24:00", "2026-02-30T10:00:00+19:00", "2026-01-05T10:00:00+19:60"),
     ]
     assert parsed(spark, parse_timestamp, texts) == dict.fromkeys(texts)
 
