@@ -14,14 +14,13 @@ from dueline.functions.arithmetic import hundredths, wide_integer
 from dueline.functions.business_clock import BusinessClock
 from dueline.functions.dates import instant
 from dueline.operators.percentiles import percentiles
-from dueline.operators.rows import latest_per_key, limit_fan_in
+from dueline.operators.rows import latest_per_key
 from dueline.operators.unnest import unnest_pairs
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 
 ISSUE_CLASS = ("priority", "issue_type")
 EXACT_PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p95_hours": 0.95, "p99_hours": 0.99}
 SKETCHED_PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
-RANK_ERROR = 0.001
 OUTLIER_DEVIATIONS = 3
 
 
@@ -44,16 +43,20 @@ def exact_percentiles(gold: DataFrame, keys: Sequence[str] = ISSUE_CLASS) -> Dat
     return taken.selectExpr(*keys, "row_count", *hours)
 
 
-def sketched_percentiles(
-    gold: DataFrame, keys: Sequence[str] = ("assignee_id",), rank_error: float = RANK_ERROR
-) -> DataFrame:
-    """Percentiles that are off by at most ``rank_error`` of each group, from mergeable sketches."""
-    fractions = list(SKETCHED_PERCENTILES.values())
-    sketch = F.percentile_approx("resolution_hours", fractions, round(1 / rank_error))
-    groups = limit_fan_in(gold).groupBy(*keys)
-    taken = groups.agg(F.count("*").alias("row_count"), sketch.alias("hours"))
-    columns = (f"hours[{index}] AS {name}" for index, name in enumerate(SKETCHED_PERCENTILES))
-    return taken.selectExpr(*keys, "row_count", *columns)
+def sketched_percentiles(gold: DataFrame, keys: Sequence[str] = ("assignee_id",)) -> DataFrame:
+    """The least hours of each group that the given shares of its rows stay within.
+
+    The sketch of a group is its histogram. It has no rank error, and its counts are merged value
+    by value, so no task gets a partial result from all others.
+    """
+    group = Window.partitionBy(*keys)
+    within = F.sum("frequency").over(group.orderBy("value")) / F.sum("frequency").over(group)
+    taken = (
+        (F.min(F.when(F.col("within") >= share, F.col("value"))) / 100).alias(name)
+        for name, share in SKETCHED_PERCENTILES.items()
+    )
+    ranked = _histogram(gold, keys).withColumn("within", within)
+    return ranked.groupBy(*keys).agg(F.sum("frequency").alias("row_count"), *taken)
 
 
 def outlier_limits(gold: DataFrame, keys: Sequence[str] = ISSUE_CLASS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dueline.functions.arithmetic import clamp
 from dueline.functions.business_clock import BusinessClock
 from dueline.functions.dates import MICROS_PER_HOUR
-from dueline.operators.rows import limit_fan_in
+from dueline.operators.rows import task_group
 from dueline.operators.scoring import is_closed, with_deadline
 from dueline.operators.unnest import unnest, unnest_pairs
 from dueline.policy import STANDARD_POLICY, SlaPolicy
@@ -94,10 +94,10 @@ def arrivals_by_hour(issues: DataFrame, clock: BusinessClock) -> DataFrame:
 def distinct_activity(issues: DataFrame, policy: SlaPolicy = STANDARD_POLICY) -> DataFrame:
     """Estimated distinct Gold issues and analysts per project by month, by year and in all.
 
-    Rows are sketched once, by month, and the longer periods merge those sketches. A theta sketch
-    depends only on the set of values, so neither repeats nor partitioning move an estimate.
+    Rows are sketched once, by month and group of tasks, and every period merges those sketches. A
+    theta sketch depends only on the set of values, so neither repeats nor partitioning move it.
     """
-    closed = limit_fan_in(issues).where(is_closed(policy))
+    closed = issues.where(is_closed(policy))
     rows = unnest(closed, ["resolved_at"]).where("resolved_at IS NOT NULL")
     counted = {"issue_estimate": "id", "analyst_estimate": "assignee_id"}
 
@@ -108,7 +108,8 @@ def distinct_activity(issues: DataFrame, policy: SlaPolicy = STANDARD_POLICY) ->
     def estimate(sketches: str) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(sketches, SKETCH_SIZE_BITS))
 
-    months = rows.groupBy("project", F.trunc("resolved_at", "month").alias("month")).agg(
+    keyed = rows.withColumns({"month": F.trunc("resolved_at", "month"), "tasks": task_group()})
+    months = keyed.groupBy("project", "month", "tasks").agg(
         F.count("*").alias("rows"),
         *(sketch(column).alias(name) for name, column in counted.items()),
     )

@@ -10,6 +10,7 @@ from dueline.operators import timeline
 from dueline.operators.rows import latest_per_key
 from dueline.operators.scoring import meets_target, resolved_pairs, score, target_hours
 from dueline.policy import STANDARD_POLICY, SlaPolicy
+from dueline.workspace import checkpoint
 
 PAUSED_STATUS = "Waiting"
 
@@ -100,12 +101,12 @@ def net_of_pauses(
     )
     latest = latest_per_key(needed, ["id"], timeline.UPDATE_ORDER).where("NOT is_deleted")
     spans = resolved_pairs(latest).select(
-        "id",
-        "pair_pos",
+        F.struct("id", "pair_pos").alias("pair"),
         "priority",
         clock.reading(F.col("created_at")).alias("start"),
         clock.reading(F.col("resolved_at")).alias("end"),
     )
+    spans = checkpoint(spans)
     # An issue's pauses never overlap each other, so their overlaps with a span can be added up.
     pauses = (
         timeline.steps(timeline.tracked_values(updates))
@@ -117,16 +118,22 @@ def net_of_pauses(
         )
     )
     overlap = F.expr("least(end, resumed) - greatest(start, paused)")
+    # Spark can split the pauses of a hot id in an inner join with a table, but not in a left one.
+    paused = (
+        spans.join(pauses, F.expr("pair.id = paused_id") & (overlap > 0))
+        .groupBy("pair")
+        .agg(F.sum(overlap).alias("paused"))
+    )
     gross, target = F.expr("end - start"), target_hours(policy)
-    net = gross - F.coalesce(F.sum(F.when(F.isnotnull("paused"), overlap)), F.lit(0))
+    net = gross - F.coalesce("paused", F.lit(0))
     return (
-        spans.join(pauses, F.expr("id = paused_id") & (overlap > 0), "left")
-        .groupBy(*spans.columns)
-        .agg(
+        spans.join(paused, "pair", "left")
+        .select(
+            "pair.*",
+            "priority",
             rounded_hours(F.greatest(gross, F.lit(0))).alias("resolution_hours"),
             rounded_hours(F.greatest(net, F.lit(0))).alias("net_hours"),
         )
-        .drop("start", "end")
         .withColumn("sla_met", meets_target(F.col("resolution_hours"), target))
         .withColumn("net_sla_met", meets_target(F.col("net_hours"), target))
     )

@@ -6,11 +6,12 @@ a shrunken mean. Substituting that leaves a linear system in the case effects al
 solved by preconditioned conjugate gradients. All its vectors are tables; only sums are collected.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dueline.operators.rows import union_all
-from dueline.workspace import checkpoint, checkpoint_and_measure
+from dueline.operators.ordered import DEFAULT_MAX_GROUP_ROWS
+from dueline.operators.rows import measure_side, union_all
+from dueline.workspace import checkpoint_and_measure
 
 CASE = ("project", "priority", "issue_type")
 PENALTY = 20
@@ -26,12 +27,20 @@ def adjusted_speed(
     """
     cells, overall = checkpoint_and_measure(
         gold.where("assignee_id IS NOT NULL AND created_at < resolved_at")
-        .groupBy("assignee_id", F.struct(*CASE).alias("case_key"))
+        .groupBy("assignee_id", F.to_json(F.array(*CASE)).alias("case_key"))
         .agg(F.count("*").alias("n"), F.sum(F.log1p("resolution_hours")).alias("total")),
         mean=F.expr("sum(total) / sum(n)"),
+        cells=F.count("*"),
     )
     cells = cells.withColumn("total", F.col("total") - F.col("n") * (overall["mean"] or 0.0))
-    effects = _case_effects(cells, penalty, tolerance)
+    tasks = 1 + overall["cells"] // DEFAULT_MAX_GROUP_ROWS
+    by_analyst = cells.repartition(tasks, "assignee_id").sortWithinPartitions("assignee_id")
+    # A lost cached partition is made again from the checkpoint.
+    by_analyst.persist()
+    try:
+        effects = _case_effects(by_analyst, penalty, tolerance)
+    finally:
+        by_analyst.unpersist()
     return (
         cells.join(effects, "case_key")
         .groupBy("assignee_id")
@@ -45,16 +54,19 @@ def adjusted_speed(
     )
 
 
-def _case_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    def absorbed(amounts: DataFrame) -> DataFrame:
-        """Given an ``amount`` per cell, what the analysts' effects take up of it in each cell."""
-        shares = amounts.groupBy("assignee_id").agg(
-            (F.sum("amount") / (F.sum("n") + penalty)).alias("share")
-        )
-        return cells.join(shares, "assignee_id").selectExpr("case_key", "n * share AS absorbed")
+def absorbed(cells: DataFrame, amount: Column, penalty: float) -> DataFrame:
+    """Given an amount per cell, what the analysts' effects take up of it in each cell.
+
+    An analyst has at most one cell per case. Cells that lie together by analyst are not shuffled.
+    """
+    analyst = Window.partitionBy("assignee_id")
+    share = F.sum(amount).over(analyst) / (F.sum("n").over(analyst) + penalty)
+    return cells.select("case_key", (F.col("n") * share).alias("absorbed"))
+
 
-    cases = checkpoint(
-        union_all(cells, absorbed(cells.withColumnRenamed("total", "amount")))
+def _case_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    measured = measure_side(
+        union_all(cells, absorbed(cells, F.col("total"), penalty))
         .groupBy("case_key")
         .agg(
             (F.sum("n") + penalty).alias("weight"),
@@ -63,11 +75,11 @@ def _case_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFra
         )
         .withColumn("direction", F.expr("residual / weight"))
     )
-    state = ["weight", "effect", "residual", "direction"]
+    cases, state = measured.rows, ["weight", "effect", "residual", "direction"]
     while True:
-        moved = cells.join(cases, "case_key").withColumn("amount", F.expr("n * direction"))
+        moved = cells.join(measured.hint(cases), "case_key")
         cases, sums = checkpoint_and_measure(
-            union_all(cases, absorbed(moved))
+            union_all(cases, absorbed(moved, F.expr("n * direction"), penalty))
             .groupBy("case_key")
             .agg(
                 *(F.max(name).alias(name) for name in state),
@@ -81,7 +93,7 @@ def _case_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFra
         )
         # The system is diagonally dominant by the penalty, which turns a residual into a bound.
         if sums["worst"] / penalty <= tolerance:
-            return cases.select("case_key", "effect")
+            return measured.hint(cases.select("case_key", "effect"))
         step = sums["progress"] / sums["curvature"]
         turn = 1 + step * (step * sums["squared"] - 2 * sums["mixed"]) / sums["progress"]
         residual = F.col("residual") - step * F.col("response")

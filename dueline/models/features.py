@@ -9,9 +9,9 @@ from dueline.workspace import checkpoint_and_measure
 # The lead sets an issue's pace, so all of its rows are described by the lead.
 PROFILE = ["project", "issue_type", "priority", "lead_assignee_id"]
 
-# Values are hashed into slots, which bounds a model's size whatever the number of analysts.
-_SLOTS_PER_VALUE = 16
-_MAX_SLOTS = 2**22
+# Values are hashed into this many slots at every size of data. Of 12,000 analysts, about one in
+# twenty shares a slot, and so a coefficient, with another value.
+FEATURE_SLOTS = 2**18
 
 
 def with_profile(rows: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def with_profile(rows: DataFrame) -> DataFrame:
 
 
 def training_cells(
-    rows: DataFrame, label: Column, *, by_label: bool = False
+    rows: DataFrame, label: Column, slots: int, *, by_label: bool = False
 ) -> tuple[DataFrame, FeatureHasher, int]:
     """Reduce training rows to one weighted row per profile, so that no model iterates over them.
 
@@ -33,8 +33,6 @@ def training_cells(
             F.avg("value").alias("label"), F.count("*").alias("weight")
         ),
         rows=F.sum("weight"),
-        values=sum(F.approx_count_distinct(name) for name in PROFILE),
     )
-    slots = min(2 ** (_SLOTS_PER_VALUE * totals["values"]).bit_length(), _MAX_SLOTS)
     encoder = FeatureHasher(inputCols=PROFILE, outputCol="features", numFeatures=slots)
     return encoder.transform(cells), encoder, totals["rows"] or 0

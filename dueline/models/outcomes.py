@@ -4,19 +4,23 @@ Both models are linear in the issue's project, type, priority and lead assignee.
 pulls rare values towards the average, and an unseen or missing value has no effect.
 """
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dueline.models.features import training_cells, with_profile
+from dueline.models.features import FEATURE_SLOTS, training_cells, with_profile
 from dueline.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 CAUTIOUS_QUANTILE = 0.9
+MAX_ITERATIONS = 1000
 
 # Ridge penalties against the summed loss, so their pull fades as the evidence grows.
 _RISK_PENALTY = 2.0
@@ -31,17 +35,17 @@ class BreachRiskModel:
     fitted: PipelineModel | None
 
     @classmethod
-    def fit(cls, scored: DataFrame) -> "BreachRiskModel":
+    def fit(cls, scored: DataFrame, slots: int = FEATURE_SLOTS) -> "BreachRiskModel":
         """Learn from the scored rows that have a target and a start before their end."""
         usable = scored.where("sla_expected_hours IS NOT NULL AND created_at < resolved_at")
-        cells, encoder, count = training_cells(usable, ~F.col("sla_met"), by_label=True)
+        cells, encoder, count = training_cells(usable, ~F.col("sla_met"), slots, by_label=True)
         if count == 0:
             return cls(None)
         learner = LogisticRegression(family="binomial", regParam=_RISK_PENALTY / count, **_SOLVER)
         # A fresh model refers to the session through its training summary, and so cannot always be
         # sent to executors. A stored one has no summary.
         path = scratch_folder(scored.sparkSession, "breach-risk")
-        learner.fit(cells).save(path)
+        _fit(learner, cells).save(path)
         return cls(PipelineModel([encoder, LogisticRegressionModel.load(path)]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -65,15 +69,15 @@ class ResolutionHoursModel:
     cautious_shift: float = 0.0
 
     @classmethod
-    def fit(cls, scored: DataFrame) -> "ResolutionHoursModel":
+    def fit(cls, scored: DataFrame, slots: int = FEATURE_SLOTS) -> "ResolutionHoursModel":
         """Learn from the scored rows that have a start before their end."""
         usable = scored.where("created_at < resolved_at")
         log_hours = F.log1p("resolution_hours")
-        cells, encoder, count = training_cells(usable, log_hours)
+        cells, encoder, count = training_cells(usable, log_hours, slots)
         if count == 0:
             return cls(None)
         learner = LinearRegression(solver="l-bfgs", regParam=_HOURS_PENALTY / count, **_SOLVER)
-        fitted = PipelineModel([encoder, learner.fit(cells)])
+        fitted = PipelineModel([encoder, _fit(learner, cells)])
         residuals = fitted.transform(with_profile(usable)).select(
             (log_hours - F.col("prediction")).alias("residual")
         )
@@ -91,3 +95,10 @@ class ResolutionHoursModel:
             for name, shift in shifts.items()
         )
         return predicted.select(*rows.columns, *hours)
+
+
+def _fit(learner: Estimator, cells: DataFrame) -> Model:
+    fitted = learner.setMaxIter(MAX_ITERATIONS).fit(cells)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("%s did not converge in %d iterations", type(learner).__name__, MAX_ITERATIONS)
+    return fitted

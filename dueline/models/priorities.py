@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dueline.operators.rows import compute_once, limit_fan_in
+from dueline.operators.rows import compute_once, task_group
+from dueline.workspace import checkpoint
 
 _TERM_SLOTS = 2**16
 # Smoothing is added to every slot, and most are empty, so a whole count would drown small data.
@@ -37,8 +39,12 @@ class PriorityModel:
         if not seen:
             return cls(list(priorities), None)
         label = F.array_position(F.lit(seen), F.col("priority")).cast("int") - 1
-        examples = _with_features(limit_fan_in(labelled)).withColumn("label", label)
-        fitted = NaiveBayes(smoothing=_SMOOTHING).fit(examples)
+        examples = _with_features(labelled).withColumn("label", label)
+        groups = examples.withColumn("tasks", task_group()).groupBy("label", "tasks")
+        means = groups.agg(
+            Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("weight")
+        )
+        fitted = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight").fit(checkpoint(means))
 
         chances = (_probability(F.col("label"), len(seen), value) for value in _TEMPERATURES)
         likelihoods = _scored(fitted, examples).agg(*(F.sum(F.log(p + 1e-9)) for p in chances))

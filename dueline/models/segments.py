@@ -1,5 +1,7 @@
 """Clustering analysts into profiles by workload, speed and compliance."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,7 @@ SEGMENT_COUNT = 4
 _COORDINATES = ("ln(1 + issues_count)", "ln(1 + median_resolution_hours)", "sla_compliance_pct")
 # K-means can settle on a poor split, so the best of a few starts is kept.
 _SEEDS = (1, 2, 3)
+_SETTLED_WITHIN = 0.005
 
 
 def segment_analysts(totals: DataFrame, count: int = SEGMENT_COUNT) -> DataFrame:
@@ -33,15 +36,43 @@ def segment_analysts(totals: DataFrame, count: int = SEGMENT_COUNT) -> DataFrame
         for value, (mean, deviation) in zip(_COORDINATES, scales, strict=True)
     ]
     points = analysts.select(array_to_vector(F.array(*point)).alias("features"))
-    fits = (KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(points) for seed in _SEEDS)
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    return analysts.withColumn("segment_no", _nearest(point, centres))
+    fits = (KMeans(k=count, seed=seed, tol=_SETTLED_WITHIN).fit(points) for seed in _SEEDS)
+    start = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+    centres = _settle(analysts, point, [centre.tolist() for centre in start], count)
+    return analysts.withColumn("segment_no", _nearest(_distances(point, centres)))
+
+
+def _settle(
+    analysts: DataFrame, point: list[Column], centres: list[list[float]], count: int
+) -> list[list[float]]:
+    """Go on with k-means until no centre moves and as many are in use as the points allow."""
+    while True:
+        centres = sorted(centres)
+        placed = analysts.select(
+            F.array(*point).alias("point"), _distances(point, centres).alias("distances")
+        )
+        segments = placed.groupBy(_nearest(F.col("distances")).alias("number")).agg(
+            F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(point)))).alias("mean"),
+            F.expr("max(struct(array_min(distances), point)) AS farthest"),
+            F.expr("min(point) != max(point) AS is_mixed"),
+        )
+        segments = segments.collect()
+        means = [segment.mean for segment in segments]
+        outliers = [segment.farthest for segment in segments if segment.is_mixed]
+        moves = [math.dist(segment.mean, centres[segment.number - 1]) for segment in segments]
+        if len(means) < count and outliers:
+            means.append(max(outliers).point)
+        elif len(means) == len(centres) and max(moves) <= _SETTLED_WITHIN:
+            return centres
+        centres = means
 
 
-def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    """The number, from 1, of the centre closest to the point."""
-    distances = F.array(
+def _distances(point: list[Column], centres: list[list[float]]) -> Column:
+    return F.array(
         *(sum((a - b) ** 2 for a, b in zip(point, centre, strict=True)) for centre in centres)
     )
+
+
+def _nearest(distances: Column) -> Column:
+    """The number, from 1, of the closest centre."""
     return F.array_position(distances, F.array_min(distances)).cast("int")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ MAX_BROADCAST_BYTES_SETTING = "spark.dueline.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_VALUE = 32
-_MIN_FAN_IN = 4000
+_TASKS_PER_GROUP = 1000
 
 
 def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -37,12 +38,32 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     itself Spark would learn the size only after it had shuffled both. If it is not, the join
     shuffles, and Spark can split a hot key because this side is now a table and no aggregation.
     """
+    measured = measure_side(side)
+    return measured.hint(measured.rows)
+
+
+class MeasuredSide(NamedTuple):
+    """A computed side of a join, and whether its size allows a broadcast."""
+
+    rows: DataFrame
+    row_count: int
+    is_small: bool
+
+    def hint(self, rows: DataFrame) -> DataFrame:
+        """Mark a table of this side's size for broadcast, if that is allowed."""
+        return F.broadcast(rows) if self.is_small else rows
+
+
+def measure_side(side: DataFrame) -> MeasuredSide:
+    """Compute a table of plain values and measure it in the same pass."""
     sizes = (f"coalesce(octet_length({name}), 0)" for name, kind in side.dtypes if kind == "string")
     row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(side.columns)), *sizes])
-    stored, totals = checkpoint_and_measure(side, size=F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    stored, totals = checkpoint_and_measure(
+        side, rows=F.count("*"), size=F.expr(f"coalesce(sum({row_bytes}), 0)")
+    )
     limit = side.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, None)
     fits = totals["size"] <= int(limit or DEFAULT_MAX_BROADCAST_BYTES)
-    return F.broadcast(stored) if fits else stored
+    return MeasuredSide(stored, totals["rows"], fits)
 
 
 def explode_computed(rows: DataFrame, array: str, position: str, element: str) -> DataFrame:
@@ -94,10 +115,9 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def limit_fan_in(rows: DataFrame) -> DataFrame:
-    """Bound the number of tasks ahead of an aggregation whose partial results are large.
+def task_group() -> Column:
+    """A key shared by a thousand tasks, for aggregating large partial results in two levels.
 
-    Every task sends a sketch of a hot group to the one task that merges them, so their number must
-    not grow with the data. No rows are shuffled for this.
+    In one level, every task would send its sketch of a hot group to the one task that merges them.
     """
-    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_FAN_IN))
+    return F.floor(F.spark_partition_id() / _TASKS_PER_GROUP)

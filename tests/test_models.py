@@ -8,7 +8,7 @@ import pytest
 
 from dueline import BusinessClock
 from dueline.catalog import check_sql
-from dueline.models import intake, queries
+from dueline.models import intake, outcomes, queries
 from dueline.models.priorities import PriorityModel
 from dueline.models.segments import segment_analysts
 from dueline.sources.schemas import ISSUES, ROW_KEY
@@ -153,6 +153,22 @@ def test_few_distinct_points_get_a_segment_each(spark, distinct_points):
     assert found == set(enumerate(sorted(set(workloads)), start=1))
 
 
+@pytest.mark.parametrize("crowd", [61, 200])
+def test_three_lone_analysts_beside_a_crowd_get_a_segment_each(spark, crowd):
+    shares = [(share,) for share in [100.0] * crowd + [0.0, 99.0, 99.99]]
+    totals = frame(spark, {"sla_compliance_pct": "double"}, shares).selectExpr(
+        "*", "uuid() AS assignee_id", "5 AS issues_count", "1.0D AS median_resolution_hours"
+    )
+    found = set(tuples(segment_analysts(totals), "segment_no", "sla_compliance_pct"))
+    assert found == {(1, 0.0), (2, 99.0), (3, 99.99), (4, 100.0)}
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, small_dir, monkeypatch, caplog):
+    monkeypatch.setattr(outcomes, "MAX_ITERATIONS", 1)
+    queries.breach_risk_model(spark, small_dir)
+    assert "did not converge" in caplog.text
+
+
 def test_intake_forecast_beats_a_flat_one(spark, medium_dir):
     first_day = date(2026, 6, 1)
     arrivals = run_sql(

@@ -91,6 +91,18 @@ def test_percentiles_equal_numpy(spark):
     }
 
 
+def test_an_ascending_chain_that_no_task_contracts_ends_as_one_component(spark):
+    links = spark.range(20_000).selectExpr("id", "id + 1").orderBy(F.xxhash64("id"))
+    small_lots = {
+        ordered.MAX_GROUP_ROWS_SETTING: "50",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with temporary_settings(spark, small_lots):
+        components = connected_components(links)
+    assert bag(components, "component") == {(0,): 20_000}
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_links(spark):
     rng = random.Random(4)
     chain = rng.sample(range(300), 300)

@@ -4,15 +4,24 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from dueline import workspace
+from dueline import BusinessClock, workspace
 from dueline.analytics import queries as analytics
+from dueline.analytics.status_changes import net_of_pauses
+from dueline.models import effects
 from dueline.operators.rows import MAX_BROADCAST_BYTES_SETTING, broadcast_if_small
 from dueline.plans import queries as plans
 from dueline.session import temporary_settings
 from dueline.sources import exports
-from dueline.sources.schemas import SCORED_ISSUE
+from dueline.sources.schemas import ISSUE_UPDATES, SCORED_ISSUE
 from dueline.tracker import Tracker
+from tests.builders import frame, update
+
+TINY_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 @pytest.fixture
@@ -66,16 +75,41 @@ def test_keys_are_broadcast_only_if_their_measured_size_allows(spark, plan, limi
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, plan):
     rows = spark.range(30_000).selectExpr("if(id % 10 < 9, 0, id) AS key", "xxhash64(id) AS value")
-    tiny_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with temporary_settings(spark, tiny_limits):
+    with temporary_settings(spark, TINY_SKEW_LIMITS):
         joined = rows.join(broadcast_if_small(rows.groupBy("key").count()), "key")
         assert len(joined.collect()) == 30_000
     assert "skew=true" in plan(joined)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_pauses_of_a_hot_issue_are_split(spark, plan):
+    waiting = frame(spark, ISSUE_UPDATES, [update(0, "hot", "2026-01-05 09:00", status="Waiting")])
+    updates = waiting.withColumn("update_id", F.explode(F.expr("sequence(0L, 30000)"))).withColumns(
+        {
+            "id": F.expr("if(update_id % 100 = 1, string(update_id), id)"),
+            "updated_at": F.expr("updated_at + make_dt_interval(0, 0, 0, update_id)"),
+        }
+    )
+    with temporary_settings(spark, TINY_SKEW_LIMITS):
+        paused = net_of_pauses(updates, BusinessClock())
+        assert {row.id: row.net_hours for row in paused.collect()}["hot"] == 0
+    assert re.search(r"skew=true.*paused_id", plan(paused))
+
+
+def test_fitting_effects_shuffles_no_cells_inside_its_loop(spark, small_dir, plan, monkeypatch):
+    plans_seen, measure = [], effects.checkpoint_and_measure
+
+    def explain_and_measure(rows, **totals):
+        plans_seen.append(plan(rows))
+        return measure(rows, **totals)
+
+    monkeypatch.setattr(effects, "checkpoint_and_measure", explain_and_measure)
+    effects.adjusted_speed(Tracker(spark, small_dir).gold, tolerance=0.1)
+    above_the_cells, cached, _ = plans_seen[-1].partition("InMemoryRelation")
+    assert cached
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", above_the_cells) == ["case_key"]
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert workspace.scratch_folder(spark, "rows").startswith(f"{folder}/")
