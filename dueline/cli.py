@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from dueline.catalog import named_queries
 from dueline.incremental import editions, rescore
 from dueline.incremental.arrivals import DEFAULT_BATCH_COUNT, load_new_arrivals
-from dueline.incremental.current import CurrentIssues, ScoredIssues
+from dueline.incremental.current import CurrentIssues, ScoredIssues, all_changes
 from dueline.incremental.history import IssueHistory
+from dueline.incremental.star import StarSchema
 from dueline.operators.scoring import silver_rows
 from dueline.plans import bronze, gold, holidays, refresh, reports, silver
 from dueline.plans.lake import Lake, StageResult
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 from dueline.quality import quarantine
 from dueline.session import build_session, configure
-from dueline.sources.exports import read_export_folder
+from dueline.sources.batched import BatchedTable
+from dueline.sources.exports import list_export_folder, read_export_folder
+from dueline.sources.filesystem import child_names
 from dueline.sources.holidays import read_payload_files
 from dueline.sources.tables import write_table
 from dueline.streaming.alerts import BreachAlerts
@@ -46,6 +49,8 @@ _SCORING_STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print what it has to show. A failure ends in a non-zero exit code."""
     args = _parser().parse_args(argv)
+    if getattr(args, "positions", False):
+        args.lake = Lake(args.lake.root, keeps_positions=True)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("dueline").setLevel(logging.INFO)
     spark = configure(SparkSession.getActiveSession() or build_session(args.master))
@@ -64,6 +69,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> StageResult:
         holiday_seed=_tracker(spark, args).holidays if args.tables else None,
         policy=args.policy,
         start_at=args.start_at,
+        strict=args.strict,
     )
     return StageResult(
         {
@@ -115,7 +121,7 @@ def _reports(spark: SparkSession, args: Namespace) -> StageResult:
 def _quarantine(spark: SparkSession, args: Namespace) -> StageResult:
     """Store the lines that got exports rejected, or the rows that do not reach Gold."""
     if args.kind == "lines":
-        stored = quarantine.store_bad_lines(_deliveries(spark, args), args.lake)
+        stored = quarantine.store_bad_lines(_deliveries(spark, args, with_bodies=True), args.lake)
     else:
         stored = quarantine.store_dropped_rows(_tracker(spark, args).issues, args.lake, args.policy)
     return StageResult({args.kind: stored})
@@ -133,7 +139,7 @@ def _merge(spark: SparkSession, args: Namespace) -> StageResult:
         score = partial(silver_rows, clock=tracker.clock, policy=args.policy)
         job = ScoredIssues(spark, args.store, score)
         job.seed(tracker.issues)
-    load_new_arrivals(job, tracker.issue_updates, args.batches)
+    load_new_arrivals(spark, job, tracker.feed_path, args.batches)
     return StageResult({args.table: job.read()})
 
 
@@ -153,6 +159,21 @@ def _rescore(spark: SparkSession, args: Namespace) -> StageResult:
     return StageResult({"changes": rescore.run(_tracker(spark, args), args.store)})
 
 
+def _star(spark: SparkSession, args: Namespace) -> StageResult:
+    """Load the current issues into a star schema whose keys stay the same."""
+    tracker, star = _tracker(spark, args), StarSchema(spark, args.store)
+    star.load(all_changes(tracker.issues, tracker.issue_updates), tracker.clock, args.policy)
+    return StageResult({"facts": star.read()})
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> StageResult:
+    """List the folders of a job's tables that earlier runs left behind and nothing needs."""
+    for name in sorted(child_names(spark, args.store)):
+        for folder in BatchedTable(spark, f"{args.store}/{name}", {}).superseded_folders():
+            print(folder)
+    return StageResult({})
+
+
 def _stream(spark: SparkSession, args: Namespace) -> StageResult:
     """Keep a table current from the files that arrive in a folder, resuming where it stopped."""
     if args.job == "health":
@@ -162,8 +183,10 @@ def _stream(spark: SparkSession, args: Namespace) -> StageResult:
         job = _SCORING_STREAMS[args.job](spark, args.store, clock, args.policy)
     if isinstance(job, LiveGold | OpenQueues):
         job.seed(_tracker(spark, args).issues)
-    watch = job.watch_raw_files if isinstance(job, ExportSilver) else job.watch
-    job.start(watch(args.inbox, args.files_per_batch), args.every).awaitTermination()
+    if isinstance(job, ExportSilver):
+        job.follow_folder(args.inbox, args.files_per_batch, args.every)
+    else:
+        job.start(job.watch(args.inbox, args.files_per_batch), args.every).awaitTermination()
     return StageResult({args.job: job.read()})
 
 
@@ -179,9 +202,9 @@ def _tracker(spark: SparkSession, args: Namespace) -> Tracker:
     return Tracker(spark, args.tables, args.policy)
 
 
-def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+def _deliveries(spark: SparkSession, args: Namespace, with_bodies: bool = False) -> DataFrame:
     if args.exports:
-        return read_export_folder(spark, args.exports)
+        return (read_export_folder if with_bodies else list_export_folder)(spark, args.exports)
     return _tracker(spark, args).export_files
 
 
@@ -205,6 +228,7 @@ def _parser() -> ArgumentParser:
         "store": {"required": True, "help": "folder of the job's tables and progress"},
         "tables": {"help": "folder of tracker tables in Parquet"},
         "exports": {"help": "a raw JSON export, or a folder of them"},
+        "positions": {"action": "store_true", "help": "keep each row's place in its export"},
         "payload": {"help": "a downloaded JSON answer of the holiday service"},
         "country": {"help": "country of the holidays (default: that of the policy)"},
         "year": {"type": int, "default": holidays.current_year(), "help": "year of the holidays"},
@@ -223,8 +247,13 @@ def _parser() -> ArgumentParser:
         return subparser
 
     holiday_options = ("payload", "country", "year")
-    whole_run = add("refresh", _refresh, "lake", "tables", "exports", *holiday_options, "policy")
+    whole_run = add(
+        "refresh", _refresh, "lake", "tables", "exports", *holiday_options, "policy", "positions"
+    )
     whole_run.add_argument("--start-at", choices=refresh.STAGES, default=refresh.STAGES[0])
+    whole_run.add_argument(
+        "--strict", action="store_true", help="stop before Silver if an export is rejected"
+    )
     ingest = add("bronze", _bronze, "lake", "tables", "exports", "policy")
     ingest.add_argument("--line-files", help="large exports with a record per line, read in place")
     add("inspect", _inspect, "lake")
@@ -242,6 +271,8 @@ def _parser() -> ArgumentParser:
     daily = add("editions", _editions, "store", "tables", "policy")
     daily.add_argument("--date", type=date.fromisoformat, help="replace only this day's edition")
     add("rescore", _rescore, "store", "tables", "policy")
+    add("star", _star, "store", "tables", "policy")
+    add("superseded", _superseded, "store")
 
     stream = add("stream", _stream, "store", "tables", "policy")
     stream.add_argument("job", choices=(*_SCORING_STREAMS, "health"))

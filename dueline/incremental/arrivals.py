@@ -1,25 +1,33 @@
-"""Feeding the change feed to a job in batches, by time of arrival."""
+"""Feeding the change feed to a job in batches.
 
-from datetime import date
+A job's progress is the list of the feed's files that it has taken, so an update counts whatever
+its ``received_at``. A file that has been rewritten is taken again, which changes no result.
+"""
+
+from itertools import pairwise
 from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueline.functions.dates import MICROS_PER_DAY
 from dueline.sources.batched import BatchedTable
+from dueline.sources.schemas import ISSUE_UPDATES, ddl
+from dueline.sources.tables import empty_table
+from dueline.workspace import checkpoint
 
 DEFAULT_BATCH_COUNT = 3
 SNAPSHOT_BATCH = 0
 
-# A batch is numbered by the last arrival time that it covers, in microseconds. They are counted
-# from just before the year 1, so that every batch comes after the snapshot.
-_UNIX_EPOCH = date(1970, 1, 1).toordinal() * MICROS_PER_DAY
+_FILE = {"path": "string", "length": "bigint", "modificationTime": "timestamp"}
+# A row per file of a load. The load's batches are the periods of arrival between its ``edges``.
+_LOADS = {**_FILE, "edges": "array<bigint>"}
 
 
 class BatchJob(Protocol):
-    """A job that folds numbered batches of updates into its tables."""
+    """A job that folds numbered batches of updates into its tables under ``root``."""
 
+    root: str
     tables: list[BatchedTable]
 
     def apply(self, batch_id: int, updates: DataFrame) -> object:
@@ -27,27 +35,44 @@ class BatchJob(Protocol):
 
 
 def load_new_arrivals(
-    job: BatchJob, updates: DataFrame, batch_count: int = DEFAULT_BATCH_COUNT
+    spark: SparkSession, job: BatchJob, feed_path: str, batch_count: int = DEFAULT_BATCH_COUNT
 ) -> None:
-    """Give ``job`` the updates received since its last batch, in equal periods of arrival.
+    """Give ``job`` the updates in the Parquet files that it has not had, in periods of arrival.
 
-    The batch numbers in the job's tables are its only record of progress. A batch that reached
-    some of them and not others is finished first, with the same updates as before.
+    A load is recorded before its first batch, under the number of its last. One that was stopped
+    is therefore finished first, with the same batches as before.
     """
-    progress = [table.last_batch for table in job.tables]
-    finished, started = min(progress), max(progress)
-    ends = {started} if started > finished else set()
-
-    received = F.col("received_at")
-    number = F.unix_micros(received) + _UNIX_EPOCH
-    first, last = updates.where(received > _time(started)).agg(F.min(number), F.max(number)).first()
-    if first is not None:
-        ends |= {first + (last - first) * (n + 1) // batch_count for n in range(batch_count)}
-
-    for end in sorted(ends):
-        job.apply(end, updates.where((received > _time(finished)) & (received <= _time(end))))
-        finished = end
-
-
-def _time(batch_id: int) -> Column:
-    return F.timestamp_micros(F.lit(batch_id - _UNIX_EPOCH))
+    loads = BatchedTable(spark, f"{job.root}/loads", _LOADS)
+    files = spark.read.format("binaryFile").load(feed_path, recursiveFileLookup=True).select(*_FILE)
+    if min(table.last_batch for table in job.tables) < loads.last_batch:
+        stopped = loads.added_by(loads.last_batch)
+        remaining = files.join(stopped, "path", "left_semi")
+        _apply(job, _read(spark, remaining), stopped.first().edges, loads.last_batch)
+
+    new_files = checkpoint(files.join(loads.read(), [*_FILE], "left_anti"))
+    updates, received = _read(spark, new_files), F.unix_micros("received_at")
+    first, last = updates.agg(F.min(received), F.max(received)).first()
+    if first is None:
+        return
+    edges = sorted({first + (last + 1 - first) * n // batch_count for n in range(batch_count + 1)})
+    done = max(SNAPSHOT_BATCH, *(table.last_batch for table in job.tables))
+    recorded = new_files.withColumn("edges", F.lit(edges).cast(_LOADS["edges"]))
+    loads.append(done + len(edges) - 1, recorded)
+    _apply(job, updates, edges, loads.last_batch)
+
+
+def _read(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The updates in the listed files. Only their names are collected, as any scan does."""
+    paths = [unquote(row.path) for row in files.select("path").collect()]
+    if not paths:
+        return empty_table(spark, ISSUE_UPDATES)
+    return spark.read.schema(ddl(ISSUE_UPDATES)).parquet(*paths)
+
+
+def _apply(job: BatchJob, updates: DataFrame, edges: list[int], last_batch: int) -> None:
+    finished = min(table.last_batch for table in job.tables)
+    periods = list(pairwise(F.timestamp_micros(F.lit(edge)) for edge in edges))
+    for batch_id, (start, end) in enumerate(periods, last_batch - len(periods) + 1):
+        if batch_id > finished:
+            received = F.col("received_at")
+            job.apply(batch_id, updates.where((received >= start) & (received < end)))

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dueline.incremental.arrivals import SNAPSHOT_BATCH
+from dueline.operators.rows import latest_per_key
 from dueline.sources.batched import BatchedTable, KeyedTable, VersionedTable
 from dueline.sources.schemas import SCORED_ISSUE, SCORED_RECORD, WHOLE_RECORD, Schema
 
@@ -23,6 +24,22 @@ def as_changes(records: DataFrame) -> DataFrame:
     )
 
 
+def all_changes(issues: DataFrame, updates: DataFrame) -> DataFrame:
+    """The snapshot records and updates that name an issue, as one table."""
+    return as_changes(issues).unionByName(as_changes(updates).drop("received_at")).dropna(subset="id")
+
+
+def latest(value: Column | str) -> Column:
+    """Over the changes of an issue, the value in its current record or in its deletion."""
+    return F.max_by(value, F.struct(*RECORD_VERSION))
+
+
+def current_records(changes: DataFrame) -> DataFrame:
+    """Each issue's latest record, computed at once and without a stored table."""
+    named = as_changes(changes).where("id IS NOT NULL")
+    return latest_per_key(named, ["id"], [*RECORD_VERSION]).where("NOT is_deleted")
+
+
 class CurrentIssues:
     """The latest record of every issue, whatever the order and batching of the updates.
 
@@ -32,6 +49,7 @@ class CurrentIssues:
 
     def __init__(self, spark: SparkSession, root: str, record: Schema = WHOLE_RECORD):
         schema = {**record, **RECORD_VERSION, "is_deleted": "boolean"}
+        self.root = root
         self.without_id = BatchedTable(spark, f"{root}/without_id", schema)
         self.records = VersionedTable(spark, f"{root}/records", schema, ["id"], [*RECORD_VERSION])
         self.tables = [self.without_id, self.records]
@@ -58,7 +76,7 @@ class ScoredIssues:
     """
 
     def __init__(self, spark: SparkSession, root: str, score: Callable[[DataFrame], DataFrame]):
-        self.score = score
+        self.root, self.score = root, score
         self.current = CurrentIssues(spark, root, SCORED_RECORD)
         self.rows = KeyedTable(spark, f"{root}/scored", SCORED_ISSUE, ["id"])
         self.tables = [*self.current.tables, self.rows]

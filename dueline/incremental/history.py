@@ -29,15 +29,15 @@ class IssueHistory:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.updates = BatchedTable(spark, f"{root}/updates", _UPDATES)
+        self.root = root
+        self.updates = BatchedTable(spark, f"{root}/updates", _UPDATES, ["id"])
         self.versions = KeyedTable(spark, f"{root}/versions", VERSIONS, ["id"])
         self.tables = [self.updates, self.versions]
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
         """Add a batch and replace the versions of the issues in it."""
-        tracked = timeline.tracked_values(updates)
-        self.updates.append(batch_id, tracked)
-        known = self.updates.lookup(tracked.select("id").distinct())
+        self.updates.append(batch_id, timeline.tracked_values(updates))
+        known = self.updates.lookup(self.updates.added_by(batch_id).select("id").distinct())
         self.versions.replace(batch_id, timeline.versions(known))
 
     def read(self) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dueline.incremental import editions, rescore
 from dueline.incremental.arrivals import load_new_arrivals
-from dueline.incremental.current import CurrentIssues, ScoredIssues
+from dueline.incremental.current import CurrentIssues, ScoredIssues, all_changes
 from dueline.incremental.history import IssueHistory
+from dueline.incremental.star import StarSchema
 from dueline.operators.scoring import silver_rows
 from dueline.tracker import Tracker
 from dueline.workspace import scratch_folder
@@ -22,7 +23,7 @@ def issues_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     tracker = Tracker(spark, data_dir)
     job = CurrentIssues(spark, scratch_folder(spark, "issues"))
     job.seed(tracker.issues)
-    load_new_arrivals(job, tracker.issue_updates)
+    load_new_arrivals(spark, job, tracker.feed_path)
     return job.read().selectExpr(
         "id",
         "record_no",
@@ -42,7 +43,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     score = partial(silver_rows, clock=tracker.clock)
     job = ScoredIssues(spark, scratch_folder(spark, "silver"), score)
     job.seed(tracker.issues)
-    load_new_arrivals(job, tracker.issue_updates)
+    load_new_arrivals(spark, job, tracker.feed_path)
     return job.read()
 
 
@@ -50,7 +51,7 @@ def issue_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue's status, priority and lead assignee over time, with periods of validity."""
     tracker = Tracker(spark, data_dir)
     job = IssueHistory(spark, scratch_folder(spark, "history"))
-    load_new_arrivals(job, tracker.issue_updates)
+    load_new_arrivals(spark, job, tracker.feed_path)
     return job.read()
 
 
@@ -64,3 +65,11 @@ def report_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct Silver after a holiday refresh, and list the scores and verdicts that change."""
     return rescore.run(Tracker(spark, data_dir), scratch_folder(spark, "silver"))
+
+
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold as facts and dimensions, loaded from the snapshot and then again with the change feed."""
+    tracker, star = Tracker(spark, data_dir), StarSchema(spark, scratch_folder(spark, "star"))
+    star.load(tracker.issues, tracker.clock)
+    star.load(all_changes(tracker.issues, tracker.issue_updates), tracker.clock)
+    return star.read()

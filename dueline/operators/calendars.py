@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from dueline.functions.business_clock import BusinessClock
 from dueline.functions.dates import FIRST_YEAR, LAST_YEAR, parse_date
 from dueline.policy import STANDARD_POLICY, SlaPolicy
+from dueline.sources.tables import is_read_failure
 
 log = logging.getLogger(__name__)
 
 
 class UnreadableCalendarError(ValueError):
-    """A holiday record has a date that cannot be read."""
+    """A date or a file of the holiday calendar cannot be read."""
 
 
 def load_clock(
@@ -30,7 +31,7 @@ def load_clock(
     years that a tracker time can have, which are fewer than 215,000.
 
     Raises:
-        UnreadableCalendarError: If ``strict`` and the calendar has an unreadable date.
+        UnreadableCalendarError: If ``strict`` and the calendar has an unreadable date or file.
     """
     dates = (
         holidays.where(F.col("country_code") == policy.country_code)
@@ -38,9 +39,15 @@ def load_clock(
         .where(f"day IS NULL OR year(day) BETWEEN {FIRST_YEAR - 1} AND {LAST_YEAR + 1}")
         .distinct()
     )
-    days = frozenset(row.day for row in dates.collect())
-    if None in days:
-        problem = f"The {policy.country_code} holiday calendar has an unreadable date"
+    try:
+        days = frozenset(row.day for row in dates.collect())
+        fault = "date" if None in days else None
+    except Exception as error:
+        if not is_read_failure(error):
+            raise
+        fault = "file"
+    if fault:
+        problem = f"The {policy.country_code} holiday calendar has an unreadable {fault}"
         if strict:
             raise UnreadableCalendarError(problem)
         log.warning("%s; counting every weekday as worked", problem)

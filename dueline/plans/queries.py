@@ -44,7 +44,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze.run(spark, lake, Tracker(spark, data_dir).export_files)
     return bronze.read(spark, lake).selectExpr(
         "file_name",
-        "record_pos",
+        "int(record_pos) AS record_pos",
         "file_id",
         *ISSUE_FIELDS,
         "array_size(assignee) AS assignee_count",

@@ -5,21 +5,32 @@ write is committed, and a batch that already counts is not written again. So a j
 at any point leaves the table as it was after a whole batch, and can simply repeat its last one.
 
 A table has one writer at a time. An object sees the batches that existed when it was first used,
-and those that it wrote itself.
+and those that it wrote itself. Of the latter, it removes the ones that have been superseded.
+
+A table with keys is clustered and sorted by a hash *bucket* of the first, so that Parquet's
+dictionaries and statistics let a lookup of a few keys skip nearly all of it.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from dueline.operators.rows import broadcast_if_small, join_null_safe, latest_per_key, union_all
-from dueline.sources.filesystem import byte_count, child_names, is_committed
+from pyspark.sql.types import StructType
+
+from dueline.operators.rows import (
+    broadcast_if_small,
+    join_null_safe,
+    latest_per_key,
+    measure_side,
+    union_all,
+)
+from dueline.sources.filesystem import byte_count, child_names, is_committed, remove_own_folder
 from dueline.sources.schemas import Schema, ddl
 from dueline.sources.tables import empty_table
+from dueline.workspace import checkpoint
 
 NO_BATCH = -1
 # When reading a table takes more folders than this, the recent ones are folded into one.
@@ -27,6 +38,11 @@ MAX_LIVE_FOLDERS = 16
 
 _BATCH = "_batch"
 _REMOVED = "_removed"
+_BUCKET = "_bucket"
+_BUCKET_COUNT = 2**16
+_ANY_BUCKET = "-1"
+# More keys than this touch most pages of a table, so naming their buckets would save nothing.
+_MAX_NAMED_BUCKETS = 2**10
 
 
 class _Folder(NamedTuple):
@@ -39,10 +55,12 @@ class _Folder(NamedTuple):
 class BatchedTable:
     """A table to which each batch adds rows, or which it replaces as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.keys = list(keys)
+        self._written: set[_Folder] = set()
 
     @property
     def last_batch(self) -> int:
@@ -55,13 +73,17 @@ class BatchedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        stored = self._combine(self._live_folders(before))
-        return stored.where(F.isnull(_REMOVED)).select(*self.schema)
+        folders = self._live_folders(before)
+        return self._visible(self._combine(self._scan(folders), folders))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` that match a row of the distinct ``keys`` in all its columns."""
-        wanted = broadcast_if_small(keys)
-        return join_null_safe(self.read(before), wanted, keys.columns, "left_semi")
+        """The rows of :meth:`read` that match a row of ``keys``: distinct, leading key columns."""
+        folders = self._live_folders(before)
+        return self._visible(self._combine(self._matching(folders, keys), folders))
+
+    def added_by(self, batch_id: int) -> DataFrame:
+        """The rows that the latest batch wrote."""
+        return self._visible(self._scan(list(self._folders & {_Folder(batch_id, batch_id)})))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add rows."""
@@ -73,13 +95,19 @@ class BatchedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a restart needs, for a retention job to remove."""
+        return [self._path_of(folder) for folder in sorted(self._superseded())]
+
+    def _superseded(self) -> set[_Folder]:
         last = self.last_batch
         needed = {*self._live_folders(), *self._live_folders(before=last), _Folder(last, last)}
-        return [self._path_of(folder) for folder in sorted(self._folders - needed)]
+        return self._folders - needed
+
+    def _combine(self, stored: DataFrame, folders: list[_Folder]) -> DataFrame:
+        """What the rows of consecutive folders amount to."""
+        return stored
 
-    def _combine(self, folders: list[_Folder]) -> DataFrame:
-        """What consecutive folders amount to."""
-        return self._scan(folders)
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored.where(F.isnull(_REMOVED)).select(*self.schema)
 
     def _commit(self, folder: _Folder, rows: DataFrame) -> None:
         if self.has(folder.last):
@@ -87,25 +115,49 @@ class BatchedTable:
         self._write(folder, rows)
         if len(live := self._live_folders()) > MAX_LIVE_FOLDERS:
             self._fold(live)
+        for superseded in self._superseded() & self._written:
+            remove_own_folder(self.spark, self._path_of(superseded))
+            self._folders.remove(superseded)
 
     def _fold(self, live: list[_Folder]) -> None:
         # A folder is rewritten only once the later ones outweigh it, so a large one seldom is.
         sizes = [byte_count(self.spark, self._path_of(folder)) for folder in live]
         outweighed = (place for place, size in enumerate(sizes) if size < sum(sizes[place + 1 :]))
         run = live[next(outweighed, len(live) - 2) :]
-        rows = self._combine(run) if run != live else self.read()
+        rows = self._combine(self._scan(run), run) if run != live else self.read()
         self._write(_Folder(run[0].first, run[-1].last), rows)
 
     def _write(self, folder: _Folder, rows: DataFrame) -> None:
-        numbered = rows.withColumn(_BATCH, F.lit(folder.last).cast("long"))
-        numbered.write.mode("overwrite").parquet(self._path_of(folder))
+        rows = rows.withColumn(_BATCH, F.lit(folder.last).cast("long"))
+        if self.keys:
+            clustered = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            rows = clustered.sortWithinPartitions(_BUCKET)
+        rows.write.mode("overwrite").parquet(self._path_of(folder))
         self._folders.add(folder)
+        self._written.add(folder)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.keys[0]), _BUCKET_COUNT)
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
-        schema = {**self.schema, _BATCH: "bigint", _REMOVED: "boolean"}
+        schema = {**self.schema, _BATCH: "bigint", _REMOVED: "boolean", _BUCKET: "int"}
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*map(self._path_of, folders))
+        # The rows of a folder that was written without buckets must be found by every lookup.
+        typed = StructType.fromDDL(ddl(schema))
+        typed[_BUCKET].metadata = {"EXISTS_DEFAULT": _ANY_BUCKET}
+        return self.spark.read.schema(typed).parquet(*map(self._path_of, folders))
+
+    def _matching(self, folders: list[_Folder], keys: DataFrame) -> DataFrame:
+        """All that the folders hold for the keys, replaced rows included."""
+        stored = self._scan(folders)
+        if not folders:
+            return stored
+        wanted = measure_side(keys)
+        if wanted.row_count <= _MAX_NAMED_BUCKETS:
+            buckets = {str(bucket) for (bucket,) in wanted.rows.select(self._bucket()).collect()}
+            stored = stored.where(f"{_BUCKET} IN ({', '.join([_ANY_BUCKET, *buckets])})")
+        return join_null_safe(stored, wanted.hint(wanted.rows), keys.columns, "left_semi")
 
     def _live_folders(self, before: int | None = None) -> list[_Folder]:
         """The fewest folders that make up the table, oldest first."""
@@ -130,10 +182,6 @@ class BatchedTable:
 class KeyedTable(BatchedTable):
     """A table in which a batch replaces all rows of some keys and leaves the others alone."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-
     def replace(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Other keys in ``cleared`` lose all theirs."""
         rows = rows.select(*self.schema)
@@ -141,12 +189,12 @@ class KeyedTable(BatchedTable):
             rows = union_all(rows, cleared.select(*self.keys, F.lit(True).alias(_REMOVED)))
         self._commit(_Folder(batch_id, batch_id), rows)
 
-    def _combine(self, folders: list[_Folder]) -> DataFrame:
-        stored = self._scan(folders)
+    def _combine(self, stored: DataFrame, folders: list[_Folder]) -> DataFrame:
         if len(folders) < 2:
             return stored
         # The first folder is the large one and replaces nothing, so only later keys are grouped.
-        latest = self._scan(folders[1:]).groupBy(*self.keys).agg(F.max(_BATCH).alias("_latest"))
+        later = stored.where(F.col(_BATCH) > folders[0].last)
+        latest = later.groupBy(*self.keys).agg(F.max(_BATCH).alias("_latest"))
         is_older = F.col(_BATCH) < F.col("_latest")
         return join_null_safe(stored, broadcast_if_small(latest), self.keys, "left_anti", is_older)
 
@@ -171,29 +219,30 @@ class VersionedTable(KeyedTable):
         Only the keys and versions of the stored rows are read.
         """
         if not self.has(batch_id):
-            self.replace(batch_id, self._newer(candidates))
-        written = self._folders & {_Folder(batch_id, batch_id)}
-        return self._scan(list(written)).select(*self.schema)
-
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        versions = self._all_versions(keys, before)
-        return latest_per_key(versions, self.keys, [_BATCH]).select(*self.schema)
-
-    def _all_versions(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        folders = self._live_folders(before)
-        if not folders:
-            return self._scan(folders)
-        wanted = broadcast_if_small(keys)
-        return join_null_safe(self._scan(folders), wanted, keys.columns, "left_semi")
-
-    def _newer(self, candidates: DataFrame) -> DataFrame:
-        version = F.struct(*self.version).alias("_version")
-        stored = self._all_versions(candidates.select(*self.keys).distinct())
+            contenders = self._contenders(batch_id, candidates, self.keys)
+            winners = latest_per_key(contenders, self.keys, ["_version", _BATCH])
+            self.replace(batch_id, winners.where(F.isnull(_BATCH)))
+        return self.added_by(batch_id)
+
+    def exchange(self, batch_id: int, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Like :meth:`merge`, and also return the rows that were replaced, from the same scan."""
+        contenders, row = self._contenders(batch_id, candidates, self.schema), F.struct(*self.schema)
+        contests = contenders.groupBy(*self.keys).agg(
+            F.max(F.struct("_version", _BATCH, row.alias("row"))).alias("winner"),
+            F.max_by(row, _BATCH).alias("holder"),
+        )
+        changes = checkpoint(contests.where(F.isnull(f"winner.{_BATCH}")))
+        self.replace(batch_id, changes.select("winner.row.*"))
+        return changes.select("winner.row.*"), changes.where("holder IS NOT NULL").select("holder.*")
+
+    def _contenders(self, batch_id: int, candidates: DataFrame, kept: Iterable[str]) -> DataFrame:
+        """The candidates, and some columns of the earlier rows of their keys."""
+        version, keys = F.struct(*self.version).alias("_version"), candidates.select(*self.keys)
+        stored = self._matching(self._live_folders(before=batch_id), keys.distinct())
         # Only stored rows have a batch, so they win a tie and a repeated row is no change.
-        contenders = union_all(
-            candidates.select(*self.schema, version), stored.select(*self.keys, version, _BATCH)
+        return union_all(
+            candidates.select(*self.schema, version), stored.select(*kept, version, _BATCH)
         )
-        return latest_per_key(contenders, self.keys, ["_version", _BATCH]).where(F.isnull(_BATCH))
 
 
 class TotalsTable(BatchedTable):
@@ -204,15 +253,15 @@ class TotalsTable(BatchedTable):
 
     def __init__(self, spark: SparkSession, path: str, keys: Schema, sums: Sequence[str]):
         super().__init__(spark, path, {**keys, **dict.fromkeys(sums, "bigint")})
-        self.keys = list(keys)
+        self.groups = list(keys)
         self.sums = list(sums)
 
     def adjust(self, batch_id: int, added: DataFrame, withdrawn: DataFrame) -> None:
         """Publish the totals after a batch."""
-        negated = withdrawn.selectExpr(*self.keys, *(f"-{name} AS {name}" for name in self.sums))
+        negated = withdrawn.selectExpr(*self.groups, *(f"-{name} AS {name}" for name in self.sums))
         totals = (
             union_all(self.read(before=batch_id), added.select(*self.schema), negated)
-            .groupBy(*self.keys)
+            .groupBy(*self.groups)
             .agg(*(F.sum(name).alias(name) for name in self.sums))
         )
         self.publish(batch_id, totals.where(F.col(self.sums[0]) != 0))

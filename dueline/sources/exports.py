@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dueline.functions.json_values import (
     NUMBER_KINDS,
+    as_text,
     flatten_fields,
     parse_boxed,
     parse_long_list,
@@ -23,9 +24,11 @@ from dueline.operators.rows import (
     union_all,
     use_all_cores,
 )
-from dueline.sources.schemas import DELIVERY, SCORED_RECORD, ddl
-from dueline.sources.tables import read_whole_files, write_table
-from dueline.workspace import checkpoint, scratch_folder
+from dueline.sources import landing
+from dueline.sources.raw_files import list_files, with_text
+from dueline.sources.schemas import DELIVERY, EXPORT_FILES, ISSUE_FIELDS, SCORED_RECORD, ddl
+from dueline.sources.tables import write_table
+from dueline.workspace import checkpoint, checkpoint_and_measure, scratch_folder
 
 # Of two deliveries of a file, the one with the greater values here replaces the other.
 DELIVERY_VERSION = ("exported_at", "file_id")
@@ -34,22 +37,54 @@ ENVELOPE_KEY = "issues"
 LARGE_BODY_BYTES = 8 * 2**20
 
 
-def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files at or under ``path`` as deliveries, named by their location."""
-    return read_whole_files(spark, path).selectExpr(
+def list_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files at or under ``path`` as deliveries without bodies, named by their location."""
+    return list_files(spark, path).selectExpr(
         "xxhash64(uri, modified_at) AS file_id",
         "uri AS file_name",
         "modified_at AS exported_at",
-        "text AS body",
+        "uri",
+        "byte_count",
+    )
+
+
+def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The same deliveries with their bodies, each of which one task holds whole."""
+    return with_text(list_export_folder(spark, path), "body").select(*EXPORT_FILES)
+
+
+def read_landed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse a landing folder as :func:`records_and_verdicts` parses deliveries.
+
+    A line-by-line export is parsed part by part, so it may have any size. As one bad line rejects
+    it all, an export of several parts is checked in a pass of its own first.
+    """
+    pieces, found = checkpoint_and_measure(
+        landing.list_pieces(spark, folder),
+        partial=F.bool_or("is_partial"),
+        large=F.bool_or(~F.col("is_lines") & (F.col("byte_count") > LARGE_BODY_BYTES)),
+    )
+    rejections = []
+    if found["partial"]:
+        checked = parse_deliveries(with_text(pieces.where("is_partial"), "body"))
+        faults = F.least(F.sum(F.size("bad_lines")), F.lit(2**31 - 1)).cast("int")
+        verdicts = checked.groupBy(*DELIVERY).agg(faults.alias("bad_line_count"))
+        rejections.append(checkpoint(verdicts.where("bad_line_count > 0")))
+        pieces = pieces.join(rejections[0], "file_id", "left_anti")
+    parsed = records_and_verdicts(with_text(pieces, "body")).selectExpr(
+        *DELIVERY, "bad_line_count", "lines_before + record_pos AS record_pos", "record"
     )
+    if found["large"]:
+        # One task has to cut such a file into records, but the work on them can be shared.
+        parsed = parsed.repartition("file_id", "record_pos")
+    return union_all(parsed, *rejections)
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Read files that are known to hold a record per line, as :func:`records_and_verdicts` does.
 
-    Unlike a delivery, which is one value in one task, such a file may hold up to two billion
-    records. Each split is parsed on its own, and the sizes of the splits before it give its
-    records their positions.
+    The files are read where they lie, without a copy. Each split is parsed on its own, and the
+    sizes of the splits before it give its records their positions.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = text.where(~F.col("value").rlike(r"^[ \t]*\r?\z")).select(
@@ -71,7 +106,7 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     splits = checkpoint(splits)
     accepted = splits.where("bad_line_count = 0").drop("file_name", "exported_at")
     records = lines.join(broadcast_if_small(accepted), ["file_id", "split"]).selectExpr(
-        *DELIVERY, "bad_line_count", "int(serial + shift) AS record_pos", "record"
+        *DELIVERY, "bad_line_count", "serial + shift AS record_pos", "record"
     )
     rejected = splits.where("bad_line_count > 0").select(*DELIVERY, "bad_line_count").distinct()
     return union_all(records, rejected)
@@ -85,18 +120,23 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each file, even if it is empty or malformed."""
     winners = broadcast_if_small(current_versions(deliveries).select("file_id"))
-    return use_all_cores(deliveries, "file_id").join(winners, "file_id", "left_semi")
+    current = deliveries.join(winners, "file_id", "left_semi")
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = deliveries.rdd.getNumPartitions() < cores
+    return current.repartition(cores, "file_id") if has_few_splits else current
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """Replace each ``body`` by its ``layout``, ``bad_lines`` and ``records`` (variants).
 
     A delivery with bad lines has no records. The result is costly to compute and should not be
-    filtered on these columns before it is exploded or stored, or it is parsed again.
+    filtered on these columns before it is exploded or stored, or it is parsed again. Where a column
+    ``is_lines`` is true, the body is taken line by line whatever it looks like.
     """
     body, opener, items = F.col("body"), F.col("_opener"), F.col("_items")
+    is_lines = F.col("is_lines") if "is_lines" in deliveries.columns else F.lit(False)
     layout = (
-        F.when(opener == "", "empty")
+        F.when((opener == "") & ~is_lines, "empty")
         .when(items.isNull(), "lines")
         .when(opener == "[", "array")
         .otherwise("envelope")
@@ -105,7 +145,7 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     return (
         deliveries.fillna({"body": ""})
         .withColumn("_opener", F.regexp_extract(body, r"[^ \t\r\n]", 0))
-        .withColumn("_items", _parse_whole(body, opener))
+        .withColumn("_items", F.when(~is_lines, _parse_whole(body, opener)))
         .withColumn("layout", layout)
         .withColumn("_lines", lines)
         .withColumn("bad_lines", F.expr("filter(_lines, line -> line.record IS NULL).source"))
@@ -173,8 +213,18 @@ def with_issue_fields(records: DataFrame) -> DataFrame:
     Text fields that hold something else become its JSON text. Lists that are not lists, and
     elements that are not objects, become null without affecting their siblings.
     """
-    issue = F.try_variant_get("record", "$", f"struct<{ddl(SCORED_RECORD)}>")
-    return compute_once(records, _issue=issue).selectExpr("* EXCEPT (_issue)", "_issue.*")
+    untyped = {
+        **dict.fromkeys(ISSUE_FIELDS, "variant"),
+        "assignee": SCORED_RECORD["assignee"].replace("string", "variant"),
+        "timestamps": SCORED_RECORD["timestamps"],
+    }
+    texts = ", ".join(f"{as_text(f'raw.{name}')} AS {name}" for name in ISSUE_FIELDS)
+    person = ", ".join(f"{as_text(f'one.{name}')} AS {name}" for name in ("id", "name", "email"))
+    people = f"transform(raw.assignee, one -> if(one IS NULL, NULL, struct({person})))"
+    issue = f"""transform(
+        array(try_variant_get(record, '$', 'struct<{ddl(untyped)}>')),
+        raw -> struct({texts}, {people} AS assignee, raw.timestamps AS timestamps))[0]"""
+    return compute_once(records, _issue=F.expr(issue)).selectExpr("* EXCEPT (_issue)", "_issue.*")
 
 
 def with_flat_fields(records: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Listing of paths on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +36,12 @@ def byte_count(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote earlier in this run."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, resolved against Spark's default file system."""
     filesystem, location = _locate(spark, path)

@@ -93,3 +93,5 @@ _LIST_POSITIONS = {"assignee_pos": "int", "pair_pos": "int"}
 # The columns that identify an unnested row of the issues table, and one of the raw exports.
 ROW_KEY = {"record_no": "bigint", **_LIST_POSITIONS}
 EXPORT_ROW_KEY = {"file_name": "string", "record_pos": "int", **_LIST_POSITIONS}
+# The same for a lake, whose exports may have any number of records.
+LAKE_ROW_KEY = {**EXPORT_ROW_KEY, "record_pos": "bigint"}

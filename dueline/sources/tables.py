@@ -46,9 +46,14 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read the declared columns of a Parquet file or folder."""
-    return spark.read.schema(ddl(schema)).options(**options).parquet(path)
+    return spark.read.schema(ddl(schema)).parquet(path)
+
+
+def is_read_failure(error: Exception) -> bool:
+    """Whether a Spark job failed because one of its input files could not be read."""
+    return "[FAILED_READ_FILE" in str(error)
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -83,11 +88,3 @@ def write_csv_report(report: DataFrame, path: str, position: str) -> None:
     ordered = report.coalesce(1).sortWithinPartitions(position).drop(position)
     ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     log.info("Wrote %s", path)
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """A row per UTF-8 file at or under ``path``, with its ``uri``, ``modified_at`` and ``text``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.selectExpr(
-        "path AS uri", "modificationTime AS modified_at", "CAST(content AS string) AS text"
-    )

@@ -46,7 +46,8 @@ class BreachAlerts(StreamJob):
     ):
         super().__init__(spark, root)
         self.clock, self.policy = clock, policy
-        self.updates = BatchedTable(spark, f"{root}/updates", _UPDATES)
+        self.updates = BatchedTable(spark, f"{root}/updates", _UPDATES, ["id"])
+        self.time = BatchedTable(spark, f"{root}/time", {"updated_at": "timestamp"})
         self.alerts = KeyedTable(
             spark, f"{root}/alerts", {**ALERTS, "is_raised": "boolean"}, ["id"]
         )
@@ -57,7 +58,9 @@ class BreachAlerts(StreamJob):
 
     def apply(self, batch_id: int, batch: DataFrame) -> None:
         self.updates.append(batch_id, batch)
-        latest = self.updates.read().agg(F.unix_micros(F.max("updated_at"))).first()[0]
+        times = self.time.read(before=batch_id).union(batch.select("updated_at"))
+        self.time.publish(batch_id, times.agg(F.max("updated_at").alias("updated_at")))
+        latest = self.time.read().select(F.unix_micros("updated_at")).first()[0]
         has_passed = F.col("alert_at") < F.timestamp_micros(F.lit(latest).cast("long"))
 
         due = self.alerts.read(before=batch_id).where(~F.col("is_raised") & has_passed)

@@ -12,12 +12,13 @@ from dueline.operators.timeline import UPDATE_ORDER
 from dueline.operators.unnest import assignee_ids, pending_starts
 from dueline.plans.summaries import with_compliance_pct
 from dueline.policy import STANDARD_POLICY, SlaPolicy
-from dueline.sources.batched import BatchedTable, TotalsTable, VersionedTable
+from dueline.sources.batched import KeyedTable, TotalsTable, VersionedTable
 from dueline.streaming.job import StreamJob
 
 URGENT_PRIORITY = "High"
 
 _UPDATE = {"id": "string", "updated_at": "timestamp", "update_id": "bigint", "priority": "string"}
+_PENDING = {"assignee_id": "string", "id": "string", "priority": "string", "created_at": "timestamp"}
 
 
 class ComplianceBoard(StreamJob):
@@ -47,8 +48,7 @@ class ComplianceBoard(StreamJob):
         return with_gold_tallies(named, self.clock, self.policy).select(*self.issues.schema)
 
     def apply(self, batch_id: int, batch: DataFrame) -> None:
-        changed = self.issues.merge(batch_id, batch)
-        replaced = self.issues.lookup(changed.select("id"), before=batch_id)
+        changed, replaced = self.issues.exchange(batch_id, batch)
         self.board.adjust(batch_id, added=changed, withdrawn=replaced)
 
     def read(self) -> DataFrame:
@@ -99,8 +99,7 @@ class DailyResolutions(StreamJob):
         return pairs.select(*self.resolutions.schema)
 
     def apply(self, batch_id: int, batch: DataFrame) -> None:
-        changed = self.resolutions.merge(batch_id, batch)
-        replaced = self.resolutions.lookup(changed.select(self.resolutions.keys), before=batch_id)
+        changed, replaced = self.resolutions.exchange(batch_id, batch)
         self.days.adjust(batch_id, added=self._tally(changed), withdrawn=self._tally(replaced))
 
     def read(self) -> DataFrame:
@@ -144,7 +143,8 @@ class OpenQueues(StreamJob):
             "first_due_at": "timestamp",
         }
         self.issues = VersionedTable(spark, f"{root}/issues", issue, ["id"], [*RECORD_VERSION])
-        self.queues = BatchedTable(spark, f"{root}/queues", queue)
+        self.pending = KeyedTable(spark, f"{root}/pending", _PENDING, ["assignee_id", "id"])
+        self.queues = KeyedTable(spark, f"{root}/queues", queue, ["assignee_id"])
 
     def seed(self, issues: DataFrame) -> None:
         """Start from a snapshot, unless that has been done."""
@@ -164,12 +164,15 @@ class OpenQueues(StreamJob):
     def apply(self, batch_id: int, batch: DataFrame) -> None:
         if self.queues.has(batch_id):
             return
-        self.issues.merge(batch_id, batch)
-        # A minimum cannot be withdrawn, so the queues are recounted, from the pending issues only.
-        pending = self.issues.read().where("created_at IS NOT NULL")
+        gained, lost = (
+            issues.where("created_at IS NOT NULL").withColumn("assignee_id", F.explode_outer("holders"))
+            for issues in self.issues.exchange(batch_id, batch)
+        )
+        self.pending.replace(batch_id, gained, cleared=lost)
+        # A minimum cannot be withdrawn, so the queues that the batch touches are recounted.
+        touched = gained.union(lost).select("assignee_id").distinct()
         queues = (
-            with_deadline(pending, self.clock, self.policy)
-            .withColumn("assignee_id", F.explode_outer("holders"))
+            with_deadline(self.pending.lookup(touched), self.clock, self.policy)
             .groupBy("assignee_id")
             .agg(
                 F.count("*").alias("open_count"),
@@ -178,7 +181,7 @@ class OpenQueues(StreamJob):
                 F.min("due_at").alias("first_due_at"),
             )
         )
-        self.queues.publish(batch_id, queues)
+        self.queues.replace(batch_id, queues, cleared=touched)
 
     def read(self) -> DataFrame:
         return self.queues.read()

@@ -1,16 +1,12 @@
 """Hourly health of the change feed: volume, lateness and records that Silver could not use."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dueline.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, parse_timestamp
 from dueline.operators.unnest import TIME_COLUMNS
-from dueline.sources.batched import KeyedTable
+from dueline.sources.batched import KeyedTable, VersionedTable
 from dueline.streaming.job import StreamJob
-from dueline.workspace import is_on_one_machine
 
 LATE_AFTER_MICROS = MICROS_PER_HOUR
 HOURS = {
@@ -22,62 +18,40 @@ HOURS = {
     "bad_time_count": "bigint",
 }
 
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class FeedHealth(StreamJob):
     """Totals per hour of ``updated_at``, each update counted once however late it comes again.
 
-    Spark's state store remembers the update ids and the totals. A copy can come at any time, so
-    ids never expire, and the state is kept on disk.
+    A copy can come at any time, so the ids of all updates are kept, in a stored table.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+        self.updates = VersionedTable(
+            spark, f"{root}/updates", {"update_id": "bigint", **HOURS}, ["update_id"], ["update_id"]
+        )
         self.hours = KeyedTable(spark, f"{root}/hours", HOURS, ["window_start"])
 
-    def settings(self) -> dict[str, str]:
-        settings = dict(_STATE_ON_DISK)
-        # State partitions are never merged, and the default of 200 is too many for one machine.
-        if is_on_one_machine(self.spark) and self.spark.conf.get(_STATE_PARTITIONS, None) is None:
-            settings[_STATE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
-        return settings
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        checked = stream.select(
+        lag = F.unix_micros("received_at") - F.unix_micros("updated_at")
+        return stream.select(
             "update_id",
             F.date_trunc("hour", "updated_at").alias("window_start"),
-            (F.unix_micros("received_at") - F.unix_micros("updated_at")).alias("lag"),
-            F.isnull("id").alias("has_no_id"),
-            F.exists("timestamps", _has_bad_time).alias("has_bad_time"),
-        )
-        return (
-            _drop_nearby_copies(checked)
-            .dropDuplicates(["update_id"])
-            .groupBy("window_start")
-            .agg(
-                F.count("*").alias("update_count"),
-                F.count_if(F.col("lag") > LATE_AFTER_MICROS).alias("late_count"),
-                (F.max("lag") / MICROS_PER_SECOND).alias("max_lag_seconds"),
-                F.count_if("has_no_id").alias("no_id_count"),
-                F.count_if("has_bad_time").alias("bad_time_count"),
-            )
+            F.lit(1).cast("long").alias("update_count"),
+            (lag > LATE_AFTER_MICROS).cast("long").alias("late_count"),
+            (lag / MICROS_PER_SECOND).alias("max_lag_seconds"),
+            F.isnull("id").cast("long").alias("no_id_count"),
+            F.exists("timestamps", _has_bad_time).eqNullSafe(True).cast("long").alias("bad_time_count"),
         )
 
     def apply(self, batch_id: int, batch: DataFrame) -> None:
-        if not self.hours.has(batch_id):
-            self.hours.replace(batch_id, batch)
-        else:
-            # The state only moves on as a batch is computed, also when the table already has it.
-            batch.write.format("noop").mode("overwrite").save()
+        new = self.updates.merge(batch_id, batch).select(*HOURS)
+        so_far = self.hours.lookup(new.select("window_start").distinct(), before=batch_id)
+        totals = (
+            (F.sum if name.endswith("_count") else F.max)(name).alias(name)
+            for name in list(HOURS)[1:]
+        )
+        self.hours.replace(batch_id, new.union(so_far).groupBy("window_start").agg(*totals))
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -88,17 +62,3 @@ def _has_bad_time(pair: Column) -> Column:
         pair[name].isNotNull() & parse_timestamp(pair[name]).isNull() for name in TIME_COLUMNS
     )
     return created | resolved
-
-
-def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop equal rows inside each task.
-
-    Streaming deduplication shuffles every row, so a flood of one update would all go to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from dueline.incremental.arrivals import DEFAULT_BATCH_COUNT, SNAPSHOT_BATCH
 from dueline.operators.rows import use_all_cores
-from dueline.session import configure, temporary_settings
+from dueline.session import configure
 from dueline.sources.filesystem import is_committed
 from dueline.sources.schemas import ISSUE_UPDATES, Schema, ddl
 from dueline.sources.tables import read_table
@@ -25,7 +25,6 @@ class StreamJob(ABC):
     """
 
     input_schema: Schema = ISSUE_UPDATES
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
@@ -43,27 +42,17 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of its last finished batch."""
 
-    def settings(self) -> dict[str, str]:
-        """Session settings that the stream is to start with."""
-        return {}
-
     def watch(self, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
         """The Parquet files that arrive in a folder, as a stream with the declared schema."""
-        return self._file_reader(self.input_schema, files_per_batch).parquet(folder)
+        reader = self.spark.readStream.schema(ddl(self.input_schema))
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/progress")
-            .trigger(**trigger)
-            .foreachBatch(self._process)
-        )
-        # A stream copies the session's settings as it starts.
-        with temporary_settings(self.spark, self.settings()):
-            return writer.start()
+        writer = self.prepare(stream).writeStream.trigger(**trigger).foreachBatch(self._process)
+        return writer.start(checkpointLocation=f"{self.root}/progress")
 
     def replay(self, rows: DataFrame, batch_count: int = DEFAULT_BATCH_COUNT) -> DataFrame:
         """Run a stored feed through the job in about ``batch_count`` batches, as for a backfill."""
@@ -78,11 +67,6 @@ class StreamJob(ABC):
         self.start(self.watch(inbox, math.ceil(file_count / batch_count))).awaitTermination()
         return self.read()
 
-    def _file_reader(self, schema: Schema, files_per_batch: int) -> DataStreamReader:
-        # By default Spark skips a file that is a week older than the newest one it has seen.
-        reader = self.spark.readStream.schema(ddl(schema))
-        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-
     def _process(self, batch: DataFrame, epoch: int) -> None:
         # Jobs read a batch several times. A lost cached partition is read from its files again.
         batch.persist()

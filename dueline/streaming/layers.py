@@ -3,15 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dueline.functions.business_clock import BusinessClock
 from dueline.incremental.current import ScoredIssues
-from dueline.operators.rows import use_all_cores
+from dueline.operators.rows import latest_per_key, use_all_cores
 from dueline.operators.scoring import gold_rows, silver_rows
 from dueline.operators.timeline import UPDATE_ORDER
 from dueline.policy import STANDARD_POLICY, SlaPolicy
 from dueline.sources import exports
 from dueline.sources.batched import BatchedTable, KeyedTable, VersionedTable
+from dueline.sources.filesystem import exists
+from dueline.sources.raw_files import list_files, with_text
 from dueline.sources.schemas import (
     DELIVERY,
     EXPORT_FILES,
@@ -19,15 +22,11 @@ from dueline.sources.schemas import (
     SCORED_ISSUE,
     SCORED_RECORD,
 )
+from dueline.sources.tables import empty_table, read_parquet
 from dueline.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob
-from dueline.workspace import checkpoint
+from dueline.workspace import checkpoint, checkpoint_and_measure
 
-_BINARY_FILE = {
-    "path": "string",
-    "modificationTime": "timestamp",
-    "length": "bigint",
-    "content": "binary",
-}
+_FILE_VERSION = {"uri": "string", "modified_at": "timestamp", "byte_count": "bigint"}
 
 
 class ExportSilver(StreamJob):
@@ -57,21 +56,43 @@ class ExportSilver(StreamJob):
             spark, f"{root}/scored", {**EXPORT_ROW_KEY, **SCORED_ISSUE}, ["file_name"]
         )
 
-    def watch_raw_files(
-        self, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
-    ) -> DataFrame:
-        """The JSON files that arrive under a folder, as a stream of deliveries.
+    def follow_folder(
+        self, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH, every: str | None = None
+    ) -> None:
+        """Take in the JSON files under a folder, once or at an interval such as "1 minute".
 
-        Spark reads each path once, so a file is delivered again by putting it, under the same
-        name, into a new subfolder.
+        Spark's file stream would read each path only once, and no empty file. So each new version
+        of a file is first copied into a log of deliveries, and that log is streamed.
         """
-        reader = self._file_reader(_BINARY_FILE, files_per_batch).format("binaryFile")
-        return reader.load(folder, recursiveFileLookup=True).selectExpr(
-            "xxhash64(path) AS file_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "modificationTime AS exported_at",
-            "CAST(content AS string) AS body",
+        log = f"{self.root}/delivered"
+        self._log_deliveries(folder, log)
+        query = self.start(self.watch(log, files_per_batch), every)
+        pause = every and self.spark.sql(f"SELECT INTERVAL {every}").first()[0].total_seconds()
+        while pause and not query.awaitTermination(pause):
+            self._log_deliveries(folder, log)
+        query.awaitTermination()
+
+    def _log_deliveries(self, folder: str, log: str) -> None:
+        """A file is delivered again by overwriting it, or under its name in another subfolder."""
+        seen = empty_table(self.spark, {**_FILE_VERSION, **DELIVERY})
+        if exists(self.spark, log):
+            seen = read_parquet(self.spark, log, {**_FILE_VERSION, **DELIVERY})
+        last = latest_per_key(seen, ["uri"], ["exported_at"])
+        changed = list_files(self.spark, folder).join(last, [*_FILE_VERSION], "left_anti")
+        # An overwrite is later than what it overwrote, whatever the file's time says.
+        dated = changed.join(last.select("uri", "exported_at"), "uri", "left").withColumn(
+            "exported_at", F.expr("greatest(modified_at, exported_at + INTERVAL 1 MICROSECOND)")
         )
+        deliveries, found = checkpoint_and_measure(
+            dated.selectExpr(
+                "*",
+                "xxhash64(uri, exported_at) AS file_id",
+                "url_decode(substring_index(uri, '/', -1)) AS file_name",
+            ),
+            rows=F.count("*"),
+        )
+        if found["rows"] or not exists(self.spark, log):
+            with_text(deliveries, "body").write.mode("append").parquet(log)
 
     def apply(self, batch_id: int, batch: DataFrame) -> None:
         parsed = exports.records_and_verdicts(use_all_cores(batch, "file_id"))

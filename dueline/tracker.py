@@ -12,7 +12,7 @@ from dueline.policy import STANDARD_POLICY, SlaPolicy
 from dueline.session import configure
 from dueline.sources import exports, schemas
 from dueline.sources.filesystem import exists
-from dueline.sources.tables import empty_table, read_parquet
+from dueline.sources.tables import empty_table, is_read_failure, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,11 @@ class Tracker:
         """The change feed after the snapshot: the whole record after each change."""
         return self._read("issue_updates", schemas.ISSUE_UPDATES)
 
+    @property
+    def feed_path(self) -> str:
+        """Where the files of the change feed are."""
+        return self._path("issue_updates")
+
     @cached_property
     def export_files(self) -> DataFrame:
         """Raw JSON exports: a row per delivery of a file."""
@@ -45,12 +50,15 @@ class Tracker:
 
     @cached_property
     def holidays(self) -> DataFrame:
-        """Stored holiday records; none, with a warning, if the table is missing or damaged."""
-        path = self._path("holidays")
-        if not exists(self.spark, path):
-            log.warning("No holiday table at %s", path)
+        """Stored holiday records; none, with a warning, if any part is missing or damaged."""
+        try:
+            self._unchecked_holidays.write.format("noop").mode("overwrite").save()
+        except Exception as error:
+            if not is_read_failure(error):
+                raise
+            log.warning("The holiday table at %s has an unreadable file", self._path("holidays"))
             return empty_table(self.spark, schemas.HOLIDAYS)
-        return read_parquet(self.spark, path, schemas.HOLIDAYS, ignoreCorruptFiles="true")
+        return self._unchecked_holidays
 
     @cached_property
     def holiday_feed(self) -> DataFrame:
@@ -70,7 +78,7 @@ class Tracker:
     @cached_property
     def clock(self) -> BusinessClock:
         """The business clock for the policy and the stored holidays."""
-        return load_clock(self.holidays, self.policy)
+        return load_clock(self._unchecked_holidays, self.policy)
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -87,6 +95,13 @@ class Tracker:
         """Each export file's latest delivery."""
         return exports.current_deliveries(self.export_files)
 
+    @cached_property
+    def _unchecked_holidays(self) -> DataFrame:
+        if not exists(self.spark, self._path("holidays")):
+            log.warning("No holiday table at %s", self._path("holidays"))
+            return empty_table(self.spark, schemas.HOLIDAYS)
+        return self._read("holidays", schemas.HOLIDAYS)
+
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

@@ -2,9 +2,11 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from dueline.session import temporary_settings
 from dueline.sources import batched
-from dueline.sources.batched import KeyedTable, TotalsTable, VersionedTable
+from dueline.sources.batched import BatchedTable, KeyedTable, TotalsTable, VersionedTable
 from tests.builders import bag, frame
 
 SCHEMA = {"key": "string", "value": "int"}
@@ -80,6 +82,49 @@ def test_merge_keeps_the_greatest_version_and_returns_only_changes(spark, rows,
     assert bag(table.read()) == Counter([("a", 5), ("b", 5), ("c", 6), ("d", None)])
 
 
+def test_exchange_also_returns_what_was_replaced_from_one_scan(spark, rows, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], ["value"])
+    table.merge(0, rows(("a", 1), ("b", 5), (None, 1)))
+    table.merge(1, rows(("a", 2)))
+    scans, scan = [], table._scan
+    monkeypatch.setattr(table, "_scan", lambda folders: scans.append(folders) or scan(folders))
+    for count in (1, 2):
+        changed, replaced = table.exchange(2, rows(("a", 3), ("b", 5), ("c", 1), (None, 2)))
+        assert bag(changed) == Counter([("a", 3), ("c", 1), (None, 2)])
+        assert bag(replaced) == Counter([("a", 2), (None, 1)])
+        assert len(scans) == count
+
+
+def test_looking_up_ten_keys_reads_a_small_part_of_the_table(spark, open_table, rows):
+    many = spark.range(300_000).select(F.col("id").cast("string").alias("key"), F.lit(1).alias("value"))
+    small_files = {
+        "spark.sql.shuffle.partitions": "100",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, small_files):
+        open_table().replace(0, many)
+    wanted = [(str(number * 999), 1) for number in range(10)]
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = open_table().lookup(rows(*wanted).select("key"))
+        assert bag(found) == Counter(wanted)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 10 <= scan.metrics().apply("numOutputRows").value() < 300_000 / 8
+
+
+def test_a_lookup_finds_rows_that_were_stored_without_buckets(spark, open_table, rows, tmp_path):
+    BatchedTable(spark, str(tmp_path), SCHEMA).append(0, rows(("a", 1), ("b", 2)))
+    assert bag(open_table().lookup(rows(("a", 0)).select("key"))) == {("a", 1): 1}
+
+
+def test_a_writer_removes_only_the_superseded_folders_that_it_wrote(spark, rows, tmp_path):
+    BatchedTable(spark, str(tmp_path), SCHEMA).publish(0, rows(("a", 0)))
+    table = BatchedTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in range(1, 5):
+        table.publish(batch_id, rows(("a", batch_id)))
+    assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["0", "3", "4"]
+    assert table.superseded_folders() == [f"{tmp_path}/batches-0-0"]
+
+
 def test_totals_follow_additions_and_withdrawals(spark, rows, tmp_path):
     totals = TotalsTable(spark, str(tmp_path), {"key": "string"}, ["value"])
     totals.adjust(0, added=rows(("a", 2), ("a", 1), (None, 1)), withdrawn=rows())

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from dueline.cli import main
+from dueline.plans.bronze import RejectedExportError
+from dueline.sources import landing
 from dueline.sources.schemas import ISSUE_UPDATES
 from tests import small_export
 from tests.builders import arrow_table, numbered, record, update
@@ -35,6 +37,26 @@ def test_one_command_from_raw_files_to_reports(raw_files, tmp_path, capsys):
     assert all(text in shown for text in ("Celebração", "compliance_by_priority", "66.67"))
 
 
+def test_a_large_export_keeps_its_places_and_a_bad_line_spares_silver(
+    raw_files, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(landing, "PART_BYTES", 1000)
+    (export, _), lake = raw_files, tmp_path / "lake"
+    lines = [json.dumps(record(f"T-{number}")) for number in range(1, 41)]
+    command = ["refresh", "--lake", lake, "--exports", export, "--strict", "--positions"]
+
+    def places(layer):
+        rows = pq.read_table(lake / layer / "issues").to_pylist()
+        return {row["id"]: row["record_pos"] for row in rows}
+
+    export.write_text("\r\n\r\n".join(lines), newline="")
+    run(*command)
+    export.write_text("\n".join([*lines[:30], "{cut short on purpose"]))
+    with pytest.raises(RejectedExportError, match="1 bad lines"):
+        run(*command)
+    assert places("silver") == places("gold") == {f"T-{number}": number for number in range(1, 41)}
+
+
 def test_each_stage_on_its_own(raw_files, tmp_path):
     (export, payload), lake = raw_files, tmp_path / "lake"
     export.write_text(small_export.BODIES["lines"])
@@ -63,6 +85,15 @@ def test_stream_from_an_inbox(tables, tmp_path, capsys):
     assert "|High|1|1|0|100.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_facts_of_earlier_star_loads_are_listed_as_superseded(tables, tmp_path, capsys):
+    data_dir = tables(issues=numbered(record("T-1")))
+    for _ in range(3):
+        run("star", "--store", tmp_path, "--tables", data_dir)
+    capsys.readouterr()
+    run("superseded", "--store", tmp_path)
+    assert capsys.readouterr().out == f"{tmp_path}/facts/batches-0-0\n"
+
+
 def test_a_named_query_is_stored(tables, tmp_path):
     data_dir = tables(issues=numbered(record("T-1"), record("T-1")))
     run("query", "repeated_issue_ids", "--tables", data_dir, "--output", tmp_path / "out")

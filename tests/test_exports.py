@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -109,6 +110,19 @@ def test_ill_typed_records_keep_their_sound_parts(spark):
     ]
 
 
+def test_numbers_are_spelled_by_their_value_alone(spark):
+    spellings = {
+        **dict.fromkeys(["100", "100.0", "1e2", "1.00E+2"], "100"),
+        **dict.fromkeys(["0.0000001", "1e-7"], "0.0000001"),
+        **{"-2.5e10": "-25000000000", "10.05": "10.05", "1e400": "1e999", "-1e400": "-1e999"},
+        **{'"1.0E7"': "1.0E7", '"Infinity"': "Infinity", "null": None},
+        '[1e2, {"1.0": "2.0", "x": 3e7}, true]': '[100,{"1.0":"2.0","x":30000000},true]',
+    }
+    lines = (f'{{"id": {text}, "assignee": [{{"id": {text}}}]}}' for text in spellings)
+    records = exports.with_issue_fields(exports.raw_records(deliveries(spark, "\n".join(lines))))
+    assert tuples(records, "id", "assignee.id") == [(text, [text]) for text in spellings.values()]
+
+
 def leaves(value, keys=()):
     """A value's rows in the long table, by plain recursion."""
     if isinstance(value, dict):
@@ -139,6 +153,16 @@ def test_objects_are_flattened_at_any_depth(spark):
     assert_flattens_like_recursion(spark, deep)
 
 
+def test_many_objects_cost_about_the_same_at_depth_as_at_the_top(spark):
+    def seconds(record):
+        start = time.perf_counter()
+        assert_flattens_like_recursion(spark, record)
+        return time.perf_counter() - start
+
+    many = {f"k{number}": {'"{': "}}\\"} for number in range(12_000)}
+    assert seconds({"a": {"b": {"c": {"d": {"e": many}}}}}) < 5 * seconds(many) + 3
+
+
 def test_awkward_keys_and_numbers_are_flattened(spark):
     rng = random.Random(9)
     keys = ["a", "A", "", "a.b", "`", "～", "\U0001f600", "OBJECT<", "${x}", *map(str, range(40))]
@@ -185,19 +209,20 @@ def test_wide_table_types_its_columns_by_their_values(spark):
 
 
 def test_wide_table_can_be_stored_whatever_the_keys_are_called(spark, tmp_path):
-    awkward = {"id": 1, "ID": 2, "file_name": 3, "": 4, "a`b": 5, "p": {"q": 6}, "p.q": 6}
+    awkward = {"id": 1, "ID": 2, "file_name": 3, "": 4, "a`b": 5, "p": {"q": 6}, "p.q": 7}
     wide = export_fields.wide_table(flattened(spark, awkward))
     wide.write.parquet(str(tmp_path / "wide"))
     assert spark.read.parquet(str(tmp_path / "wide")).first().asDict() == {
         **{"file_name": "0.json", "record_pos": 1},
-        **{"id_": 1, "ID": 2, "file_name_": 3, "_": 4, "a`b": 5, "p.q": 6},
+        **{"id_": 1, "ID": 2, "file_name_": 3, "_": 4, "a`b": 5, "p.q": 6, "p.q_": 7},
     }
 
 
-def test_wide_table_keeps_paths_beyond_its_column_limit_in_a_map(spark):
-    records = flattened(spark, {"id": 1, "by": {"ana": "x"}}, {"id": 2, "by": {"bo": 3}})
-    wide = export_fields.wide_table(records, max_columns=1)
-    assert tuples(wide, "id", "other_fields") == [(1, {"by.ana": '"x"'}), (2, {"by.bo": "3"})]
+def test_wide_table_has_a_typed_column_for_every_path_or_for_those_asked_for(spark):
+    records = flattened(spark, {"by": {f"k{number:04}": number for number in range(1500)}})
+    assert tuples(export_fields.wide_table(records).drop("file_name")) == [(1, *range(1500))]
+    chosen = export_fields.wide_table(records, paths=["by.k0007"])
+    assert (chosen.dtypes[2:], chosen.first()[2]) == ([("by.k0007", "bigint")], 7)
 
 
 def test_wide_table_holds_the_same_values_as_the_long_one(spark, small_dir):
@@ -242,6 +267,45 @@ def test_landing_again_replaces_the_last_copy(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("files/*/*")] == ["[4]"]
 
 
+def test_a_large_export_lands_in_parts_that_add_up_to_its_latest_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "PART_BYTES", 10)
+    for body in ("1\n" * 9 + "é" * 30 + "\r\n\n" + "22\n" * 9 + "3", "123456789\n" * 2):
+        (tmp_path / "export").write_bytes(body.encode())
+        landing.land(exports.list_export_folder(spark, str(tmp_path / "export")), str(tmp_path))
+        parts = sorted(tmp_path.glob("files/*/*"), key=lambda path: (len(path.name), path.name))
+        assert b"".join(map(Path.read_bytes, parts)) == body.encode()
+        assert landing.read_landed(spark, str(tmp_path)).first().body == body
+
+
+@pytest.mark.parametrize("source", ["files", "table"])
+def test_parsing_in_parts_gives_the_records_and_verdicts_of_whole_files(
+    spark, tmp_path, monkeypatch, source
+):
+    monkeypatch.setattr(landing, "PART_BYTES", 300)
+    records = [{"id": number} for number in range(200)]
+    lines = [json.dumps(record) + "\r\n \t" * (record["id"] % 3) for record in records]
+    bodies = [
+        *("\n".join(lines), "\n".join(["{", *lines, '{"id": 1},', "\r\r"]), "[1]\n" * 200),
+        "\n".join([*lines[:9], "\n" * 700, json.dumps({"issues": records}), *lines[:9]]),
+        *(json.dumps({"issues": records}, indent=1), json.dumps(records), "", '{"id": 1}\n'),
+    ]
+    (tmp_path / "in").mkdir()
+    for number, body in enumerate(bodies):
+        (tmp_path / "in" / f"{number}.json").write_text(body, newline="")
+    whole = deliveries(spark, *bodies)
+    listed = exports.list_export_folder(spark, str(tmp_path / "in"))
+    landing.land(listed if source == "files" else whole, str(tmp_path))
+
+    def described(parsed):
+        columns = ["right(file_name, 6)", "bad_line_count", "record_pos", "to_json(record)"]
+        return bag(parsed.where("record_pos > 0 OR bad_line_count > 0").selectExpr(*columns))
+
+    found = exports.read_landed_records(spark, str(tmp_path))
+    assert described(found) == described(exports.records_and_verdicts(whole))
+    split = landing.list_pieces(spark, str(tmp_path)).where("is_partial")
+    assert {row.file_name[-6] for row in split.collect()} == set("0123")
+
+
 def test_a_line_file_is_read_in_splits_and_keeps_its_positions(spark, tmp_path):
     lines = [json.dumps({"id": number}) + "\r\n \t" * (number % 3) for number in range(1, 2001)]
     (tmp_path / "large.json").write_text("\n".join(lines), newline="")

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from dueline.operators.calendars import UnreadableCalendarError, load_clock
@@ -11,7 +12,7 @@ from dueline.plans.lake import Lake
 from dueline.sources.holidays import read_lists
 from dueline.sources.schemas import HOLIDAY_FEED, HOLIDAYS
 from dueline.tracker import Tracker
-from tests.builders import fetch, frame, holiday, tuples
+from tests.builders import arrow_table, fetch, frame, holiday, tuples
 
 
 def answer(*days):
@@ -91,3 +92,13 @@ def test_a_missing_calendar_counts_as_no_holidays(spark, lake):
 def test_a_holiday_table_that_is_not_parquet_counts_as_no_holidays(spark, tmp_path):
     (tmp_path / "holidays.parquet").write_text("this is not a Parquet file")
     assert Tracker(spark, str(tmp_path)).clock.holidays == set()
+
+
+def test_one_unreadable_file_empties_the_whole_calendar_with_a_warning(spark, tmp_path, caplog):
+    folder = tmp_path / "holidays.parquet"
+    folder.mkdir()
+    pq.write_table(arrow_table(HOLIDAYS, [holiday("2026-01-01")]), folder / "sound.parquet")
+    (folder / "damaged.parquet").write_text("this is not a Parquet file")
+    tracker = Tracker(spark, str(tmp_path))
+    assert (tracker.clock.holidays, tracker.holidays.count()) == (set(), 0)
+    assert caplog.text.count("unreadable file") == 2

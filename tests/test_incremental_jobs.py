@@ -2,17 +2,21 @@ from collections import Counter
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from dueline import BusinessClock
+from dueline.catalog import check_sql
 from dueline.incremental import editions, rescore
 from dueline.incremental.arrivals import load_new_arrivals
 from dueline.incremental.current import CurrentIssues, ScoredIssues
 from dueline.incremental.history import IssueHistory
+from dueline.incremental.star import StarSchema
 from dueline.operators.scoring import silver_rows
 from dueline.sources.schemas import ISSUE_UPDATES, ISSUES
 from dueline.tracker import Tracker
-from tests.builders import bag, frame, numbered, person, record, tuples, update
+from tests.builders import arrow_table, bag, frame, numbered, person, record, tuples, update
+from tests.comparison import assert_same_rows, run_sql
 
 CLOCK = BusinessClock()
 
@@ -21,6 +25,13 @@ def feed(spark, *updates):
     return frame(spark, ISSUE_UPDATES, list(updates))
 
 
+def feed_file(folder, name, *updates):
+    """Write updates as one file of a feed, and return the feed's path."""
+    (folder / "the feed").mkdir(exist_ok=True)
+    pq.write_table(arrow_table(ISSUE_UPDATES, list(updates)), folder / "the feed" / name)
+    return str(folder / "the feed")
+
+
 def snapshot(spark, *records):
     return frame(spark, ISSUES, numbered(*records))
 
@@ -38,19 +49,41 @@ def test_late_updates_undo_neither_newer_ones_nor_deletes(spark, tmp_path):
         update(6, "restored", "2026-07-05", received="2026-07-20", status="Back"),
         update(7, None, "2026-07-20"),
     ]
-    for arrived in (early, early + late, early + late):
+    for name, arrived in {"early": early, "late": late, "empty": []}.items():
         job = CurrentIssues(spark, str(tmp_path))
         job.seed(issues)
-        load_new_arrivals(job, feed(spark, *arrived))
+        load_new_arrivals(spark, job, feed_file(tmp_path, name, *arrived))
 
     expected = [("kept", "Latest"), ("edited", "Newer"), ("restored", "Back")]
     assert bag(job.read(), "id", "status") == Counter(expected)
     assert bag(job.without_id.read(), "record_no", "update_id") == Counter([(3, None), (None, 7)])
 
 
+@pytest.mark.parametrize("name", ["issues_merge", "silver_upsert", "issue_history"])
+def test_a_later_load_takes_updates_of_any_time_of_arrival(spark, tables, tmp_path, name):
+    def load(file_name, *updates):
+        job = {
+            "issues_merge": CurrentIssues,
+            "silver_upsert": partial(ScoredIssues, score=partial(silver_rows, clock=CLOCK)),
+            "issue_history": IssueHistory,
+        }[name](spark, str(tmp_path))
+        load_new_arrivals(spark, job, feed_file(tmp_path, file_name, *updates), batch_count=1)
+        return job.read()
+
+    days = {"first": 5, "tied": 5, "earlier": 4, "later": 6, "rewritten": 3}
+    updates = [update(n, key, f"2026-07-0{day}") for n, (key, day) in enumerate(days.items())]
+    load("a", updates[0])
+    load("b", *updates[1:4])
+    loaded = load("a", updates[0], updates[4])
+    rebuilt = run_sql(check_sql(name), tables(issue_updates=updates))
+    stored_columns = [column for column in rebuilt.column_names if column in loaded.columns]
+    assert_same_rows(loaded.select(stored_columns), rebuilt.select(stored_columns))
+
+
 def test_a_stopped_upsert_shows_whole_issues_and_resumes_with_its_batch(spark, tmp_path):
-    updates = feed(
-        spark,
+    updates = feed_file(
+        tmp_path,
+        "all",
         update(1, "T-1", "2026-07-01", assignee=[person("bo"), person("cy")]),
         update(2, "T-1", "2026-07-09", assignee=[person("di")]),
         update(3, "T-3", "2026-07-09"),
@@ -66,7 +99,7 @@ def test_a_stopped_upsert_shows_whole_issues_and_resumes_with_its_batch(spark, t
     def run():
         job = ScoredIssues(spark, str(tmp_path), score)
         job.seed(snapshot(spark, record("T-1"), record("T-2")))
-        load_new_arrivals(job, updates, batch_count=2)
+        load_new_arrivals(spark, job, updates, batch_count=2)
 
     def stored():
         return sorted(tuples(ScoredIssues(spark, str(tmp_path), score).read(), "id", "assignee_id"))
@@ -114,3 +147,14 @@ def test_corrected_silver_equals_a_rebuild_when_holidays_come_and_go(spark, odd_
         silver.seed(tracker.issues, tracker.clock)
         assert silver.correct(clock).isEmpty() != expect_changes
         assert bag(silver.read()) == bag(silver_rows(tracker.issues, clock), *silver.rows.schema)
+
+
+def test_star_keys_outlast_their_facts_and_a_repeated_load(spark, tmp_path):
+    def load(*analysts):
+        star = StarSchema(spark, str(tmp_path))
+        star.load(snapshot(spark, record("T-1", assignee=list(map(person, analysts)))), CLOCK)
+        return sorted(tuples(star.read(), "assignee_id", "analyst_key", "analyst_is_new"))
+
+    assert load("cy", "di") == [("cy", 1, True), ("di", 2, True)]
+    assert load("di", "bo") == [("bo", 3, True), ("di", 2, False)]
+    assert load("di", "bo", "cy") == [("bo", 3, False), ("cy", 1, False), ("di", 2, False)]

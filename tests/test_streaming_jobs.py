@@ -113,7 +113,7 @@ def test_raw_files_replace_each_other_and_bad_ones_are_quarantined(spark, tmp_pa
         for name, body in bodies.items():
             (inbox / str(day) / name).write_text(body)
             os.utime(inbox / str(day) / name, (0, datetime(2026, 7, day).timestamp()))
-        job.start(job.watch_raw_files(str(inbox))).awaitTermination()
+        job.follow_folder(str(inbox))
         return sorted(tuples(job.read(), "file_name", "id"))
 
     first = drop(20, a=json.dumps([record("A-1")]), b=json.dumps({"issues": [record("B-1")]}))
@@ -122,3 +122,19 @@ def test_raw_files_replace_each_other_and_bad_ones_are_quarantined(spark, tmp_pa
     weeks_late = drop(1, a=json.dumps([record("A-0")]), c=json.dumps([record("C-1")]))
     assert weeks_late == [("a", "A-2"), ("c", "C-1")]
     assert tuples(job.rejected.read(), "file_name", "bad_line_count") == [("b", 1)]
+
+
+def test_overwritten_emptied_and_oddly_named_files_are_all_seen(spark, tmp_path, inbox, caplog):
+    def overwrite(**ids):
+        for name, issue_id in ids.items():
+            (inbox / name).write_text(json.dumps([record(issue_id)]) if issue_id else "")
+            os.utime(inbox / name, (0, 1_000_000))
+        job = ExportSilver(spark, str(tmp_path / "job"), BusinessClock())
+        job.follow_folder(str(inbox))
+        return sorted(tuples(job.read(), "file_name", "id"))
+
+    caplog.set_level("INFO", "dueline")
+    assert overwrite(**{".draft": "D-1"}) == []
+    assert ".draft" in caplog.text
+    assert overwrite(a="A-1", b="B-1", _c="C-1") == [("_c", "C-1"), ("a", "A-1"), ("b", "B-1")]
+    assert overwrite(a="A-22", b=None) == [("_c", "C-1"), ("a", "A-22")]
