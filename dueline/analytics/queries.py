@@ -12,14 +12,16 @@ from dueline.analytics import (
     durations,
     flow,
     lifecycle,
+    ownership,
     project_terms,
     status_changes,
 )
 from dueline.operators import calendars
 from dueline.tracker import Tracker
 
-# Default reporting dates: when the snapshot was taken, and the days that two reports cover.
+# Default reporting dates: of the snapshot, of the feed's end, and those that two reports cover.
 SNAPSHOT_AT = datetime(2026, 7, 1, tzinfo=UTC)
+FEED_END_AT = datetime(2026, 10, 1, tzinfo=UTC)
 CALENDAR_DAYS = (date(2023, 1, 1), date(2027, 12, 31))
 BACKLOG_DAYS = (date(2023, 10, 1), date(2026, 6, 30))
 
@@ -206,3 +208,17 @@ def priority_downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolutions that count as met only because their priority was lowered."""
     tracker = Tracker(spark, data_dir)
     return status_changes.saved_by_downgrade(tracker.issue_updates, tracker.clock)
+
+
+def first_response_times(
+    spark: SparkSession, data_dir: str, as_of: datetime = FEED_END_AT
+) -> DataFrame:
+    """The business hours until each issue was first taken up."""
+    tracker = Tracker(spark, data_dir)
+    return ownership.first_responses(tracker.issues, tracker.issue_updates, tracker.clock, as_of)
+
+
+def handover_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours and breaches charged to the analysts who held each issue at the time."""
+    tracker = Tracker(spark, data_dir)
+    return ownership.charge_holders(tracker.issues, tracker.issue_updates, tracker.clock)
