@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dueline.sources.filesystem import child_names
-from dueline.workspace import scratch_folder
+from dueline.workspace import scratch_folder, store
 
 _LAYOUT_PREFIX = "buckets-"
 
@@ -68,7 +68,8 @@ class DigestIndex:
 
     def unknown(self, load: DataFrame) -> DataFrame:
         """The entries that a load of ``doc_id`` and ``digest`` would add."""
-        best = load.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # Unless it is stored, Spark may join first and so send all copies of a text to one task.
+        best = store(load.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
         return best.join(self.entries.hint("merge"), "digest", "left_anti")
 
     def add(self, load: DataFrame) -> None:
