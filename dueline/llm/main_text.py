@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dueline.llm.boosting import Forest, fit_forest
+from dueline.llm.bounded import first_rows
 from dueline.llm.dom import HINT_GROUPS, TAG_GROUPS, Trees
 from dueline.llm.tasks import by_size
 
@@ -40,7 +41,7 @@ def fit(
 
     pages = labelled.select("html", "text").fillna("")
     nodes = pages.mapInArrow(examples, "features binary, label boolean")
-    sample = nodes.orderBy(F.xxhash64(F.lit(seed), "features"), "label").limit(max_nodes).toArrow()
+    sample = first_rows(nodes, max_nodes, F.xxhash64(F.lit(seed), "features"), "label").toArrow()
     rows = np.array([np.frombuffer(row, np.float32) for row in sample["features"].to_pylist()])
     return fit_forest(rows, sample["label"].to_numpy(), trees, depth, seed)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from dueline.llm.bounded import first_rows
 from dueline.llm.tasks import (
     by_size,
     count_within,
@@ -104,7 +105,7 @@ def _hot_shingles(corpus: DataFrame, words: int, min_documents: int) -> pa.Array
     postings = sample.mapInArrow(lambda rows: _postings(rows, words), "doc_id long, shingle long")
     counts = postings.groupBy("shingle").count()
     crowded = counts.where(F.col("count") > max(1, min_documents // _DOCUMENTS_PER_SAMPLE))
-    hottest = crowded.orderBy(F.desc("count"), "shingle").limit(_MAX_HOT_SHINGLES).toArrow()
+    hottest = first_rows(crowded, _MAX_HOT_SHINGLES, -F.col("count"), "shingle").toArrow()
     return hottest.sort_by("count")["shingle"].combine_chunks()
 
 
