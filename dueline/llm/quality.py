@@ -4,6 +4,9 @@ A text is covered by overlapping chunks. Learned filters slide over the embedded
 and keep their strongest response. A hidden layer judges the chunk from those, and the mean over
 all chunks becomes one probability. As it needs no vocabulary, one network serves every language.
 
+The filters are too narrow to see a word being repeated. So a byte is shown to them as an *echo*
+where it completes eight bytes that its chunk also had shortly before.
+
 A null text is the empty one, which is a chunk of padding and has a score like any other.
 """
 
@@ -16,12 +19,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dueline.llm.tasks import by_size, count_within, text_bytes, texts
+from dueline.llm.bounded import first_rows
+from dueline.llm.tasks import by_size, count_within, eight_bytes_at, text_bytes, texts
 
 CHUNK_BYTES = 128
 CHUNK_STEP = 112
 
-_PADDING = 256
+# The input symbols are the 256 bytes and these two.
+_PADDING, _ECHO, _SYMBOLS = 256, 257, 258
+_ECHO_REACH = 24
 _EMBEDDING_SIZE = 8
 _FILTER_WIDTH = 5
 _FILTERS = 32
@@ -52,7 +58,7 @@ def fit(
     labels: DataFrame,
     max_texts: int = 4000,
     max_chunks: int = 24,
-    steps: int = 700,
+    steps: int = 500,
     seed: int = 0,
 ) -> Network:
     """Train a network on a bounded sample of the labelled documents.
@@ -71,7 +77,7 @@ def fit(
     """
     usable = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
     present = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_texts)
+    chosen = first_rows(present, max_texts, F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
 
     def draw_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
@@ -113,6 +119,12 @@ def cut_into_chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = offsets[owner] + np.minimum(count_within(counts) * CHUNK_STEP, last_starts[owner])
     padded = np.pad(data, (0, CHUNK_BYTES))
     chunks = sliding_window_view(padded, CHUNK_BYTES)[starts].astype(np.uint16)
+    hashes = (eight_bytes_at(padded) * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.uint32)
+    grams = np.ascontiguousarray(sliding_window_view(hashes, CHUNK_BYTES - 7)[starts].T)
+    is_echo = np.zeros(grams.shape, bool)
+    for distance in range(1, _ECHO_REACH + 1):
+        is_echo[distance:] |= grams[distance:] == grams[:-distance]
+    chunks[:, 7:][is_echo.T] = _ECHO
     chunks[np.arange(CHUNK_BYTES) >= lengths[owner, None]] = _PADDING
     return chunks, counts
 
@@ -163,7 +175,7 @@ def gradient(network: Network, chunks: np.ndarray, labels: np.ndarray) -> Networ
     d_patches = (d_pooled[:, :, None] * network.filters.T).reshape(-1, _EMBEDDING_SIZE)
     symbols = symbols.ravel().astype(np.intp)
     return Network(
-        embedding=np.column_stack([np.bincount(symbols, d, _PADDING + 1) for d in d_patches.T]),
+        embedding=np.column_stack([np.bincount(symbols, d, _SYMBOLS) for d in d_patches.T]),
         filters=np.einsum("cfp,cf->pf", patches, d_pooled),
         hidden=pooled.T @ d_hidden,
         hidden_bias=d_hidden.sum(axis=0),
@@ -180,7 +192,7 @@ def initial_network(random: np.random.Generator) -> Network:
 
     patch_size = _FILTER_WIDTH * _EMBEDDING_SIZE
     return Network(
-        embedding=normal(_PADDING + 1, _EMBEDDING_SIZE, 0.3),
+        embedding=normal(_SYMBOLS, _EMBEDDING_SIZE, 0.3),
         filters=normal(patch_size, _FILTERS, patch_size**-0.5),
         hidden=normal(_FILTERS, _HIDDEN_SIZE, _FILTERS**-0.5),
         hidden_bias=np.zeros(_HIDDEN_SIZE, np.float32),

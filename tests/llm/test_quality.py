@@ -26,6 +26,11 @@ def test_overlapping_chunks_cover_every_byte():
         assert set(own[own < 256].tolist()) == set(range(length))
 
 
+def test_only_bytes_that_complete_a_repeat_are_shown_as_echoes():
+    (chunk,), _ = quality.cut_into_chunks(pa.array(["buy now buy now buy it"]))
+    assert "".join("*" if symbol > 256 else chr(symbol) for symbol in chunk[:22]) == "buy now buy now*****it"
+
+
 def test_gradient_equals_finite_differences(network):
     source = random.Random(11)
     texts, labels = pa.array([source.randbytes(200) for _ in range(4)]), np.array([0, 1, 1, 0])
