@@ -36,7 +36,7 @@ _SEQUENCES = pa.schema(
     }
 )
 _SEQUENCES_PER_TASK = 2**32
-_TEXT_BYTES_AT_ONCE = 2**20
+_TEXT_BYTES_AT_ONCE = 2**21
 
 
 class Piece(NamedTuple):
@@ -75,9 +75,9 @@ def pack(
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, ending = encoder(vocabulary.value), id_bytes([end_id])
         tokenized = (
-            (row["doc_id"], encode(row["text"]) + ending)
-            for batch in by_size(batches, "text", _TEXT_BYTES_AT_ONCE)
-            for row in batch.to_pylist()
+            (doc_id, ids + ending)
+            for lot in map(pa.RecordBatch.to_pydict, by_size(batches, "text", _TEXT_BYTES_AT_ONCE))
+            for doc_id, ids in zip(lot["doc_id"], encode(lot["text"]), strict=True)
         )
         next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         pool_bytes = sequences_per_pool * capacity * BYTES_PER_ID

@@ -4,10 +4,14 @@ import os
 import re
 import struct
 from collections.abc import Callable, Sequence
-from functools import partial
+from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from dueline.llm.tasks import text_bytes
+
 BYTES_PER_ID = 4
 
 _MAX_REMEMBERED_WORDS = 600_000
@@ -28,41 +32,60 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ``id_bytes``, with no special tokens added.
+def encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their ``id_bytes``, with no special tokens added.
 
     A tokenizer that folds case, drops white space and parts letters from punctuation gives a word
     the same ids wherever it stands. Encoding each distinct word once is then several times faster.
     """
-    by_words, plain = _WordMemory(tokenizer).encode, partial(_encode_plainly, tokenizer)
-    return by_words if by_words(_PROBE.encode()) == plain(_PROBE.encode()) else plain
+
+    def plain(texts: list[bytes]) -> list[bytes]:
+        return [_encode_plainly(tokenizer, text) for text in texts]
+
+    by_words, probe = _WordMemory(tokenizer).encode, [_PROBE.encode()]
+    return by_words if by_words(probe) == plain(probe) else plain
 
 
 def _encode_plainly(tokenizer: Tokenizer, text: bytes) -> bytes:
     return id_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
 
-class _WordMemory(dict):
+class _WordMemory:
     """The ids of words. Frequent words come early, so a full memory just takes no more."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self._tokenizer = tokenizer
         self._model = tokenizer.model
+        self._known: dict[bytes, bytes] = {}
         added = tokenizer.get_added_tokens_decoder().values()
         self._delicate = (*_ACCENT_BYTES, *(token.content.encode().lower() for token in added))
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        simplified = pa.array(map(self._simplify, texts), pa.binary()).view(pa.string())
+        words = pc.ascii_split_whitespace(simplified)
+        coded = words.values.view(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = list(map(self._known.get, distinct))
+        # Doing one kind of word after the other keeps the tokenizer's tables in the cache.
+        unknown = [at for at, known in enumerate(ids) if known is None]
+        for at in sorted(unknown, key=lambda at: distinct[at].isalpha()):
+            ids[at] = self._learn(distinct[at])
+        in_place = pa.array(ids, pa.large_binary()).take(coded.indices)
+        data, offsets = text_bytes(in_place)
+        return [data[start:end].tobytes() for start, end in pairwise(offsets[words.offsets])]
+
+    def _simplify(self, text: bytes) -> bytes:
+        """A text with the same ids and fewer distinct words."""
         folded = text.lower()
-        if not any(part in folded for part in self._delicate):
-            text = _MARK_AFTER_LETTER.sub(rb" \g<0>", folded)
-        return b"".join(map(self.__getitem__, text.split()))
+        if any(part in folded for part in self._delicate):
+            return text
+        return _MARK_AFTER_LETTER.sub(rb" \g<0>", folded)
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _learn(self, word: bytes) -> bytes:
         if word.isalpha() and word.islower():
             ids = id_bytes([token.id for token in self._model.tokenize(word.decode())])
         else:
             ids = _encode_plainly(self._tokenizer, word)
-        if len(self) < _MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_LENGTH:
-            self[word] = ids
+        if len(self._known) < _MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_LENGTH:
+            self._known[word] = ids
         return ids

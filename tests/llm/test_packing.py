@@ -24,12 +24,13 @@ def cost(length: int) -> float:
 @pytest.mark.parametrize("name", [WORD_LEVEL, "byte_bpe_50k.json"])
 def test_remembering_words_never_changes_the_ids(name):
     tokenizer, source = Tokenizer.from_file(tokenizer_path(name)), random.Random(9)
-    encode = encoder(tokenizer)
     parts = [*"aJIsT'.,!?#<|>=1 \t\n\x0b\x1c\x85\xa0 ̸̌̇ÉΣİß😀中\0", "'ll", "the"]
     parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
-    for _ in range(5000):
-        text = "".join(source.choices(parts, k=source.randrange(12)))
-        assert encode(text.encode()) == id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+    encode = encoder(tokenizer)
+    for count in (0, 1, 2500, 2500):
+        texts = ["".join(source.choices(parts, k=source.randrange(12))) for _ in range(count)]
+        expected = [id_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert encode([text.encode() for text in texts]) == expected
 
 
 @settings(deadline=None, database=None)
