@@ -70,6 +70,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -152,7 +153,7 @@ def _blocks(page: str) -> Iterator[tuple[str, int, str, str | None]]:
     link_depth = -1
     while match := _MARKUP.search(page, position):
         if match.start() > position:
-            pieces.append(html.unescape(page[position : match.start()]))
+            pieces.append(_decode(page[position : match.start()]))
             linked += len(pieces[-1]) * (link_depth >= 0)
         position = match.end()
         is_end, tag, attributes = match.groups("")
@@ -168,5 +169,10 @@ def _blocks(page: str) -> Iterator[tuple[str, int, str, str | None]]:
             link_depth = 0 if "href" in attributes.lower() else -1
         elif tag in _END_OF_UNREAD and not is_end and not attributes.endswith("/"):
             position = _END_OF_UNREAD[tag].search(page, position).end()
-    pieces.append(html.unescape(page[position:]))
+    pieces.append(_decode(page[position:]))
     yield " ".join("".join(pieces).split()), linked, "", None
+
+
+def _decode(text: str) -> str:
+    # Python refuses to read a number of thousands of digits.
+    return html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text

@@ -51,7 +51,8 @@ _DAY_AND_MONTH = f"(?:{_DAY}[-./]?{_MONTH}|{_MONTH}[-./]?{_DAY})"
 _DATES = [
     (re.compile(f"(?=({_YEAR}))"), 150),
     (re.compile(f"(?=({_DAY_AND_MONTH}[-./]?[0-9]{{2}}))"), 2 * 366 * 100),
-    (re.compile(f"(?=({_DAY_AND_MONTH}[-./]?{_YEAR}|{_YEAR}[-./]?{_DAY_AND_MONTH}))"), 4 * 366 * 150),
+    (re.compile(f"(?=({_DAY_AND_MONTH}[-./]?{_YEAR}))"), 2 * 366 * 150),
+    (re.compile(f"(?=({_YEAR}[-./]?{_DAY_AND_MONTH}))"), 2 * 366 * 150),
 ]
 _REPEAT = re.compile(r"(.{1,32}?)\1++", re.DOTALL)
 _ALPHABETS = [
@@ -74,22 +75,23 @@ class Segment(NamedTuple):
 
 def cheapest_segments(value: str, word_ranks: Mapping[str, int]) -> list[Segment]:
     """The segments that cover ``value`` with the fewest bits in total."""
-    ending_at = defaultdict(list)
-    for segment in possible_segments(value, word_ranks):
-        ending_at[segment.end].append(segment)
-    least_bits, last = [0.0], [None]
+    ending_at, per_character = defaultdict(list), brute_force_bits(value)
+    for match in matches(value, word_ranks):
+        ending_at[match.end].append(match)
+    # The least cost of each prefix, and the match that it ends in unless that is brute force.
+    least_bits, last_match = [0.0], {}
     for end in range(1, len(value) + 1):
-        best = min(ending_at.pop(end), key=lambda segment: least_bits[segment.start] + segment.bits)
-        least_bits.append(least_bits[best.start] + best.bits)
-        last.append(best)
+        least_bits.append(least_bits[-1] + per_character)
+        for match in ending_at.pop(end, ()):
+            if least_bits[match.start] + match.bits < least_bits[end]:
+                least_bits[end], last_match[end] = least_bits[match.start] + match.bits, match
 
     segments, end = [], len(value)
     while end:
-        segment, end = last[end], last[end].start
-        if segments and segment.pattern == segments[-1].pattern == BRUTE_FORCE:
-            following = segments.pop()
-            segment = segment._replace(end=following.end, bits=segment.bits + following.bits)
-        segments.append(segment)
+        start = next(at for at in range(end, -1, -1) if at in last_match or at == 0)
+        guessed = Segment(BRUTE_FORCE, start, end, (end - start) * per_character)
+        segments.append(last_match.get(end, guessed))
+        end = segments[-1].start
     return segments[::-1]
 
 
@@ -98,14 +100,15 @@ def guess_bits(value: str, word_ranks: Mapping[str, int]) -> float:
     return sum(segment.bits for segment in cheapest_segments(value, word_ranks))
 
 
-def possible_segments(value: str, word_ranks: Mapping[str, int]) -> Iterator[Segment]:
-    """Every match in ``value``, and every single character by brute force."""
-    matches = (_words(value, word_ranks), _dates(value), _repeats(value, word_ranks), _walks(value))
-    for match in chain(*matches):
-        yield match._replace(bits=match.bits + _BITS_PER_MATCH)
-    alphabet = sum(size for pattern, size in _ALPHABETS if pattern.search(value))
-    for start in range(len(value)):
-        yield Segment(BRUTE_FORCE, start, start + 1, math.log2(alphabet))
+def matches(value: str, word_ranks: Mapping[str, int]) -> Iterator[Segment]:
+    """Every word, date, repeat and walk in ``value``."""
+    kinds = (_words(value, word_ranks), _dates(value), _repeats(value, word_ranks), _walks(value))
+    return (match._replace(bits=match.bits + _BITS_PER_MATCH) for match in chain(*kinds))
+
+
+def brute_force_bits(value: str) -> float:
+    """The cost of one character, among all of the kinds that ``value`` uses."""
+    return math.log2(sum(size for pattern, size in _ALPHABETS if pattern.search(value)) or 1)
 
 
 def _words(value: str, word_ranks: Mapping[str, int]) -> Iterator[Segment]:

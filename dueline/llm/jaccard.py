@@ -17,7 +17,7 @@ shingles of them all. A row with a null id links with nothing and has no set.
 from fractions import Fraction
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dueline.llm.shingles import SIGNATURE_WORDS, ranked_sets
@@ -174,8 +174,8 @@ class JaccardJoin:
     def _similar(self, pairs: DataFrame) -> DataFrame:
         """Of pairs of entries ``x`` and ``y``, those whose overlaps in all fragments add up."""
         shared, union = self._shared, self._union
-        flipped = (f"bit_count(x.signature[{i}] ^ y.signature[{i}])" for i in range(SIGNATURE_WORDS))
-        difference = " + ".join(["x.unshared", "y.unshared", *flipped])
+        flips = (f"bit_count(x.signature[{i}] ^ y.signature[{i}])" for i in range(SIGNATURE_WORDS))
+        difference = " + ".join(["x.unshared", "y.unshared", *flips])
         candidates = (
             pairs.where("x.size <= y.reach AND y.size <= x.reach")
             .where(f"({difference}) * {union + shared} <= (x.size + y.size) * {union - shared}")

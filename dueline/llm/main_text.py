@@ -33,7 +33,7 @@ def fit(
         for batch in by_size(batches, "html", _HTML_BYTES_AT_ONCE):
             nodes = _Nodes(batch["html"].to_pylist())
             lines = [set(text.split("\n")) - {""} for text in batch["text"].to_pylist()]
-            is_main = [text in lines[page] for text, page in zip(nodes.text, nodes.page, strict=True)]
+            is_main = [nodes.text[at] in lines[page] for at, page in enumerate(nodes.page)]
             holds_main = nodes.in_subtree(np.array(is_main)) > 0
             rows = nodes.choices[(holds_main | nodes.is_root)[nodes.parent[nodes.choices]]]
             features = pa.array(list(map(bytes, nodes.features(rows))), pa.binary())

@@ -33,7 +33,8 @@ def made_up_pages(spark: SparkSession, count: int = 3000) -> DataFrame:
             for _ in range(5000)
         ]
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([_Page(n, words).row() for n in batch["id"].to_pylist()])
+            rows = [_Page(seed, words).row() for seed in batch["id"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows)
 
     return spark.range(count).mapInArrow(make, "html string, text string")
 
@@ -122,7 +123,8 @@ class _Page:
         return self._box("menu", self._links(2))
 
     def _header(self) -> str:
-        name = self._in_any("div div p h1", self._link(3) if self._chance(0.6) else self._words(1, 3))
+        site = self._link(3) if self._chance(0.6) else self._words(1, 3)
+        name = self._in_any("div div p h1", site)
         return self._box("header", name + self._some(0.5, self._menu, lambda: self._remark(3, 12)))
 
     def _footer(self) -> str:
@@ -171,7 +173,8 @@ class _Page:
 
     def _paragraph(self) -> str:
         text = self._main_words(1, 12) if self._chance(0.2) else self._main_words(10, 200)
-        return f"{text}<br>" if self._paragraph_tag == "br" else self._in_any(self._paragraph_tag, text)
+        tag = self._paragraph_tag
+        return f"{text}<br>" if tag == "br" else self._in_any(tag, text)
 
     def _insert(self) -> str:
         """Furniture inside the article, which its markup or its links give away."""
@@ -213,5 +216,5 @@ class _Page:
             body = self._several(lambda: self._in_any("div section", passage()), 2, 4)
         else:
             body = self._box("content", passage()) if self._chance(0.25) else passage()
-        tail = self._some(0.12, self._insert, lambda: self._comments(is_marked=True))
-        return head + body + tail if self._chance(0.06) else self._box("content", head + body + tail)
+        whole = head + body + self._some(0.12, self._insert, lambda: self._comments(is_marked=True))
+        return whole if self._chance(0.06) else self._box("content", whole)

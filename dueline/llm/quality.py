@@ -38,8 +38,10 @@ _CHUNKS_PER_STEP = 5
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.02
 
-_TEXT_BYTES_AT_ONCE = 2**18
-_CHUNKS_AT_ONCE = 24
+_TEXT_BYTES_AT_ONCE = 2**20
+_CHUNKS_AT_ONCE = 1200
+# The filters' responses to this many chunks fit in the processor's cache.
+_CHUNKS_IN_CACHE = 24
 
 
 class Network(NamedTuple):
@@ -81,11 +83,10 @@ def fit(
 
     def draw_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
-            chunks, counts = cut_into_chunks(batch["text"])
-            drawn = [
-                own[np.linspace(0, len(own) - 1, min(len(own), max_chunks)).astype(int)].tobytes()
-                for own in np.split(chunks, np.cumsum(counts)[:-1])
-            ]
+            chunks, drawn = Chunks(batch["text"]), []
+            for first, count in zip(chunks.firsts, chunks.counts, strict=True):
+                spaced = np.linspace(0, count - 1, min(count, max_chunks)).astype(int)
+                drawn.append(chunks.symbols(first + spaced).tobytes())
             yield batch.drop_columns("text").append_column("chunks", pa.array(drawn, pa.binary()))
 
     labelled = texts(documents).join(F.broadcast(chosen), "doc_id")
@@ -109,36 +110,48 @@ def score(network: Network, text: Column | str = "text") -> Column:
     return quality_score(F.coalesce(text, F.lit("")))
 
 
-def cut_into_chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The chunks of all texts, and how many each has. A text's last chunk ends where it does."""
-    data, offsets = text_bytes(column)
-    lengths = np.diff(offsets)
-    last_starts = np.maximum(lengths - CHUNK_BYTES, 0)
-    counts = -(-last_starts // CHUNK_STEP) + 1
-    owner = np.repeat(np.arange(len(counts)), counts)
-    starts = offsets[owner] + np.minimum(count_within(counts) * CHUNK_STEP, last_starts[owner])
-    padded = np.pad(data, (0, CHUNK_BYTES))
-    chunks = sliding_window_view(padded, CHUNK_BYTES)[starts].astype(np.uint16)
-    hashes = (eight_bytes_at(padded) * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.uint32)
-    grams = np.ascontiguousarray(sliding_window_view(hashes, CHUNK_BYTES - 7)[starts].T)
-    is_echo = np.zeros(grams.shape, bool)
-    for distance in range(1, _ECHO_REACH + 1):
-        is_echo[distance:] |= grams[distance:] == grams[:-distance]
-    chunks[:, 7:][is_echo.T] = _ECHO
-    chunks[np.arange(CHUNK_BYTES) >= lengths[owner, None]] = _PADDING
-    return chunks, counts
+class Chunks:
+    """The chunks of a column of texts, numbered throughout. A text's last ends where it does.
+
+    Attributes:
+        counts: How many chunks each text has.
+        firsts: The number of each text's first chunk.
+    """
+
+    def __init__(self, column: pa.Array):
+        data, offsets = text_bytes(column)
+        lengths = np.diff(offsets)
+        last_starts = np.maximum(lengths - CHUNK_BYTES, 0)
+        self.counts = -(-last_starts // CHUNK_STEP) + 1
+        self.firsts = np.cumsum(self.counts) - self.counts
+        owner = np.repeat(np.arange(len(lengths)), self.counts)
+        within = np.minimum(count_within(self.counts) * CHUNK_STEP, last_starts[owner])
+        self._starts, self._text_lengths = offsets[owner] + within, lengths[owner]
+        self._windows = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)
+
+    def symbols(self, numbers: slice | np.ndarray = slice(None)) -> np.ndarray:
+        """The network's input for the chosen chunks, a row for each."""
+        chunks = self._windows[self._starts[numbers]]
+        hashes = eight_bytes_at(np.pad(chunks.ravel(), (0, 7))) * np.uint64(0x9E3779B97F4A7C15)
+        grams = (hashes >> 32).astype(np.uint32).reshape(chunks.shape)[:, :-7].T.copy()
+        is_echo = np.zeros(grams.shape, bool)
+        for distance in range(1, _ECHO_REACH + 1):
+            is_echo[distance:] |= grams[distance:] == grams[:-distance]
+        chunks = chunks.astype(np.uint16)
+        chunks[:, 7:][is_echo.T] = _ECHO
+        chunks[np.arange(CHUNK_BYTES) >= self._text_lengths[numbers, None]] = _PADDING
+        return chunks
 
 
 def probabilities(network: Network, column: pa.Array) -> np.ndarray:
     """The score of each text of a non-empty column."""
-    chunks, counts = cut_into_chunks(column)
-    # Few chunks at a time keep the filters' responses in the processor's cache.
-    pooled = [
-        _responses(network, chunks[first : first + _CHUNKS_AT_ONCE]).max(axis=0)
-        for first in range(0, len(chunks), _CHUNKS_AT_ONCE)
-    ]
-    verdicts = _judge(network, np.concatenate(pooled)) @ network.output
-    means = np.add.reduceat(verdicts, np.cumsum(counts) - counts, dtype=float) / counts
+    chunks, verdicts = Chunks(column), []
+    for first in range(0, chunks.counts.sum(), _CHUNKS_AT_ONCE):
+        symbols = chunks.symbols(slice(first, first + _CHUNKS_AT_ONCE))
+        lots = np.split(symbols, range(_CHUNKS_IN_CACHE, len(symbols), _CHUNKS_IN_CACHE))
+        pooled = np.concatenate([_responses(network, lot).max(axis=0) for lot in lots])
+        verdicts.append(_judge(network, pooled) @ network.output)
+    means = np.add.reduceat(np.concatenate(verdicts), chunks.firsts, dtype=float) / chunks.counts
     return _sigmoid(means + network.output_bias)
 
 

@@ -23,7 +23,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest quantized inner product."""
-    vectors = top_k.quantized_terms(read(spark, data_dir, "embeddings"), "vec_id", "embedding", 1024)
+    embeddings = read(spark, data_dir, "embeddings")
+    vectors = top_k.quantized_terms(embeddings, "vec_id", "embedding", scale=1024)
     found = top_k.top_k(vectors.where("id % 100 = 0"), vectors, 10, exclude_own_id=True)
     return found.withColumnRenamed("id", "vec_id")
 

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,7 +33,7 @@ def test_the_index_outlives_its_catalog_entry_and_a_repeated_load_adds_nothing(s
     assert load([(1, "a"), (2, "a"), (3, "b")], buckets=2) == [(2, "a"), (3, "b")]
     for _ in range(2):
         assert load([(7, "a"), (8, "c"), (9, "c")], buckets=5) == [(9, "c")]
-    files = [pq.read_table(path)["digest"].to_pylist() for path in Path(tmp_path).rglob("*.parquet")]
+    files = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.rglob("*.parquet")]
     assert sum(map(len, files)) == 3
     assert all(file == sorted(file) for file in files)
 

@@ -59,6 +59,7 @@ def model(spark):
         ('<TITLE>no</TITLE><DIV title="1 > 0">1 < 2</span></div></div>tail', ["1 < 2", "tail"]),
         ("<ul><li>a<li>b</ul><svg/><p>c<!-- never closed <p>d", ["a", "b", "c"]),
         ("<p>a</p><div class='never closed", ["a"]),
+        pytest.param("&#xD800;&#" + "9" * 5000, ["\ufffd\ufffd"], id="impossible references"),
     ],
 )
 def test_blocks_of_odd_markup(page, blocks):

@@ -31,7 +31,8 @@ def assert_meets_targets(found: list, rows: list[tuple], budget: float) -> None:
         (doc_id, len(words_of(text))) for doc_id, text, _ in rows
     )
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.copies <= 3
         taken[row.source] += row.copies * row.size
     assert all(abs(taken[key] - targets[key]) <= largest[key] / 2 + 1e-6 for key in sizes)

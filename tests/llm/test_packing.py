@@ -29,8 +29,8 @@ def test_remembering_words_never_changes_the_ids(name):
     encode = encoder(tokenizer)
     for count in (0, 1, 2500, 2500):
         texts = ["".join(source.choices(parts, k=source.randrange(12))) for _ in range(count)]
-        expected = [id_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
-        assert encode([text.encode() for text in texts]) == expected
+        expected = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        assert encode([text.encode() for text in texts]) == list(map(id_bytes, expected))
 
 
 @settings(deadline=None, database=None)
@@ -39,7 +39,7 @@ def test_the_fewest_sequences_hold_every_token_once(lengths):
     sequences = balance(lengths, 100, cost)
     assert len(sequences) == -(-sum(lengths) // 100)
     assert all(0 < sum(piece.length for piece in pieces) <= 100 for pieces in sequences)
-    tokens = [(key, start + i) for pieces in sequences for key, start, n in pieces for i in range(n)]
+    tokens = [(key, start + i) for own in sequences for key, start, n in own for i in range(n)]
     assert sorted(tokens) == [(key, at) for key, n in enumerate(lengths) for at in range(n)]
 
 

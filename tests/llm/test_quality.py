@@ -20,15 +20,16 @@ def network():
 
 def test_overlapping_chunks_cover_every_byte():
     lengths = [0, 1, 127, 128, 129, 240, 241, 255]
-    chunks, counts = quality.cut_into_chunks(pa.array([b"skip", *map(bytes, map(range, lengths))])[1:])
-    assert counts.tolist() == [1, 1, 1, 1, 2, 2, 3, 3]
-    for length, own in zip(lengths, np.split(chunks, np.cumsum(counts)[:-1]), strict=True):
+    chunks = quality.Chunks(pa.array([b"skip", *map(bytes, map(range, lengths))])[1:])
+    assert chunks.counts.tolist() == [1, 1, 1, 1, 2, 2, 3, 3]
+    for length, own in zip(lengths, np.split(chunks.symbols(), chunks.firsts[1:]), strict=True):
         assert set(own[own < 256].tolist()) == set(range(length))
 
 
 def test_only_bytes_that_complete_a_repeat_are_shown_as_echoes():
-    (chunk,), _ = quality.cut_into_chunks(pa.array(["buy now buy now buy it"]))
-    assert "".join("*" if symbol > 256 else chr(symbol) for symbol in chunk[:22]) == "buy now buy now*****it"
+    (chunk,) = quality.Chunks(pa.array(["buy now buy now buy it"])).symbols()
+    shown = "".join("*" if symbol > 256 else chr(symbol) for symbol in chunk[:22])
+    assert shown == "buy now buy now*****it"
 
 
 def test_gradient_equals_finite_differences(network):
@@ -38,7 +39,7 @@ def test_gradient_equals_finite_differences(network):
     def loss() -> float:
         return -np.log(np.abs(1 - labels - quality.probabilities(network, texts))).mean()
 
-    slopes = quality.gradient(network, quality.cut_into_chunks(texts)[0], labels)
+    slopes = quality.gradient(network, quality.Chunks(texts).symbols(), labels)
     for weights, slope in zip(network, slopes, strict=True):
         nudge, before = np.random.default_rng(1).normal(0, 1e-8, weights.shape), loss()
         weights += nudge

@@ -10,14 +10,18 @@ import pytest
 from dueline.llm import queries, secret_scan
 from dueline.llm.guess_cost import (
     COMMON_PASSWORDS,
+    Segment,
+    brute_force_bits,
     cheapest_segments,
     guess_bits,
-    possible_segments,
+    matches,
 )
 from tests.llm.corpus import documents
 
 WORDS = {word: rank for rank, word in enumerate(COMMON_PASSWORDS, 1)}
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def fixed_spans(text: str) -> list[tuple]:
@@ -51,7 +55,8 @@ def test_segments(value, patterns):
 
 def test_no_segmentation_is_cheaper():
     def least(value: str) -> float:
-        segments = list(possible_segments(value, WORDS))
+        segments = [Segment("", at, at + 1, brute_force_bits(value)) for at in range(len(value))]
+        segments += matches(value, WORDS)
 
         @cache
         def totals(start: int) -> set[float]:
@@ -110,7 +115,8 @@ def test_words_of_the_corpus_are_no_secrets(spark):
     given = documents(spark, [(1, "pwd: Vergessen"), (None, "vergessen pwd: hqzvkwpxj"), (3, None)])
     found = secret_scan.findings(secret_scan.likely_words(given))
     redacted = given.select("doc_id", secret_scan.redact(given.text, found))
-    assert dict(redacted.collect()) == {1: "pwd: Vergessen", None: "vergessen pwd: [secret]", 3: None}
+    expected = {1: "pwd: Vergessen", None: "vergessen pwd: [secret]", 3: None}
+    assert dict(redacted.collect()) == expected
 
 
 def test_overlapping_findings_are_masked_once(spark):

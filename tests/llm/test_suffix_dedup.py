@@ -52,7 +52,9 @@ def test_multikey_quicksort_sorts(rows):
     assert keys[order].tolist() == sorted(rows)
 
 
-@pytest.mark.parametrize(("window", "runs_per_bucket"), [(100, 100_000), (100, 20), (24, 60), (16, 500)])
+@pytest.mark.parametrize(
+    ("window", "runs_per_bucket"), [(100, 100_000), (100, 20), (24, 60), (16, 500)]
+)
 def test_equals_brute_force_wherever_the_splitters_fall(spark, window, runs_per_bucket):
     rows = tangled_corpus(window)
     found = cleaned(spark, rows, min_length=window, runs_per_bucket=runs_per_bucket)
@@ -62,7 +64,8 @@ def test_equals_brute_force_wherever_the_splitters_fall(spark, window, runs_per_
 def test_very_long_texts_are_searched_to_their_ends(spark):
     source = random.Random(1)
     long = prose(source, 70_000)
-    rows = [(1, long + long[1000:1200]), (2, long[60_000:140_000] + "!" + long[-150:]), (3, "z" * 300_000)]
+    rows = [(1, long + long[1000:1200]), (2, long[60_000:140_000] + "!" + long[-150:])]
+    rows.append((3, "z" * 300_000))
     assert cleaned(spark, rows) == brute_force(rows, 100)
 
 

@@ -66,7 +66,8 @@ def test_dense_vectors_with_odd_rows(spark, tmp_path):
 def test_fewer_candidates_than_k_and_none(spark):
     rows, nothing = [(1, [0], [2]), (2, [0], [-3])], frame(spark, [], SPARSE)
     given = frame(spark, rows, SPARSE)
-    assert sorted(top_k(given, given, exclude_own_id=True).collect()) == [(1, 1, 2, -6), (2, 1, 1, -6)]
+    found = top_k(given, given, exclude_own_id=True)
+    assert sorted(found.collect()) == [(1, 1, 2, -6), (2, 1, 1, -6)]
     assert top_k(given, nothing).collect() == top_k(nothing, given).collect() == []
 
 
