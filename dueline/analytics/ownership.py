@@ -89,7 +89,7 @@ def charge_holders(
 def _resolved_spans(
     issues: DataFrame, updates: DataFrame, clock: BusinessClock, policy: SlaPolicy
 ) -> DataFrame:
-    """The resolved pairs of the current records as clock readings, with their first and last lead."""
+    """The current records' resolved pairs as clock readings, with their first and last lead."""
     # In a struct, a null lead can be told from a missing record.
     lead = F.struct(F.get("assignee.id", 0).alias("id"))
     update_order = F.when(F.isnotnull("update_id"), F.struct(*timeline.UPDATE_ORDER))

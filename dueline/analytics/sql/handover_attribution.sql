@@ -15,7 +15,8 @@ holdings AS (
         span_hours > sla_expected_hours AS is_breach
     FROM {{standard_time}}
 ), spans AS (
-    SELECT *, greatest(created_at, valid_from) AS span_start, least(resolved_at, valid_to) AS span_end
+    SELECT *, greatest(created_at, valid_from) AS span_start,
+        least(resolved_at, valid_to) AS span_end
     FROM judged JOIN holdings USING (id)
 )
 SELECT holder AS assignee_id,

@@ -30,8 +30,9 @@ def parse_timestamp(text: Column) -> Column:
     instant = F.replace(text, F.lit("Z")).try_cast("timestamp")
     # The cast knows offsets up to 18 hours, and wider ones are subtracted here.
     wall_time = F.regexp_replace(text, _WIDE_OFFSET, "").try_cast("timestamp")
-    offset = F.regexp_replace(text, f".*{_WIDE_OFFSET}", "$1:$2").try_cast("interval hour to minute")
-    return F.when(in_range & text.rlike(_TIMESTAMP_SHAPE), F.coalesce(instant, wall_time - offset))
+    offset = F.regexp_replace(text, f".*{_WIDE_OFFSET}", "$1:$2")
+    shifted = wall_time - offset.try_cast("interval hour to minute")
+    return F.when(in_range & text.rlike(_TIMESTAMP_SHAPE), F.coalesce(instant, shifted))
 
 
 def parse_date(text: Column) -> Column:

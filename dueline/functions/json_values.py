@@ -109,7 +109,8 @@ def _depth(value: str) -> str:
         split({braces}, ''),
         named_struct('now', 0, 'most', 0),
         (seen, brace) -> named_struct(
-            'now', seen.now + if(brace = '{{', 1, -1), 'most', greatest(seen.most, seen.now))).most"""
+            'now', seen.now + if(brace = '{{', 1, -1),
+            'most', greatest(seen.most, seen.now))).most"""
 
 
 def _replace_objects(fields: str, field: str, contents: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dueline.incremental.arrivals import SNAPSHOT_BATCH
-from dueline.operators.rows import latest_per_key
+from dueline.operators.rows import latest_per_key, union_all
 from dueline.sources.batched import BatchedTable, KeyedTable, VersionedTable
 from dueline.sources.schemas import SCORED_ISSUE, SCORED_RECORD, WHOLE_RECORD, Schema
 
@@ -26,7 +26,7 @@ def as_changes(records: DataFrame) -> DataFrame:
 
 def all_changes(issues: DataFrame, updates: DataFrame) -> DataFrame:
     """The snapshot records and updates that name an issue, as one table."""
-    return as_changes(issues).unionByName(as_changes(updates).drop("received_at")).dropna(subset="id")
+    return union_all(as_changes(issues), as_changes(updates)).where("id IS NOT NULL")
 
 
 def latest(value: Column | str) -> Column:

@@ -68,7 +68,7 @@ def holiday_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as facts and dimensions, loaded from the snapshot and then again with the change feed."""
+    """Gold as facts and dimensions, loaded from the snapshot and then with the change feed."""
     tracker, star = Tracker(spark, data_dir), StarSchema(spark, scratch_folder(spark, "star"))
     star.load(tracker.issues, tracker.clock)
     star.load(all_changes(tracker.issues, tracker.issue_updates), tracker.clock)

@@ -226,14 +226,16 @@ class VersionedTable(KeyedTable):
 
     def exchange(self, batch_id: int, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Like :meth:`merge`, and also return the rows that were replaced, from the same scan."""
-        contenders, row = self._contenders(batch_id, candidates, self.schema), F.struct(*self.schema)
+        contenders = self._contenders(batch_id, candidates, self.schema)
+        row = F.struct(*self.schema)
         contests = contenders.groupBy(*self.keys).agg(
             F.max(F.struct("_version", _BATCH, row.alias("row"))).alias("winner"),
             F.max_by(row, _BATCH).alias("holder"),
         )
         changes = checkpoint(contests.where(F.isnull(f"winner.{_BATCH}")))
-        self.replace(batch_id, changes.select("winner.row.*"))
-        return changes.select("winner.row.*"), changes.where("holder IS NOT NULL").select("holder.*")
+        winners = changes.select("winner.row.*")
+        self.replace(batch_id, winners)
+        return winners, changes.where("holder IS NOT NULL").select("holder.*")
 
     def _contenders(self, batch_id: int, candidates: DataFrame, kept: Iterable[str]) -> DataFrame:
         """The candidates, and some columns of the earlier rows of their keys."""

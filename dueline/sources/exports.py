@@ -22,7 +22,6 @@ from dueline.operators.rows import (
     explode_computed,
     latest_per_key,
     union_all,
-    use_all_cores,
 )
 from dueline.sources import landing
 from dueline.sources.raw_files import list_files, with_text

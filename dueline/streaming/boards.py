@@ -18,7 +18,7 @@ from dueline.streaming.job import StreamJob
 URGENT_PRIORITY = "High"
 
 _UPDATE = {"id": "string", "updated_at": "timestamp", "update_id": "bigint", "priority": "string"}
-_PENDING = {"assignee_id": "string", "id": "string", "priority": "string", "created_at": "timestamp"}
+_PENDING = {**dict.fromkeys(["assignee_id", "id", "priority"], "string"), "created_at": "timestamp"}
 
 
 class ComplianceBoard(StreamJob):
@@ -165,7 +165,7 @@ class OpenQueues(StreamJob):
         if self.queues.has(batch_id):
             return
         gained, lost = (
-            issues.where("created_at IS NOT NULL").withColumn("assignee_id", F.explode_outer("holders"))
+            issues.dropna(subset="created_at").withColumn("assignee_id", F.explode_outer("holders"))
             for issues in self.issues.exchange(batch_id, batch)
         )
         self.pending.replace(batch_id, gained, cleared=lost)

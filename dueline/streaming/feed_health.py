@@ -34,6 +34,7 @@ class FeedHealth(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lag = F.unix_micros("received_at") - F.unix_micros("updated_at")
+        has_bad_time = F.coalesce(F.exists("timestamps", _has_bad_time), F.lit(False))
         return stream.select(
             "update_id",
             F.date_trunc("hour", "updated_at").alias("window_start"),
@@ -41,7 +42,7 @@ class FeedHealth(StreamJob):
             (lag > LATE_AFTER_MICROS).cast("long").alias("late_count"),
             (lag / MICROS_PER_SECOND).alias("max_lag_seconds"),
             F.isnull("id").cast("long").alias("no_id_count"),
-            F.exists("timestamps", _has_bad_time).eqNullSafe(True).cast("long").alias("bad_time_count"),
+            has_bad_time.cast("long").alias("bad_time_count"),
         )
 
     def apply(self, batch_id: int, batch: DataFrame) -> None:

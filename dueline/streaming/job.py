@@ -4,7 +4,7 @@ import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from dueline.incremental.arrivals import DEFAULT_BATCH_COUNT, SNAPSHOT_BATCH
 from dueline.operators.rows import use_all_cores
@@ -46,7 +46,8 @@ class StreamJob(ABC):
         """The Parquet files that arrive in a folder, as a stream with the declared schema."""
         reader = self.spark.readStream.schema(ddl(self.input_schema))
         # By default Spark skips a file that is a week older than the newest one it has seen.
-        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.parquet(folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as "1 minute"."""

@@ -2,7 +2,6 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from dueline.session import temporary_settings
 from dueline.sources import batched
@@ -96,7 +95,7 @@ def test_exchange_also_returns_what_was_replaced_from_one_scan(spark, rows, tmp_
 
 
 def test_looking_up_ten_keys_reads_a_small_part_of_the_table(spark, open_table, rows):
-    many = spark.range(300_000).select(F.col("id").cast("string").alias("key"), F.lit(1).alias("value"))
+    many = spark.range(300_000).selectExpr("string(id) AS key", "1 AS value")
     small_files = {
         "spark.sql.shuffle.partitions": "100",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -90,10 +90,10 @@ def test_daily_backlog(spark, tables):
 
 
 def test_resolution_survival(spark, tables):
-    pairs = [span("05 08:00", "05 08:30"), span("05 08:00", "05 10:00"), span("05 08:00", "05 11:00")]
+    pairs = [span("05 08:00", end) for end in ("05 08:30", "05 10:00", "05 11:00")]
     pairs.append(pair("2026-06-30 16:00:00", "2026-07-02 09:00:00"))
-    found = analytics.resolution_survival(spark, tables(issues=numbered(record("T", timestamps=pairs))))
-    assert in_order(found) == [
+    data_dir = tables(issues=numbered(record("T", timestamps=pairs)))
+    assert in_order(analytics.resolution_survival(spark, data_dir)) == [
         ("High", 1, 4, 1, 0, pytest.approx(3 / 4)),
         ("High", 2, 3, 1, 1, pytest.approx(3 / 4 * 2 / 3)),
         ("High", 3, 1, 1, 0, 0.0),
@@ -147,7 +147,8 @@ def test_export_diff(spark, tables):
 
 
 def test_schema_drift(spark, tables):
-    bodies = ['[{"n": 1}, {"n": 2}]', '[{"n": "3", "a": {"b": null}}]', "[]", '[{"a": {"b": true}}]']
+    bodies = ['[{"n": 1}, {"n": 2}]', '[{"n": "3", "a": {"b": null}}]']
+    bodies += ["[]", '[{"a": {"b": true}}]']
     files = [delivery(day, str(day), body, f"2026-02-0{day}") for day, body in enumerate(bodies, 1)]
     found = quality.export_schema_drift(spark, tables(export_files=files))
     assert in_order(found.drop("first_seen", "last_seen")) == [
@@ -160,7 +161,8 @@ def test_schema_drift(spark, tables):
 def test_attainable_targets(spark, tables):
     pairs = [span("05 08:00", "05 09:00")] * 8 + [span("05 08:00", "05 12:10")]
     pairs += [span("05 08:00", "08 18:00"), span(None, "05 09:00")]
-    found = analytics.attainable_targets(spark, tables(issues=numbered(record("T", timestamps=pairs))))
+    data_dir = tables(issues=numbered(record("T", timestamps=pairs)))
+    found = analytics.attainable_targets(spark, data_dir)
     assert tuples(found) == [("HELP", "High", 24, 10, 90.0, 5)]
 
 
@@ -184,7 +186,8 @@ def test_priority_downgrades(spark, tables):
     updates = []
     for number, (key, end) in enumerate(ends.items()):
         lowered = {"priority": "Medium", "timestamps": [span("05 08:00", end)]}
-        updates += [update(number, key, "2026-07-01"), update(number + 9, key, "2026-07-02", **lowered)]
+        updates.append(update(number, key, "2026-07-01"))
+        updates.append(update(number + 9, key, "2026-07-02", **lowered))
     found = analytics.priority_downgrades(spark, tables(issue_updates=updates))
     assert tuples(found) == [("saved", 1, "HELP", "Medium", 30.0, 72, 24)]
 
