@@ -50,7 +50,7 @@ _SALT_BYTES = 8
 # Anchors are sought in lots of text whose positions fit in the low bits of a 32-bit hash.
 _POSITION_BITS = 18
 _WINDOWS_PER_SLICE = 2**16
-_RUNS_PER_SHIPMENT = 200_000
+_RUNS_PER_SHIPMENT = 70_000
 _RUNS_PER_SAMPLE = 512
 _TEXT_BYTES_AT_ONCE = 2**21
 
