@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dueline.operators.ordered import RunningSum, scan
+from dueline.operators.rows import broadcast_if_small, union_all
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
@@ -92,18 +93,27 @@ def rotate_perspectives(
 def _parts(turns: DataFrame, speaker: str, part_chars: int) -> DataFrame:
     """A row per ``conv_id`` and ``part``, with its ``turns`` in order."""
     order = ["is_unnumbered", "turn", "speaker", "text"]
-    distinct = turns.select(
-        F.col("conv_id").cast("long"),
+    turns = turns.select(
+        # In a struct, a null id is a key like any other.
+        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key"),
         F.col("turn").isNull().alias("is_unnumbered"),
         "turn",
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
+    )
     size = F.length("text") + _MARKUP_CHARS_PER_TURN
-    placed = scan(distinct, ["conv_id"], order, sliced=True, chars_so_far=RunningSum(size))
+    in_order = F.sort_array(F.collect_set(F.struct(*order))).alias("turns")
+
+    # Most conversations are one part and are gathered by a single shuffle.
+    sizes = turns.groupBy("key").agg(F.sum(size).alias("size"))
+    long_ones = broadcast_if_small(sizes.where(F.col("size") > part_chars).select("key"))
+    short = turns.join(long_ones, "key", "left_anti").groupBy("key").agg(in_order)
+
+    long = turns.join(long_ones, "key", "left_semi").distinct()
+    placed = scan(long, ["key"], order, sliced=True, chars_so_far=RunningSum(size))
     part = F.floor((F.col("chars_so_far") - size) / part_chars).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct(*order)))
-    return placed.groupBy("conv_id", part).agg(in_order.alias("turns"))
+    parts = union_all(short.withColumn("part", F.lit(0)), placed.groupBy("key", part).agg(in_order))
+    return parts.select("key.conv_id", "part", "turns")
 
 
 @dataclass
