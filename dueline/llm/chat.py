@@ -13,6 +13,7 @@ import base64
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -45,6 +46,9 @@ _EXAMPLES = pa.schema(
 )
 _MARKUP_CHARS_PER_TURN = 32
 _PARTS_AT_ONCE = 32
+# Much longer runs of white space exhaust the stack of the tokenizer's pattern, so they are cut.
+_MAX_SPACE = 10_000
+_ENDLESS_SPACE = re.compile(rf"(\s{{{_MAX_SPACE}}})")
 
 
 def rotate_perspectives(
@@ -136,7 +140,10 @@ class _Example:
 
 
 def _perspectives(part: dict, vocabulary: tiktoken.Encoding) -> Iterator[dict]:
-    encode = vocabulary.encode_ordinary
+    def encode(text: str) -> list[int]:
+        stretches = _ENDLESS_SPACE.split(text) if len(text) > _MAX_SPACE else [text]
+        return list(chain.from_iterable(map(vocabulary.encode_ordinary, stretches)))
+
     start_id, end_id, line_break = vocabulary.n_vocab, vocabulary.n_vocab + 1, encode("\n")
     turns = [(turn["speaker"], turn["text"], encode(turn["text"])) for turn in part["turns"]]
     for assistant in sorted({speaker for speaker, _, _ in turns} - {SYSTEM}) or [None]:

@@ -65,7 +65,7 @@ def test_a_text_cannot_forge_a_marker_token(spark):
 
 
 def test_a_long_conversation_is_cut_into_parts_that_lose_no_turn(spark):
-    texts = [f"turn {number}" for number in range(600)] + ["long " * 40_000]
+    texts = [f"turn {number}" for number in range(600)] + ["long " * 40_000, " " * 1_100_000]
     turns = [(1, number, f"speaker{number % 150}", text) for number, text in enumerate(texts)]
     found = rotated(spark, turns, part_chars=400)
     assert sorted(text for row in found for text in learned(row)) == sorted(texts)
