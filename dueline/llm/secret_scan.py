@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from dueline.llm.bounded import first_rows
 from dueline.llm.guess_cost import (
     COMMON_PASSWORDS,
     MAX_WORD_LENGTH,
@@ -69,7 +70,7 @@ def likely_words(documents: DataFrame, count: int = 30_000) -> dict[str, int]:
     words = F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")
     usable = F.length("word").between(MIN_WORD_LENGTH, MAX_WORD_LENGTH)
     counts = documents.select(words).where(usable).groupBy("word").count()
-    commonest = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(count).collect()
+    commonest = first_rows(counts.where("count > 1"), count, -F.col("count"), "word").collect()
     ranked = dict.fromkeys([*COMMON_PASSWORDS, *(row.word for row in commonest)])
     return {word: rank for rank, word in enumerate(ranked, 1)}
 
