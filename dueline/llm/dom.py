@@ -40,7 +40,7 @@ HINT_GROUPS = {
     "header": "header head hdr masthead logo brand top",
     "footer": "footer foot ftr copyright legal contentinfo colophon bottom",
     "sidebar": "sidebar side aside widget related recommended popular trending teaser rail "
-    "complementary share sharing social meta byline",
+    "teasers more complementary share sharing social meta byline",
     "notice": "cookie cookies consent gdpr notice alert modal popup dialog overlay newsletter "
     "subscribe signup login search paywall disclaimer",
     "advert": "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo",

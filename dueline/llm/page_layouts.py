@@ -23,7 +23,7 @@ _SEMANTIC_TAGS = {
 }
 
 
-def made_up_pages(spark: SparkSession, count: int = 3000) -> DataFrame:
+def made_up_pages(spark: SparkSession, count: int = 4000) -> DataFrame:
     """``count`` pages with their ``html`` and main ``text``; always the same ones."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,6 +46,7 @@ class _Page:
         self._semantic = self._random.choice((0, 0, 0.6, 1))
         self._telling = self._random.choice((0, 0.6, 1))
         self._paragraph_tag = self._random.choice(("p", "p", "p", "p", "div", "br"))
+        self._boxes_paragraphs = self._chance(0.08)
         self._main: list[str] = []
 
     def row(self) -> dict[str, str]:
@@ -142,8 +143,10 @@ class _Page:
         return f"<form>{self._some(0.5, self._title, lambda: self._remark(5, 40))}{fields}</form>"
 
     def _sidebar(self) -> str:
+        tag = self._random.choice(("div", "article", "li"))
+
         def teaser() -> str:
-            return f"<div><h4>{self._link(8)}</h4>{self._remark(6, 40)}</div>"
+            return self._in_any(tag, f"<h4>{self._link(8)}</h4>{self._remark(6, 40)}")
 
         kinds = (lambda: self._links(9), lambda: self._several(teaser, 2, 5))
         inner = self._some(0.6, self._title) + self._some(0.3, lambda: self._remark(10, 80))
@@ -162,19 +165,20 @@ class _Page:
         inner = self._some(0.6, self._title) + self._several(comment, 1, 12)
         return self._box("comment", inner + self._some(0.3, self._form), is_marked)
 
-    def _main_words(self, least: int, most: int) -> str:
+    def _main_words(self, least: int, most: int, most_linked: float = 0.4) -> str:
         text = self._words(least, most)
         self._main.append(text)
         words = text.split()
-        if len(words) > 5 and self._chance(0.25):
-            linked = self._count(1, len(words) // 3)
+        if len(words) * most_linked >= 1 and self._chance(0.25):
+            linked = self._count(1, int(len(words) * most_linked))
             return f'<a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}'
         return text
 
     def _paragraph(self) -> str:
-        text = self._main_words(1, 12) if self._chance(0.2) else self._main_words(10, 200)
+        text = self._main_words(1, 12) if self._chance(0.2) else self._main_words(10, 200, 0.7)
         tag = self._paragraph_tag
-        return f"{text}<br>" if tag == "br" else self._in_any(tag, text)
+        paragraph = f"{text}<br>" if tag == "br" else self._in_any(tag, text)
+        return self._in_any("div section", paragraph) if self._boxes_paragraphs else paragraph
 
     def _insert(self) -> str:
         """Furniture inside the article, which its markup or its links give away."""
@@ -205,10 +209,11 @@ class _Page:
 
     def _article(self) -> str:
         def passage() -> str:
-            parts = self._several(self._article_part, 1, 30) if self._chance(0.85) else ""
-            return self._paragraph() + parts
+            first = self._paragraph()
+            return first + self._some(0.8, lambda: self._several(self._article_part, 1, 30))
 
-        head = self._some(0.85, lambda: self._in_any("h1 h1 h1 h1 h2", self._main_words(1, 16)))
+        tags = "h1 " * 7 + "h2 h2 div"
+        head = self._some(0.9, lambda: self._in_any(tags, self._main_words(1, 16, most_linked=1)))
         head += self._some(0.15, lambda: self._box("sidebar", self._remark(2, 8), is_marked=True))
         if self._chance(0.15):
             head = self._box("header", head)

@@ -34,7 +34,9 @@ FIXED_PATTERNS = {
 CREDENTIAL = "credential"
 KINDS = (*FIXED_PATTERNS, CREDENTIAL)
 
-_NAME = r"(?i:pass(?:word|wd|phrase|code)|(?:\b|_)pass|pwd|secret|token|credentials?|[_ -]key|apikey)"
+_NAME = (
+    r"(?i:pass(?:word|wd|phrase|code)|(?:\b|_)pass|pwd|secret|token|credentials?|(?:[_ -]|api)key)"
+)
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
 # The places of a credential: assignments, options, addresses, headers and sentences.
 CONTEXT_PATTERNS = (
@@ -136,4 +138,5 @@ def redact(text: Column, found: Column, mask: str = "[secret]") -> Column:
     def finish(done: Column) -> Column:
         return F.concat(done["text"], text.substr(done["end"] + 1, F.length(text)))
 
-    return F.aggregate(found, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), step, finish)
+    nothing_yet = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    return F.aggregate(found, nothing_yet, step, finish)

@@ -79,7 +79,7 @@ def test_hand_written_layouts(model, layout):
 
 
 def test_held_out_layouts(spark, model):
-    pages = made_up_pages(spark, 3400).tail(400)
+    pages = made_up_pages(spark, 4400).tail(400)
     found = main_text.main_texts(model, [page.html for page in pages])
     got = {(at, line) for at, text in enumerate(found) for line in text.splitlines()}
     wanted = {(at, line) for at, page in enumerate(pages) for line in page.text.splitlines()}
