@@ -129,7 +129,7 @@ def resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_assignee_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail resolution hours per assignee, within a small error of rank."""
+    """Median and tail resolution hours per assignee, from a histogram of each."""
     return durations.sketched_percentiles(Tracker(spark, data_dir).gold)
 
 

@@ -138,3 +138,20 @@ def test_overwritten_emptied_and_oddly_named_files_are_all_seen(spark, tmp_path,
     assert ".draft" in caplog.text
     assert overwrite(a="A-1", b="B-1", _c="C-1") == [("_c", "C-1"), ("a", "A-1"), ("b", "B-1")]
     assert overwrite(a="A-22", b=None) == [("_c", "C-1"), ("a", "A-22")]
+
+
+def test_a_running_job_keeps_looking_for_raw_files(spark, tmp_path, inbox, monkeypatch):
+    job, seen = ExportSilver(spark, str(tmp_path / "job"), BusinessClock()), []
+
+    def overwrite_then_stop(batch_id, batch):
+        seen.extend(row.body for row in batch.collect())
+        if len(seen) > 1:
+            raise OSError("stopped on purpose")
+        (inbox / ".draft").write_text("second")
+        (inbox / ".draft").replace(inbox / "a")
+
+    monkeypatch.setattr(job, "apply", overwrite_then_stop)
+    (inbox / "a").write_text("first")
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        job.follow_folder(str(inbox), every="1 second")
+    assert seen == ["first", "second"]
