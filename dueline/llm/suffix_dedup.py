@@ -90,8 +90,9 @@ def remove_repeats(
         raise ValueError(f"min_length must be from {_ANCHOR_BYTES} to {_MAX_WINDOW_BYTES}")
     corpus = texts(spread(documents)).withColumn("text", F.col("text").cast("binary"))
     ordered = corpus.where("doc_id IS NOT NULL")
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     splitters = documents.sparkSession.sparkContext.broadcast(
-        _choose_splitters(ordered, min_length, runs_per_bucket, max_buckets)
+        _choose_splitters(ordered, min_length, runs_per_bucket, tasks, max_buckets)
     )
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +106,9 @@ def remove_repeats(
         return _search_bucket(_Runs.from_blocks(blocks), boundaries, min_length)
 
     block_schema = ", ".join(["key long", *(f"{name} binary" for name in _Runs._fields)])
-    buckets = ordered.mapInArrow(partition, block_schema).groupBy("key")
+    blocks = ordered.mapInArrow(partition, block_schema).withColumn("key", F.col("key").cast("int"))
+    # The buckets are of about one size, so dealing them in turn is more even than hashing them.
+    buckets = blocks.repartitionById(tasks, "key").groupBy("key")
     found = store(buckets.applyInArrow(search, from_arrow_schema(_FOUND)))
 
     # Each bucket names an undecided window once at most, which bounds the groups.
@@ -226,7 +229,7 @@ def _find_runs(slices: list[tuple[int, int, bytes]], window: int) -> _Runs:
 
 
 def _choose_splitters(
-    corpus: DataFrame, window: int, runs_per_bucket: int, max_buckets: int
+    corpus: DataFrame, window: int, runs_per_bucket: int, min_buckets: int, max_buckets: int
 ) -> np.ndarray:
     """Evenly spaced sort keys of a sample of the runs, in order; ``max_buckets`` at most."""
 
@@ -237,8 +240,7 @@ def _choose_splitters(
 
     spacing = min(_RUNS_PER_SAMPLE, runs_per_bucket)
     sample, size = store_and_measure(corpus.mapInArrow(draw, "key binary"), rows=F.count("*"))
-    tasks = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    step = min(runs_per_bucket // spacing, size["rows"] // tasks)
+    step = min(runs_per_bucket // spacing, size["rows"] // min_buckets)
     step = max(step, size["rows"] // max_buckets + 1)
     picked = number_rows(sample, ["key"], "place").where(F.col("place") % step == 0)
     keys = sorted(bytes(row.key) for row in picked.collect())
