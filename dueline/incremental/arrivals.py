@@ -6,7 +6,6 @@ its ``received_at``. A file that has been rewritten is taken again, which change
 
 from itertools import pairwise
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +62,7 @@ def load_new_arrivals(
 
 def _read(spark: SparkSession, files: DataFrame) -> DataFrame:
     """The updates in the listed files. Only their names are collected, as any scan does."""
-    paths = [unquote(row.path) for row in files.select("path").collect()]
+    paths = [row.path for row in files.select("path").collect()]
     if not paths:
         return empty_table(spark, ISSUE_UPDATES)
     return spark.read.schema(ddl(ISSUE_UPDATES)).parquet(*paths)

@@ -41,11 +41,12 @@ class Dimension:
 
     def extend(self, load: int, rows: DataFrame) -> None:
         """Add the members that ``rows`` have and the dimension lacks."""
-        known = self.members.read(before=load)
+        known = self.members.read()
         last_key = known.agg(F.max(self.key)).first()[0] or 0
         new = join_null_safe(rows.select(self.columns).distinct(), known, self.columns, "left_anti")
         added = {self.key: F.col(self.key) + last_key, "first_load": F.lit(load).cast("long")}
-        self.members.append(load, number_rows(new, self.columns, self.key).withColumns(added))
+        numbered = number_rows(new, self.columns, self.key).withColumns(added)
+        self.members.append(self.members.last_batch + 1, numbered)
 
 
 class StarSchema:
@@ -64,7 +65,7 @@ class StarSchema:
         The facts are written last, so they never refer to a missing member. Loading the same
         changes again, also after a stop, alters no key and no fact.
         """
-        load = 1 + max(dimension.members.last_batch for dimension in self.dimensions)
+        load = self.facts.last_batch + 1
         described = [name for dimension in self.dimensions for name in dimension.columns]
         gold = gold_rows(current_records(changes.drop("summary")), clock, policy)
         facts = rows = store(gold.select(*FACT_KEY, *described, *MEASURES))
@@ -74,13 +75,13 @@ class StarSchema:
             facts = join_null_safe(facts, broadcast_if_small(members), dimension.columns)
         self.facts.publish(load, facts)
 
-    def read(self) -> DataFrame:
-        """The facts with their members, and whether the last load brought each member in."""
+    def read(self, old_loads: int = 1) -> DataFrame:
+        """The facts with their members, which are new unless one of the first loads had them."""
         rows, described = self.facts.read(), []
         for dimension in self.dimensions:
             is_new = f"{dimension.name}_is_new"
             members = dimension.members.read().selectExpr(
-                "* EXCEPT (first_load)", f"first_load = {self.facts.last_batch} AS {is_new}"
+                "* EXCEPT (first_load)", f"first_load >= {old_loads} AS {is_new}"
             )
             rows = rows.join(members, dimension.key)
             described += members.columns

@@ -83,7 +83,8 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Read files that are known to hold a record per line, as :func:`records_and_verdicts` does.
 
     The files are read where they lie, without a copy. Each split is parsed on its own, and the
-    sizes of the splits before it give its records their positions.
+    sizes of the splits before it give its records their positions. Like every Spark reader, this
+    passes over names that start with a dot or an underscore.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = text.where(~F.col("value").rlike(r"^[ \t]*\r?\z")).select(

@@ -27,9 +27,10 @@ def feed(spark, *updates):
 
 def feed_file(folder, name, *updates):
     """Write updates as one file of a feed, and return the feed's path."""
-    (folder / "the feed").mkdir(exist_ok=True)
-    pq.write_table(arrow_table(ISSUE_UPDATES, list(updates)), folder / "the feed" / name)
-    return str(folder / "the feed")
+    folder = folder / "feed 10%3A00"
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(ISSUE_UPDATES, list(updates)), folder / name)
+    return str(folder)
 
 
 def snapshot(spark, *records):
@@ -155,6 +156,6 @@ def test_star_keys_outlast_their_facts_and_a_repeated_load(spark, tmp_path):
         star.load(snapshot(spark, record("T-1", assignee=list(map(person, analysts)))), CLOCK)
         return sorted(tuples(star.read(), "assignee_id", "analyst_key", "analyst_is_new"))
 
-    assert load("cy", "di") == [("cy", 1, True), ("di", 2, True)]
-    assert load("di", "bo") == [("bo", 3, True), ("di", 2, False)]
-    assert load("di", "bo", "cy") == [("bo", 3, False), ("cy", 1, False), ("di", 2, False)]
+    assert load("cy", "di") == [("cy", 1, False), ("di", 2, False)]
+    assert load("di", "bo") == load("di", "bo") == [("bo", 3, True), ("di", 2, False)]
+    assert load("di", "bo", "cy") == [("bo", 3, True), ("cy", 1, False), ("di", 2, False)]
