@@ -5,6 +5,8 @@ out from the text: an ``envelope`` (``{"issues": [...]}``), an ``array``, or ``l
 record on each. A line that is not one JSON value gets the whole delivery rejected.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from dueline.operators.rows import (
     union_all,
 )
 from dueline.sources import landing
+from dueline.sources.pieces import list_pieces
 from dueline.sources.raw_files import list_files, with_text
 from dueline.sources.schemas import DELIVERY, EXPORT_FILES, ISSUE_FIELDS, SCORED_RECORD, ddl
 from dueline.sources.tables import write_table
@@ -55,28 +58,74 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
 def read_landed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Parse a landing folder as :func:`records_and_verdicts` parses deliveries.
 
-    A line-by-line export is parsed part by part, so it may have any size. As one bad line rejects
-    it all, an export of several parts is checked in a pass of its own first.
+    An export of several parts is parsed piece by piece in any layout, so it may have any size. As
+    one fault rejects it all, its pieces are checked in a pass of their own first.
     """
-    pieces, found = checkpoint_and_measure(
-        landing.list_pieces(spark, folder),
-        partial=F.bool_or("is_partial"),
-        large=F.bool_or(~F.col("is_lines") & (F.col("byte_count") > LARGE_BODY_BYTES)),
+    parts = landing.list_parts(spark, folder)
+    is_large = F.size("ranges") > 1
+    files, found = checkpoint_and_measure(landing.whole_files(parts), large=F.bool_or(is_large))
+    if not found["large"]:
+        return _parse_files(files)
+
+    pieces = _checked(checkpoint(list_pieces(parts)))
+    accepted = _parse_pieces(pieces.where("bad_line_count = 0"))
+    records = explode_computed(accepted, "records", "record_pos", "record").selectExpr(
+        *DELIVERY, "bad_line_count", "records_before + record_pos AS record_pos", "record"
+    )
+    rejected = pieces.where("bad_line_count > 0 AND piece = 0").select(*DELIVERY, "bad_line_count")
+    # One task has to parse a file that could not be cut, but the work on its records is shared.
+    uncut = _parse_files(files.where(is_large).join(pieces, "file_id", "left_anti"))
+    uncut = uncut.repartition("file_id", "record_pos")
+    return union_all(_parse_files(files.where(~is_large)), uncut, records, rejected)
+
+
+def _parse_files(files: DataFrame) -> DataFrame:
+    return records_and_verdicts(with_text(files, "body")).selectExpr(
+        *DELIVERY, "bad_line_count", "bigint(record_pos) AS record_pos", "record"
     )
-    rejections = []
-    if found["partial"]:
-        checked = parse_deliveries(with_text(pieces.where("is_partial"), "body"))
-        faults = F.least(F.sum(F.size("bad_lines")), F.lit(2**31 - 1)).cast("int")
-        verdicts = checked.groupBy(*DELIVERY).agg(faults.alias("bad_line_count"))
-        rejections.append(checkpoint(verdicts.where("bad_line_count > 0")))
-        pieces = pieces.join(rejections[0], "file_id", "left_anti")
-    parsed = records_and_verdicts(with_text(pieces, "body")).selectExpr(
-        *DELIVERY, "bad_line_count", "lines_before + record_pos AS record_pos", "record"
+
+
+def _checked(pieces: DataFrame) -> DataFrame:
+    """The pieces of the files whose cuts hold, with ``records_before`` and ``bad_line_count``."""
+    counted = _parse_pieces(pieces).selectExpr(
+        *pieces.columns, "is_sound", "size(records) AS record_count", "size(bad_lines) AS faults"
     )
-    if found["large"]:
-        # One task has to cut such a file into records, but the work on them can be shared.
-        parsed = parsed.repartition("file_id", "record_pos")
-    return union_all(parsed, *rejections)
+    file = Window.partitionBy("file_id")
+    records_through = F.sum("record_count").over(file.orderBy("piece"))
+    checked = counted.withColumns(
+        {
+            "is_sound": F.bool_and("is_sound").over(file),
+            "records_before": records_through - F.col("record_count"),
+            "bad_line_count": F.least(F.sum("faults").over(file), F.lit(2**31 - 1)).cast("int"),
+        }
+    )
+    return checkpoint(checked.where("is_sound"))
+
+
+def _parse_pieces(pieces: DataFrame) -> DataFrame:
+    """Add the ``records`` and ``bad_lines`` of each piece, and whether it ``is_sound``.
+
+    A piece of one JSON value is made a whole export by a marker record and brackets at each end
+    that was cut. The markers come back as its first and last record only if it is valid and was
+    cut between records, so a wrong cut can never change a result.
+    """
+    marker = uuid.uuid4().hex
+    has_earlier = F.expr("NOT is_lines AND piece > 0")
+    has_later = F.expr("NOT is_lines AND piece < last_piece")
+    is_array = F.col("opener") == "["
+    opening = F.when(is_array, f'["{marker}"').otherwise(f'{{"{ENVELOPE_KEY}":["{marker}"')
+    closing = F.when(is_array, f',"{marker}"]').otherwise(f',"{marker}"]}}')
+    whole = F.concat_ws("", F.when(has_earlier, opening), "body", F.when(has_later, closing))
+    parsed = parse_deliveries(with_text(pieces, "body").withColumn("body", whole))
+
+    def is_marker(place: int) -> Column:
+        record = F.try_element_at("records", F.lit(place))
+        return F.try_variant_get(record, "$", "string").eqNullSafe(marker)
+
+    own_count = F.size("records") - has_earlier.cast("int") - has_later.cast("int")
+    own_records = F.slice("records", has_earlier.cast("int") + 1, F.greatest(own_count, F.lit(0)))
+    is_sound = (~has_earlier | is_marker(1)) & (~has_later | is_marker(-1))
+    return parsed.withColumns({"is_sound": is_sound, "records": own_records})
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:

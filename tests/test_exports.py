@@ -16,6 +16,7 @@ from dueline.quality import export_fields
 from dueline.quality.queries import bronze_wide_table, flatten_records
 from dueline.session import temporary_settings
 from dueline.sources import exports, landing
+from dueline.sources.pieces import list_pieces
 from dueline.sources.schemas import EXPORT_FILES
 from tests.builders import bag, delivery, frame, tuples
 
@@ -277,6 +278,12 @@ def test_a_large_export_lands_in_parts_that_add_up_to_its_latest_copy(spark, tmp
         assert landing.read_landed(spark, str(tmp_path)).first().body == body
 
 
+def described(parsed):
+    name = "substring_index(file_name, '/', -1)"
+    columns = [name, "bad_line_count", "record_pos", "to_json(record)"]
+    return bag(parsed.where("record_pos > 0 OR bad_line_count > 0").selectExpr(*columns))
+
+
 @pytest.mark.parametrize("source", ["files", "table"])
 def test_parsing_in_parts_gives_the_records_and_verdicts_of_whole_files(
     spark, tmp_path, monkeypatch, source
@@ -296,14 +303,65 @@ def test_parsing_in_parts_gives_the_records_and_verdicts_of_whole_files(
     listed = exports.list_export_folder(spark, str(tmp_path / "in"))
     landing.land(listed if source == "files" else whole, str(tmp_path))
 
-    def described(parsed):
-        columns = ["right(file_name, 6)", "bad_line_count", "record_pos", "to_json(record)"]
-        return bag(parsed.where("record_pos > 0 OR bad_line_count > 0").selectExpr(*columns))
+    found = exports.read_landed_records(spark, str(tmp_path))
+    assert described(found) == described(exports.records_and_verdicts(whole))
+    split = list_pieces(landing.list_parts(spark, str(tmp_path)))
+    assert {row.file_name[-6] for row in split.collect()} == set("012345")
+
+
+def misleading_records(source):
+    """Records whose strings look like JSON structure, and some that are longer than a part."""
+
+    def text():
+        return "".join(source.choices(['"', "\\", "\\\\", "},{", "]", ",", "[", "é€", "\n"], k=9))
+
+    records = [{"id": text(), "issues": [{text(): [1, 2]}] * (n % 7)} for n in range(40)]
+    return [*records, None, 7, text(), [[], {}], "\\" * 200, *records[:5]]
+
+
+def test_one_large_json_value_is_parsed_in_small_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "PART_BYTES", 101)
+    records, others = misleading_records(random.Random(1)), list(range(150))
+    envelope = {"before": others, "issues": records, "after": dict.fromkeys(others)}
+    bodies = [
+        json.dumps(value, indent=indent, ensure_ascii=False)
+        for value in (records, envelope)
+        for indent in (None, 1)
+    ]
+    whole = deliveries(spark, *bodies, " " * 300 + bodies[0], bodies[3][:-3000])
+    landing.land(whole, str(tmp_path))
+    read_sizes, with_text = [], exports.with_text
+
+    def measured(files, name):
+        read_sizes.extend(row.byte_count for row in files.collect())
+        return with_text(files, name)
+
+    monkeypatch.setattr(exports, "with_text", measured)
+    found = exports.read_landed_records(spark, str(tmp_path))
+    assert described(found) == described(exports.records_and_verdicts(whole))
+    assert max(read_sizes) < min(map(len, bodies)) * 2 / 3
+
 
+def test_damage_and_misleading_lists_give_the_result_of_whole_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "PART_BYTES", 500)
+    source = random.Random(2)
+    listed = json.dumps(misleading_records(source))
+    envelope = f'{{"issues": {listed}}}'
+    bodies = [
+        f'{{"issues": {listed}, "issues": [1]}}',
+        f'{{"issues": [1], "issues": {listed}}}',
+        f'{{"other": {listed}, "issues": [1, 2]}}',
+        f'{{"outer": {envelope}}}',
+        *(listed + listed, f"{listed}\n{listed}", f"{envelope} x", listed[:-1] + ",]"),
+        *(listed[:-1] + "}", "\ufeff" + listed, json.dumps(listed), " \n" * 900),
+    ]
+    for body in [listed, envelope] * 20:
+        at, damage = source.randrange(len(body)), source.choice([*'"\\,]{\n', ""])
+        bodies.append(body[:at] + damage + body[at + 1 :])
+    whole = deliveries(spark, *bodies)
+    landing.land(whole, str(tmp_path))
     found = exports.read_landed_records(spark, str(tmp_path))
     assert described(found) == described(exports.records_and_verdicts(whole))
-    split = landing.list_pieces(spark, str(tmp_path)).where("is_partial")
-    assert {row.file_name[-6] for row in split.collect()} == set("0123")
 
 
 def test_a_line_file_is_read_in_splits_and_keeps_its_positions(spark, tmp_path):
