@@ -1,13 +1,15 @@
 """HTML as a tree of block elements whose leaves are blocks of text.
 
 Inline markup is dissolved into the text, and elements without text are left out. Any input gives a
-tree: missing end tags are supplied and stray ones ignored, as browsers do.
+tree: missing end tags are supplied and stray ones ignored, as browsers do. Inline elements that are
+hidden or named as adverts cannot be judged as nodes, so their text is left out like a script's.
 """
 
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 # The block elements, in groups that play the same part on a page.
 TAG_GROUPS = {
@@ -52,6 +54,10 @@ _GROUP_OF_TAG = {tag: at for at, tags in enumerate(TAG_GROUPS.values()) for tag
 _BIT_OF_WORD = {w: 1 << at for at, words in enumerate(HINT_GROUPS.values()) for w in words.split()}
 _TEXT, _BOX = 0, _GROUP_OF_TAG["div"]
 
+# The inline elements that are left out where they have one of these hints.
+_INLINE_BOXES = set("span a ins small b i em strong font sup".split())
+_UNREAD_HINTS = _BIT_OF_WORD["advert"] | _BIT_OF_WORD["hidden"]
+
 # Elements whose content is not text of the page.
 _END_OF_UNREAD = {
     tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE)
@@ -90,7 +96,7 @@ class Trees:
         self.parent, self.end, self.group, self.hints, self.text, self.linked = (
             [] for _ in range(6)
         )
-        self._known_hints = {"": 0}
+        self._hints = cache(_hints)
         for page in pages:
             self._add_page(page)
 
@@ -104,7 +110,7 @@ class Trees:
             open_count[tags[-1][0]] -= 1
             return tags.pop()[0]
 
-        for text, linked, tag, attributes in _blocks(page):
+        for text, linked, tag, attributes in _blocks(page, self._hints):
             if text:
                 for name, raw in tags[len(nodes) :]:
                     group = _GROUP_OF_TAG.get(name, _BOX)
@@ -131,19 +137,18 @@ class Trees:
         self.linked.append(linked)
         return len(self.parent) - 1
 
-    def _hints(self, attributes: str) -> int:
-        if attributes not in self._known_hints:
-            values = [(name.lower(), value) for name, value in _ATTRIBUTE.findall(attributes)]
-            naming = " ".join(value for name, value in values if name in ("class", "id", "role"))
-            words = {word.lower() for word in _WORD.findall(naming)}
-            style = dict(values).get("style", "").replace(" ", "")
-            if "hidden" in dict(values) or "display:none" in style:
-                words.add("hidden")
-            self._known_hints[attributes] = sum({_BIT_OF_WORD.get(word, 0) for word in words})
-        return self._known_hints[attributes]
+
+def _hints(attributes: str) -> int:
+    values = [(name.lower(), value) for name, value in _ATTRIBUTE.findall(attributes)]
+    naming = " ".join(value for name, value in values if name in ("class", "id", "role"))
+    words = {word.lower() for word in _WORD.findall(naming)}
+    style = dict(values).get("style", "").replace(" ", "")
+    if "hidden" in dict(values) or "display:none" in style:
+        words.add("hidden")
+    return sum({_BIT_OF_WORD.get(word, 0) for word in words})
 
 
-def _blocks(page: str) -> Iterator[tuple[str, int, str, str | None]]:
+def _blocks(page: str, hints: Callable[[str], int]) -> Iterator[tuple[str, int, str, str | None]]:
     """Each stretch of text with its linked length, and the block tag that ends it.
 
     The last element is the attributes of a start tag, and None for anything else.
@@ -151,25 +156,34 @@ def _blocks(page: str) -> Iterator[tuple[str, int, str, str | None]]:
     pieces, linked, position = [], 0, 0
     # How many blocks were opened inside the current link; a link ends with the block around it.
     link_depth = -1
+    # The inline element that is being left out, and how many of its kind are open from it on.
+    unread_tag, unread_depth = "", 0
     while match := _MARKUP.search(page, position):
-        if match.start() > position:
+        if match.start() > position and not unread_depth:
             pieces.append(_decode(page[position : match.start()]))
             linked += len(pieces[-1]) * (link_depth >= 0)
         position = match.end()
         is_end, tag, attributes = match.groups("")
         tag = tag.lower()
         is_break = tag in ("br", "hr")
+        if unread_depth:
+            unread_depth += (tag == unread_tag) * (-1 if is_end else 1)
+        elif tag in _INLINE_BOXES and hints(attributes) & _UNREAD_HINTS:
+            unread_tag, unread_depth = tag, int(not is_end and not attributes.endswith("/"))
         if is_break or tag in _GROUP_OF_TAG or "-" in tag:
             text = " ".join("".join(pieces).split()) if pieces else ""
             yield text, linked, tag, None if is_end or is_break else attributes
             pieces, linked = [], 0
+            # One that is never closed must not swallow the following blocks.
+            unread_depth *= is_break
             if link_depth >= 0 and not is_break:
                 link_depth += -1 if is_end else 1
         elif tag == "a":
             link_depth = 0 if "href" in attributes.lower() else -1
         elif tag in _END_OF_UNREAD and not is_end and not attributes.endswith("/"):
             position = _END_OF_UNREAD[tag].search(page, position).end()
-    pieces.append(_decode(page[position:]))
+    if not unread_depth:
+        pieces.append(_decode(page[position:]))
     yield " ".join("".join(pieces).split()), linked, "", None
 
 

@@ -59,6 +59,8 @@ def model(spark):
         ('<TITLE>no</TITLE><DIV title="1 > 0">1 < 2</span></div></div>tail', ["1 < 2", "tail"]),
         ("<ul><li>a<li>b</ul><svg/><p>c<!-- never closed <p>d", ["a", "b", "c"]),
         ("<p>a</p><div class='never closed", ["a"]),
+        ('<p>a <span class="ad">no <span>no</span> no</span> b<i hidden>no</i>', ["a b"]),
+        ('<p>a <a id=promoLink>no<p>b <span class="ad"/>c <span class="add">d', ["a", "b c d"]),
         pytest.param("&#xD800;&#" + "9" * 5000, ["\ufffd\ufffd"], id="impossible references"),
     ],
 )
