@@ -5,8 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dueline.catalog import check_sql
 from dueline.llm import queries
 from dueline.llm.top_k import top_k
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import frame, table_rows
 
 SPARSE = pa.schema(
@@ -75,3 +77,4 @@ def test_query_on_sample_embeddings(spark, small_dir):
     found = queries.nearest_embeddings(spark, small_dir)
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert sorted(found.collect()) == nearest(table_rows(small_dir, "embeddings", *DENSE.names))
+    assert_same_rows(found, run_sql(check_sql("nearest_embeddings"), small_dir))
