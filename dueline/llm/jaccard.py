@@ -14,10 +14,11 @@ Documents without words link with nothing. Rows with the same id are one documen
 shingles of them all. A row with a null id links with nothing and has no set.
 """
 
+import math
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dueline.llm.shingles import SIGNATURE_WORDS, ranked_sets
@@ -27,6 +28,14 @@ from dueline.workspace import store, store_and_measure
 
 _END_OF_ORDER = 2**63 - 1
 
+# The sets at one rank that are known to be connected form a party.
+_PARTY = ["rank", "group"]
+# A rank with more parties than this is a crowd, which is thinned out before pairs are formed.
+_MAX_PARTIES = 128
+_HUBS_PER_DRAW = 8
+# Hubs are drawn again for as long as a draw saves this share of the crowds' pairs.
+_MIN_SAVING = 0.25
+
 
 class JaccardJoin:
     """The documents whose sets of shingles have a similarity of ``threshold`` or more.
@@ -83,16 +92,11 @@ class JaccardJoin:
     def groups(self) -> DataFrame:
         """For every row, ``n_shingles`` and the least id that links lead to, its ``component_id``.
 
-        Each set is first tried against the most central set of each of its meetings. That joins
-        up a large group of near copies with a linear number of pairs, and all further pairs are
-        tried only where they would join different groups.
+        Each set is first tried against a few hubs of each of its meetings. That joins up a large
+        group of near copies with a linear number of pairs. All further pairs are tried only where
+        they would join different groups, so the choice of hubs never changes the result.
         """
-        spokes = self._entries_that_meet(self._distinct, self._meetings)
-        spokes = spokes.selectExpr("entry AS x", "hub AS y").where("x.doc_id != y.doc_id")
-        joined = connected_components(self._similar(spokes).drop("similarity"))
-        bridges = self._similar(self._pairs_across(joined)).drop("similarity")
-        components = connected_components(joined.union(bridges))
-
+        components = self._components()
         by_set = store(
             self._distinct.join(components, F.col("doc_id") == F.col("node"), "left").select(
                 "digest", F.coalesce("component", "doc_id").alias("component")
@@ -120,7 +124,8 @@ class JaccardJoin:
         """A row for each ``rank`` that may be the first which a set shares with a similar one.
 
         The ``entry`` describes the set. Its ``reach`` is the size of the largest partner for which
-        the shingles from this one on would be enough.
+        the shingles from this one on would be enough, and its ``slack`` is its part of what the
+        signatures of a similar pair may differ by.
         """
         shared, union = self._shared, self._union
         needed = f"(size * {shared} + {union - 1}) DIV {union}"
@@ -130,55 +135,104 @@ class JaccardJoin:
         ).withColumn(
             "entry",
             F.expr(
-                "struct(doc_id, size, size - listed AS unshared, signature, "
+                "struct(doc_id, size, signature, "
+                f"size * {union - shared} - (size - listed) * {union + shared} AS slack, "
                 f"(listed - at) * {shared + union}L DIV {shared} - size AS reach)"
             ),
         )
 
     def _find_meetings(self) -> DataFrame:
         """Each rank that several sets enter, with their extremes and their most central ``hub``."""
-        centrality = F.struct(F.expr("entry.reach / size"), "doc_id")
         meetings = self._entries(self._distinct).groupBy("rank")
         return meetings.agg(
             F.count("*").alias("entries"),
             F.min("size").alias("least_size"),
             F.max("entry.reach").alias("most_reach"),
-            F.max_by("entry", centrality).alias("hub"),
+            _most_central_entry().alias("hub"),
         ).where("entries > 1 AND least_size <= most_reach")
 
     def _entries_that_meet(self, sets: DataFrame, meetings: DataFrame) -> DataFrame:
         entries = self._entries(sets).join(meetings, "rank")
         return entries.where("entry.reach >= least_size AND entry.size <= most_reach")
 
-    def _pairs_across(self, joined: DataFrame) -> DataFrame:
-        """The pairs that meet but are not yet joined. One of each is outside its hub's group."""
+    def _components(self) -> DataFrame:
+        """The least id connected with each distinct set, for the sets that have a smaller one."""
 
-        def with_group(rows: DataFrame, doc_id: str, name: str) -> DataFrame:
-            found = rows.join(joined, F.col(doc_id) == F.col("node"), "left")
-            return found.select(*rows.columns, F.coalesce("component", doc_id).alias(name))
+        def edges(pairs: DataFrame) -> DataFrame:
+            return self._similar(pairs.where("x.doc_id != y.doc_id")).drop("similarity")
 
-        entries = self._entries_that_meet(
-            with_group(self._distinct, "doc_id", "group"),
-            with_group(self._meetings, "hub.doc_id", "hub_group"),
-        )
-        entries = store(
-            entries.select(
-                "rank",
-                F.col("entry").withField("group", F.col("group")).alias("entry"),
-                (F.col("group") != F.col("hub_group")).alias("is_outside"),
+        spokes = self._entries_that_meet(self._distinct, self._meetings)
+        joined = connected_components(edges(spokes.selectExpr("entry AS x", "hub AS y")))
+        sets = _with_group(self._distinct, "doc_id", joined)
+        entries = self._entries_that_meet(sets, self._meetings)
+
+        # The most central set of a meeting can be a stranger to the rest, such as an excerpt.
+        pairs_before = math.inf
+        for draw in count():
+            entries = _contested(entries)
+            parties = _parties(entries)
+            crowds, pairs = _crowds(parties)
+            if not 0 < pairs <= (1 - _MIN_SAVING) * pairs_before:
+                break
+            joined = connected_components(joined.union(edges(_drawn_spokes(parties, crowds, draw))))
+            entries, pairs_before = _with_group(entries, "entry.doc_id", joined), pairs
+        return connected_components(joined.union(edges(self._pairs_across(entries, parties))))
+
+    def _pairs_across(self, entries: DataFrame, parties: DataFrame) -> DataFrame:
+        """The pairs of entries from different parties, where their outlines leave a link possible.
+
+        Two large parties that are far enough apart thus cost a single comparison.
+        """
+        outlines = self._outlines(entries, parties)
+        small, large = (outlines.withColumnRenamed("outline", name) for name in ("small", "large"))
+        close = small.join(large, "rank").where("small.order < large.order")
+        close = close.where(self._may_link("small", "large"))
+
+        def with_members(rows: DataFrame, party: str, name: str) -> DataFrame:
+            rows = rows.withColumn("group", F.col(f"{party}.order.group"))
+            return rows.join(entries.withColumnRenamed("entry", name), _PARTY)
+
+        reaching = with_members(close, "small", "x").where(self._may_link("x", "large"))
+        return with_members(reaching, "large", "y")
+
+    def _outlines(self, entries: DataFrame, parties: DataFrame) -> DataFrame:
+        """Each party as one entry that passes every filter which one of its members passes.
+
+        It has the signature of the party's centre. By the triangle inequality, it is enough to add
+        each member's distance from that to the member's slack.
+        """
+        # Spark splits the rows of a large party only in a join of two plain tables.
+        members = store(
+            entries.join(parties, _PARTY).select(
+                *_PARTY,
+                "entry.size",
+                "entry.reach",
+                (F.col("entry.slack") + self._distance("entry", "centre")).alias("slack"),
             )
         )
-        pairs = _side(entries.where("is_outside"), "x").join(_side(entries, "y"), "rank")
-        return pairs.where("x.group != y.group")
+        extremes = members.groupBy(*_PARTY).agg(
+            F.min("size").alias("size"), *(F.max(name).alias(name) for name in ("reach", "slack"))
+        )
+        order = F.struct("members", "group").alias("order")
+        outline = F.struct(order, "centre.signature", "size", "reach", "slack")
+        return store(parties.join(extremes, _PARTY).select("rank", outline.alias("outline")))
+
+    def _distance(self, x: str, y: str) -> Column:
+        """The number of bits in which two entries' signatures differ, in the unit of ``slack``."""
+        words = range(SIGNATURE_WORDS)
+        flips = " + ".join(f"bit_count({x}.signature[{i}] ^ {y}.signature[{i}])" for i in words)
+        return F.expr(flips).cast("long") * (self._union + self._shared)
+
+    def _may_link(self, x: str, y: str) -> Column:
+        """Whether two entries at one rank pass the position and signature filters."""
+        in_reach = F.expr(f"{x}.size <= {y}.reach AND {y}.size <= {x}.reach")
+        return in_reach & (self._distance(x, y) <= F.expr(f"{x}.slack + {y}.slack"))
 
     def _similar(self, pairs: DataFrame) -> DataFrame:
         """Of pairs of entries ``x`` and ``y``, those whose overlaps in all fragments add up."""
         shared, union = self._shared, self._union
-        flips = (f"bit_count(x.signature[{i}] ^ y.signature[{i}])" for i in range(SIGNATURE_WORDS))
-        difference = " + ".join(["x.unshared", "y.unshared", *flips])
         candidates = (
-            pairs.where("x.size <= y.reach AND y.size <= x.reach")
-            .where(f"({difference}) * {union + shared} <= (x.size + y.size) * {union - shared}")
+            pairs.where(self._may_link("x", "y"))
             .selectExpr(
                 "least(x.doc_id, y.doc_id) AS left_id",
                 "greatest(x.doc_id, y.doc_id) AS right_id",
@@ -210,3 +264,47 @@ class JaccardJoin:
 
 def _side(entries: DataFrame, name: str) -> DataFrame:
     return entries.select("rank", F.col("entry").alias(name))
+
+
+def _most_central_entry() -> Column:
+    """The entry that has the largest share of its shingles still to come."""
+    return F.max_by("entry", F.struct(F.expr("entry.reach / entry.size"), "entry.doc_id"))
+
+
+def _with_group(rows: DataFrame, doc_id: str, joined: DataFrame) -> DataFrame:
+    """Set each row's ``group`` to the least id that its document is known to be connected with."""
+    found = rows.join(joined, F.col(doc_id) == F.col("node"), "left")
+    return found.withColumn("group", F.coalesce("component", doc_id)).drop("node", "component")
+
+
+def _contested(entries: DataFrame) -> DataFrame:
+    """The entries at ranks where different groups meet."""
+    entries = store(entries.select(*_PARTY, "entry"))
+    ranks = entries.groupBy("rank").agg((F.min("group") < F.max("group")).alias("is_contested"))
+    return store(entries.join(store(ranks.where("is_contested")), "rank", "left_semi"))
+
+
+def _parties(entries: DataFrame) -> DataFrame:
+    """Each party with the number of its ``members`` and the entry at its ``centre``."""
+    members, centre = F.count("*").alias("members"), _most_central_entry().alias("centre")
+    return store(entries.groupBy(*_PARTY).agg(members, centre))
+
+
+def _crowds(parties: DataFrame) -> tuple[DataFrame, float]:
+    """The ranks with many parties, and about how many pairs of parties they hold."""
+    crowds = parties.groupBy("rank").count().where(F.col("count") > _MAX_PARTIES)
+    crowds, measured = store_and_measure(crowds, pairs=F.sum(F.pow("count", 2) / 2))
+    return crowds, measured["pairs"] or 0
+
+
+def _drawn_spokes(parties: DataFrame, crowds: DataFrame, draw: int) -> DataFrame:
+    """Pair the centre of each party in a crowd with those of a few, drawn by their members.
+
+    The lot of a group is the same at all ranks, so most of its pairs coincide.
+    """
+    crowded = store(parties.join(crowds, "rank", "left_semi"))
+    lot = F.pmod(F.xxhash64(F.lit(draw), "group"), 2**40) + 1
+    hubs = crowded.groupBy("rank", lot % _HUBS_PER_DRAW).agg(
+        F.max_by("centre", F.col("members") / lot).alias("y")
+    )
+    return crowded.selectExpr("rank", "centre AS x").join(store(hubs.select("rank", "y")), "rank")

@@ -62,6 +62,38 @@ def test_groups_and_links_equal_brute_force(spark, words, threshold):
     assert links == brute_force_links({doc_id: own for own, doc_id in first.items()}, threshold)
 
 
+def copies_and_excerpts(copies: int) -> list[tuple]:
+    """Two editions of a text with many near copies each, and excerpts that resemble neither."""
+    source = random.Random(8)
+    words = prose(source, 150).split()
+    editions = [" ".join(words[:125]) + " " + prose(source, 25), " ".join(words)]
+    texts = [f"{text} copy{n} {prose(source, 17)}" for text in editions for n in range(copies)]
+    for edition in map(str.split, editions):
+        texts += [" ".join(edition[start : start + 5]) for start in range(146)]
+    return list(enumerate(texts))
+
+
+def test_excerpts_do_not_make_large_groups_form_all_their_pairs(spark):
+    class Counting(JaccardJoin):
+        pairs = 0
+
+        def _similar(self, pairs):
+            self.pairs += pairs.select("x.doc_id", "y.doc_id").distinct().count()
+            return super()._similar(pairs)
+
+    rows = copies_and_excerpts(400)
+    join = Counting(documents(spark, rows))
+    assert sorted(join.groups().collect()) == brute_force_groups(rows, 5, 0.8)
+    assert join.pairs < 30 * len(rows)
+
+
+def test_thinning_out_crowds_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr("dueline.llm.jaccard._MAX_PARTIES", 2)
+    rows = tangled_corpus()
+    found = JaccardJoin(documents(spark, rows)).groups()
+    assert sorted(found.collect()) == brute_force_groups(rows, 5, 0.8)
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(200)]
     parts = [words[:10], words[:9], words[100:], words[100:189]]
