@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from dueline.llm.tasks import in_lots
 from dueline.operators.ordered import RunningSum, scan
 from dueline.operators.rows import broadcast_if_small, union_all
 
@@ -46,6 +47,7 @@ _EXAMPLES = pa.schema(
 )
 _MARKUP_CHARS_PER_TURN = 32
 _PARTS_AT_ONCE = 32
+_RENDERED_CHARS_AT_ONCE = 2**20
 # Much longer runs of white space exhaust the stack of the tokenizer's pattern, so they are cut.
 _MAX_SPACE = 10_000
 _ENDLESS_SPACE = re.compile(rf"(\s{{{_MAX_SPACE}}})")
@@ -59,21 +61,24 @@ def rotate_perspectives(
     Turns are ordered by ``turn`` with null last, then by speaker and text. A turn that is repeated
     in all of these is a second delivery and is rendered once. A null text is empty, a null speaker
     is the participant ``unknown``, and the rows with a null ``conv_id`` are one conversation. The
-    speaker ``system`` is no participant: its turns keep their role in every rendering, and a part
-    in which nobody else speaks is rendered once, with a null speaker and nothing to learn.
+    speaker ``system`` is no participant: its turns keep their role in every rendering. If nobody
+    else speaks in a conversation, it is rendered once, with a null speaker and nothing to learn.
 
     Args:
         turns: Rows with ``conv_id``, ``turn``, ``text`` and a speaker column.
         ranks_file: A tiktoken rank file. The two turn markers get the ids after its last, and
             their spelling inside a text stays ordinary text.
         speaker: The column that names who speaks.
-        part_chars: A longer conversation is cut between turns into parts of about this size. Each
-            is rendered for those who speak in it, so no turn is lost and no task holds them all.
+        part_chars: A longer conversation is cut between turns into parts of about this size, so
+            that no task holds it all. Every part is rendered for every participant of the whole
+            conversation, also for those who are silent in it.
 
     Returns:
         A row per ``conv_id``, ``part`` and ``speaker``, with ``n_turns``, the rendered ``text``
         and the ``loss_spans`` to learn in it (code points, end exclusive), and the same as
         ``input_ids`` and ``loss_mask``. A span is one of the speaker's texts with its end marker.
+        A speaker's rows are pieces of one example: end to end in the order of ``part``, whose
+        numbers may skip, they equal the uncut rendering. Spans count from the start of their row.
     """
     lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
     ranks = turns.sparkSession.sparkContext.broadcast(
@@ -88,14 +93,15 @@ def rotate_perspectives(
             )
             for first in range(0, batch.num_rows, _PARTS_AT_ONCE):
                 parts = batch.slice(first, _PARTS_AT_ONCE).to_pylist()
-                rows = [row for part in parts for row in _perspectives(part, vocabulary)]
-                yield pa.RecordBatch.from_pylist(rows, _EXAMPLES)
+                rows = (row for part in parts for row in _perspectives(part, vocabulary))
+                for lot in in_lots(rows, lambda row: len(row["text"]), _RENDERED_CHARS_AT_ONCE):
+                    yield pa.RecordBatch.from_pylist(lot, _EXAMPLES)
 
     return _parts(turns, speaker, part_chars).mapInArrow(render, from_arrow_schema(_EXAMPLES))
 
 
 def _parts(turns: DataFrame, speaker: str, part_chars: int) -> DataFrame:
-    """A row per ``conv_id`` and ``part``, with its ``turns`` in order."""
+    """A row per ``conv_id`` and ``part``: its ``turns`` in order, and all ``participants``."""
     order = ["is_unnumbered", "turn", "speaker", "text"]
     turns = turns.select(
         # In a struct, a null id is a key like any other.
@@ -107,17 +113,23 @@ def _parts(turns: DataFrame, speaker: str, part_chars: int) -> DataFrame:
     )
     size = F.length("text") + _MARKUP_CHARS_PER_TURN
     in_order = F.sort_array(F.collect_set(F.struct(*order))).alias("turns")
+    participants = F.array_remove(F.collect_set("speaker"), SYSTEM)
 
     # Most conversations are one part and are gathered by a single shuffle.
     sizes = turns.groupBy("key").agg(F.sum(size).alias("size"))
     long_ones = broadcast_if_small(sizes.where(F.col("size") > part_chars).select("key"))
-    short = turns.join(long_ones, "key", "left_anti").groupBy("key").agg(in_order)
+    short = turns.join(long_ones, "key", "left_anti")
+    whole = short.groupBy("key").agg(in_order, participants.alias("participants"))
 
-    long = turns.join(long_ones, "key", "left_semi").distinct()
-    placed = scan(long, ["key"], order, sliced=True, chars_so_far=RunningSum(size))
+    long = turns.join(long_ones, "key", "left_semi")
+    placed = scan(long.distinct(), ["key"], order, sliced=True, chars_so_far=RunningSum(size))
     part = F.floor((F.col("chars_so_far") - size) / part_chars).alias("part")
-    parts = union_all(short.withColumn("part", F.lit(0)), placed.groupBy("key", part).agg(in_order))
-    return parts.select("key.conv_id", "part", "turns")
+    # As one string, the names count towards the size that decides on a broadcast.
+    names = broadcast_if_small(long.groupBy("key").agg(F.to_json(participants).alias("names")))
+    cut = placed.groupBy("key", part).agg(in_order).join(names, "key")
+    cut = cut.withColumn("participants", F.from_json("names", "array<string>"))
+    parts = union_all(whole.withColumn("part", F.lit(0)), cut)
+    return parts.select("key.conv_id", "part", "turns", "participants")
 
 
 @dataclass
@@ -146,7 +158,7 @@ def _perspectives(part: dict, vocabulary: tiktoken.Encoding) -> Iterator[dict]:
 
     start_id, end_id, line_break = vocabulary.n_vocab, vocabulary.n_vocab + 1, encode("\n")
     turns = [(turn["speaker"], turn["text"], encode(turn["text"])) for turn in part["turns"]]
-    for assistant in sorted({speaker for speaker, _, _ in turns} - {SYSTEM}) or [None]:
+    for assistant in sorted(part["participants"]) or [None]:
         example = _Example()
         for speaker, text, ids in turns:
             header = f"{_role(speaker, assistant)}\n"

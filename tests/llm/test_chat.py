@@ -16,9 +16,13 @@ TURNS = pa.schema(
 )
 
 
-def rotated(spark, turns, **options):
+def rendered(spark, turns, **options):
     ranks = tokenizer_path("byte_bpe_50k.tiktoken")
-    found = rotate_perspectives(frame(spark, turns, TURNS), ranks, **options).collect()
+    return rotate_perspectives(frame(spark, turns, TURNS), ranks, **options)
+
+
+def rotated(spark, turns, **options):
+    found = rendered(spark, turns, **options).collect()
     return sorted(found, key=lambda row: (str(row.conv_id), row.part, str(row.speaker)))
 
 
@@ -26,6 +30,19 @@ def learned(row) -> list[str]:
     return [row.text[start:end].removesuffix(TURN_END) for start, end in row.loss_spans]
 
 
+def end_to_end(rows) -> dict[tuple, tuple]:
+    examples = {}
+    for row in rows:
+        text, spans, ids, mask = examples.get((row.conv_id, row.speaker), ("", [], [], []))
+        examples[row.conv_id, row.speaker] = (
+            text + row.text,
+            spans + [(len(text) + start, len(text) + end) for start, end in row.loss_spans],
+            ids + row.input_ids,
+            mask + row.loss_mask,
+        )
+    return examples
+
+
 @pytest.fixture(scope="module")
 def decode():
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
@@ -67,11 +84,24 @@ def test_a_text_cannot_forge_a_marker_token(spark):
 def test_a_long_conversation_is_cut_into_parts_that_lose_no_turn(spark):
     texts = [f"turn {number}" for number in range(600)] + ["long " * 40_000, " " * 1_100_000]
     turns = [(1, number, f"speaker{number % 150}", text) for number, text in enumerate(texts)]
-    found = rotated(spark, turns, part_chars=400)
+    # The ids of the huge turns come once per speaker, which is too many for Python lists.
+    found = rendered(spark, turns, part_chars=400).drop("input_ids", "loss_mask").collect()
     assert sorted(text for row in found for text in learned(row)) == sorted(texts)
     assert max(row.n_turns for row in found) <= 11
 
 
+@pytest.mark.parametrize("options", [{}, {"part_chars": 40}])
+def test_the_parts_of_each_speaker_add_up_to_the_uncut_rendering(spark, options):
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "user", "why " * 10_000)]
+    turns += [(1, 2, "assistant", "Because."), (2, 0, "ada", "Hi.")]
+    turns += [(3, number, "system", "Nobody else speaks.") for number in range(3)]
+    speakers = ["system", "ada", "bo", "ada", None, "system", 'cy "d" é']
+    turns += [(None, number, name, f"turn {number} 😀") for number, name in enumerate(speakers)]
+    uncut, cut = rotated(spark, turns, part_chars=10**9), rotated(spark, turns, **options)
+    assert {row.part for row in uncut} == {0} < {row.part for row in cut}
+    assert end_to_end(cut) == end_to_end(uncut)
+
+
 def test_empty_table(spark):
     assert rotated(spark, []) == []
 
