@@ -44,6 +44,8 @@ _PLAIN_SPELLING = str.maketrans(
     string.ascii_uppercase + "4@31!05$7", string.ascii_lowercase + "aaeiiosst"
 )
 MIN_WORD_LENGTH, MAX_WORD_LENGTH = 3, 20
+# Anything beyond ASCII may be a letter, depending on the version of Unicode.
+_LETTERS = re.compile(r"[a-z\x80-\U0010ffff]+")
 
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
 _DAY_AND_MONTH = f"(?:{_DAY}[-./]?{_MONTH}|{_MONTH}[-./]?{_DAY})"
@@ -111,14 +113,25 @@ def brute_force_bits(value: str) -> float:
     return math.log2(sum(size for pattern, size in _ALPHABETS if pattern.search(value)) or 1)
 
 
+def possible_words(value: str) -> Iterator[str]:
+    """Every word of letters whose rank can bear on the cost of ``value``, with repeats."""
+    for run in _LETTERS.findall(value.translate(_PLAIN_SPELLING)):
+        yield from (run[start:end] for start, end in _word_places(len(run)))
+
+
+def _word_places(length: int) -> Iterator[tuple[int, int]]:
+    for start in range(length):
+        for end in range(start + MIN_WORD_LENGTH, min(start + MAX_WORD_LENGTH, length) + 1):
+            yield start, end
+
+
 def _words(value: str, word_ranks: Mapping[str, int]) -> Iterator[Segment]:
     plain = value.translate(_PLAIN_SPELLING)
-    for start in range(len(value)):
-        for end in range(start + MIN_WORD_LENGTH, min(start + MAX_WORD_LENGTH, len(value)) + 1):
-            if rank := word_ranks.get(word := plain[start:end]):
-                written = value[start:end]
-                changes = 1 if written == word.upper() else sum(map(str.__ne__, written, word))
-                yield Segment("word", start, end, math.log2(rank) + changes)
+    for start, end in _word_places(len(value)):
+        if rank := word_ranks.get(word := plain[start:end]):
+            written = value[start:end]
+            changes = 1 if written == word.upper() else sum(map(str.__ne__, written, word))
+            yield Segment("word", start, end, math.log2(rank) + changes)
 
 
 def _dates(value: str) -> Iterator[Segment]:

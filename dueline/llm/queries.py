@@ -95,9 +95,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("found", lambda one: one.kind.isin(*kinds))
 
     documents = spread(read(spark, data_dir, "documents"))
-    found = secret_scan.findings(secret_scan.likely_words(documents))
     fixed = secret_scan.FIXED_PATTERNS
-    return documents.select("doc_id", found.alias("found")).select(
+    return secret_scan.with_findings(documents, "doc_id").select(
         "doc_id",
         *(F.array_size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in fixed),
         F.sha2(listed(of_kinds(*fixed)), 256).alias("base_sha256"),

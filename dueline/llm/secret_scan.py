@@ -6,7 +6,8 @@ from words and stand-ins in places that are too common to flag by their form alo
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from dueline.llm.bounded import first_rows
 from dueline.llm.guess_cost import (
     COMMON_PASSWORDS,
     MAX_WORD_LENGTH,
     MIN_WORD_LENGTH,
     cheapest_segments,
+    possible_words,
 )
+from dueline.operators.ordered import number_rows
+from dueline.operators.rows import union_all
+from dueline.workspace import store
 
 # Each fixed kind with its pattern, whose group is the secret, and the least length of that.
 FIXED_PATTERNS = {
@@ -65,16 +69,74 @@ _FINDINGS = pa.list_(
         }
     )
 )
+# The matches of the fixed patterns, and the places of credentials with their unpriced values.
+_CANDIDATES = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value": pa.string()})
+)
+_WORDS_AT_ONCE = 2**16
+
 
+def ranked_words(documents: DataFrame) -> DataFrame:
+    """Each ``word`` that an attacker tries, with its ``rank`` from 1.
 
-def likely_words(documents: DataFrame, count: int = 30_000) -> dict[str, int]:
-    """The words that an attacker tries, ranked: common passwords, then the corpus's commonest."""
+    Common passwords come first, then all words that the corpus repeats, commonest first.
+    """
+    passwords = list(dict.fromkeys(COMMON_PASSWORDS))
     words = F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")
     usable = F.length("word").between(MIN_WORD_LENGTH, MAX_WORD_LENGTH)
     counts = documents.select(words).where(usable).groupBy("word").count()
-    commonest = first_rows(counts.where("count > 1"), count, -F.col("count"), "word").collect()
-    ranked = dict.fromkeys([*COMMON_PASSWORDS, *(row.word for row in commonest)])
-    return {word: rank for rank, word in enumerate(ranked, 1)}
+    repeated = store(counts.where((F.col("count") > 1) & ~F.col("word").isin(passwords)))
+    placed = number_rows(repeated, [F.desc("count"), "word"], "place")
+    first = documents.sparkSession.range(1, len(passwords) + 1, numPartitions=1).toDF("rank")
+    return union_all(
+        first.select(F.lit(passwords)[F.col("rank") - 1].alias("word"), "rank"),
+        placed.select("word", (F.col("place") + len(passwords)).alias("rank")),
+    )
+
+
+def likely_words(documents: DataFrame) -> dict[str, int]:
+    """All of ``ranked_words`` in memory. For a large vocabulary, use ``with_findings``."""
+    return dict(ranked_words(documents).collect())
+
+
+def with_findings(documents: DataFrame, *columns: str, min_bits: float = 20) -> DataFrame:
+    """The named columns of each document, and its ``findings`` in a column ``found``.
+
+    Values are priced with all ``ranked_words`` of the documents. These stay a table, and a join
+    gives each document just the ranks of the words inside its values.
+    """
+
+    @F.arrow_udf(from_arrow_type(_CANDIDATES))
+    def find_candidates(column: pa.Array) -> pa.Array:
+        return pa.array(list(_candidates_of_each(column)), _CANDIDATES)
+
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def price(candidates: pa.Array, ranks: pa.Array) -> pa.Array:
+        found = [
+            _priced(map(dict.values, listed.as_py()), dict(known.as_py() or ()), min_bits)
+            for listed, known in zip(candidates, ranks, strict=True)
+        ]
+        return pa.array(found, _FINDINGS)
+
+    # Ids may be null or repeated, so rows get a number, which is stored for all readers to share.
+    row = F.monotonically_increasing_id().alias("_row")
+    scanned = store(documents.select(*columns, row, find_candidates("text").alias("_candidates")))
+    values = scanned.select("_row", F.explode("_candidates.value").alias("value")).dropna()
+    words = values.mapInArrow(_words_to_look_up, "_row long, word string")
+    # Spark cannot estimate either side and must not take one for small enough to broadcast.
+    ranked = words.join(ranked_words(documents).hint("merge"), "word")
+    entries = F.map_from_entries(F.collect_set(F.struct("word", "rank")))
+    known = ranked.groupBy("_row").agg(entries.alias("_ranks"))
+    found = price("_candidates", "_ranks").alias("found")
+    return scanned.join(known, "_row", "left").select(*columns, found)
+
+
+def _words_to_look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    values = (one for batch in batches for one in batch.to_pylist())
+    pairs = ((one["_row"], word) for one in values for word in possible_words(one["value"]))
+    for lot in batched(pairs, _WORDS_AT_ONCE):
+        rows, words = zip(*dict.fromkeys(lot), strict=True)
+        yield pa.record_batch({"_row": pa.array(rows, pa.int64()), "word": pa.array(words)})
 
 
 def findings(
@@ -90,12 +152,7 @@ def findings(
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def find_secrets(column: pa.Array) -> pa.Array:
-        # One pass of an automaton spares most texts the patterns' one by one.
-        is_suspect = pc.match_substring_regex(column, _ANY_PATTERN).to_pylist()
-        found = [
-            scan_text(column[row].as_py(), word_ranks, min_bits) if suspect else []
-            for row, suspect in enumerate(is_suspect)
-        ]
+        found = [_priced(listed, word_ranks, min_bits) for listed in _candidates_of_each(column)]
         return pa.array(found, _FINDINGS)
 
     return find_secrets(text)
@@ -103,17 +160,36 @@ def findings(
 
 def scan_text(text: str, word_ranks: Mapping[str, int], min_bits: float) -> list[tuple]:
     """The findings of one text, as tuples of their fields."""
+    return _priced(_candidates(text), word_ranks, min_bits)
+
+
+def _candidates_of_each(texts: pa.Array) -> Iterator[list[tuple]]:
+    # One pass of an automaton spares most texts the patterns' one by one.
+    for row, is_suspect in enumerate(pc.match_substring_regex(texts, _ANY_PATTERN).to_pylist()):
+        yield _candidates(texts[row].as_py()) if is_suspect else []
+
+
+def _candidates(text: str) -> list[tuple]:
     found = [
-        (kind, *match.span(1), None, None)
+        (kind, *match.span(1), None)
         for kind, (pattern, min_length) in _FIXED.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= min_length
     ]
-    for start, end in _credential_places(text):
-        segments = cheapest_segments(text[start:end], word_ranks)
+    found += [(CREDENTIAL, start, end, text[start:end]) for start, end in _credential_places(text)]
+    return sorted(found, key=lambda candidate: (candidate[1], KINDS.index(candidate[0])))
+
+
+def _priced(candidates: Iterable, word_ranks: Mapping[str, int], min_bits: float) -> list[tuple]:
+    found = []
+    for kind, start, end, value in candidates:
+        if kind != CREDENTIAL:
+            found.append((kind, start, end, None, None))
+            continue
+        segments = cheapest_segments(value, word_ranks)
         if (bits := sum(segment.bits for segment in segments)) >= min_bits:
-            found.append((CREDENTIAL, start, end, bits, [segment.pattern for segment in segments]))
-    return sorted(found, key=lambda finding: (finding[1], KINDS.index(finding[0])))
+            found.append((kind, start, end, bits, [segment.pattern for segment in segments]))
+    return found
 
 
 def _credential_places(text: str) -> Iterator[tuple[int, int]]:

@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+import string
+from collections import Counter
 from functools import cache
 
 import pytest
@@ -119,6 +121,31 @@ def test_words_of_the_corpus_are_no_secrets(spark):
     assert dict(redacted.collect()) == expected
 
 
+def test_the_rarest_word_of_a_large_vocabulary_is_no_secret(spark, tmp_path):
+    source = random.Random(2)
+    words = ["".join(source.choices(string.ascii_lowercase, k=10)) for _ in range(40_000)]
+    texts = [" ".join(words * 3), "vergessen pwd: vergessen", "pwd: hqzvkwpxj"]
+    documents(spark, [*enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "spans")
+    assert dict(found.collect()) == {0: "", 1: "", 2: "credential:5:14"}
+
+
+def test_joined_ranks_price_values_as_the_whole_list_does(spark):
+    source = random.Random(3)
+    parts = ["V3rg3ss3n", "größe", "OTTER", "fjord", "dragon", "1999", "x!", "😀", "zq"]
+    texts = ["pwd: " + "".join(source.choices(parts, k=4)) for _ in range(100)]
+    texts += ["vergessen größe otter fjord dragon " * 2, texts[0], "", None]
+    counts = Counter(re.findall(r"[^\W\d_]+", " ".join(filter(None, texts)).lower()))
+    repeated = sorted((-n, word) for word, n in counts.items() if n > 1 and 3 <= len(word) <= 20)
+    listed = dict.fromkeys([*COMMON_PASSWORDS, *(word for _, word in repeated)])
+    ranks = {word: rank for rank, word in enumerate(listed, 1)}
+    given = documents(spark, [(None, text) for text in texts])
+    rows = secret_scan.with_findings(given, "text", min_bits=0).collect()
+    assert Counter(row.text for row in rows) == Counter(texts)
+    for text, found in rows:
+        assert list(map(tuple, found)) == secret_scan.scan_text(text or "", ranks, min_bits=0)
+
+
 def test_overlapping_findings_are_masked_once(spark):
     given = documents(spark, [(1, f'é token = "{"9f3a07c1e5" * 4}" and pwd=u7!Rk2zq.')])
     redacted = given.select(secret_scan.redact(given.text, secret_scan.findings(WORDS)))
@@ -128,3 +155,4 @@ def test_overlapping_findings_are_masked_once(spark):
 def test_empty_table(spark):
     given = documents(spark, [])
     assert given.select(secret_scan.findings(secret_scan.likely_words(given))).collect() == []
+    assert secret_scan.with_findings(given, "doc_id").collect() == []
