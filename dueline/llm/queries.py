@@ -85,10 +85,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a checksum for the fixed patterns."""
+    """Where each document holds secrets, with counts and a checksum for the fixed patterns.
+
+    The span of a fixed pattern is its whole match, so that of an assignment includes the name.
+    """
+
+    def placed(one: Column) -> Column:
+        kind_order = F.array_position(F.lit(list(secret_scan.KINDS)), one.kind)
+        span = F.concat_ws(":", one.kind, one.match_start, one.end)
+        return F.struct(one.match_start, kind_order, span.alias("span"))
 
     def listed(found: Column) -> Column:
-        spans = F.transform(found, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        spans = F.sort_array(F.transform(found, placed))["span"]
         return F.array_join(spans, ",")
 
     def of_kinds(*kinds: str) -> Column:

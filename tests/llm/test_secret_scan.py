@@ -28,11 +28,11 @@ ASSIGNMENT = (
 
 def fixed_spans(text: str) -> list[tuple]:
     found = [
-        *(("assign", 6, match.span(2)) for match in re.finditer(ASSIGNMENT, text, re.I | re.A)),
-        *(("access", 20, match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text)),
-        *(("hex", 24, match.span()) for match in re.finditer("[0-9a-f]+", text)),
+        *(("assign", 6, match, 2) for match in re.finditer(ASSIGNMENT, text, re.I | re.A)),
+        *(("access", 20, match, 0) for match in re.finditer("AKIA[A-Z0-9]+", text)),
+        *(("hex", 24, match, 0) for match in re.finditer("[0-9a-f]+", text)),
     ]
-    spans = [(kind, start, end) for kind, least, (start, end) in found if end - start >= least]
+    spans = [(kind, *one.span()) for kind, least, one, group in found if len(one[group]) >= least]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -113,6 +113,18 @@ def test_query_equals_plain_patterns(spark, tmp_path):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == listed
 
 
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    expected = {
+        "😀 Token = 'aaaaaa'": "assign:2:17",
+        "password = aaaaa": "",
+        "0" * 23 + "apikey=" + "0" * 24: "hex:0:24,assign:23:54,hex:30:54",
+        "secret=hqzvkwpxj": "assign:0:16,credential:7:16",
+    }
+    documents(spark, [*enumerate(expected)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "spans")
+    assert dict(found.collect()) == dict(enumerate(expected.values()))
+
+
 def test_words_of_the_corpus_are_no_secrets(spark):
     given = documents(spark, [(1, "pwd: Vergessen"), (None, "vergessen pwd: hqzvkwpxj"), (3, None)])
     found = secret_scan.findings(secret_scan.likely_words(given))
