@@ -309,6 +309,34 @@ def test_parsing_in_parts_gives_the_records_and_verdicts_of_whole_files(
     assert {row.file_name[-6] for row in split.collect()} == set("012345")
 
 
+def test_the_lines_of_a_large_export_are_parsed_as_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "PART_BYTES", 100)
+    lines = ['{"id": 1}', ' {"id": 2, "id": 3}\r', "null", "7\r", '"text" ', " \t\r", "[1.50]"]
+    whole = deliveries(spark, "\n".join(lines * 20))
+    expected = described(exports.records_and_verdicts(whole))
+    landing.land(whole, str(tmp_path))
+    parsed_at_once, parse = [], exports.parse_deliveries
+
+    def watched(bodies):
+        parsed_at_once.extend(bodies.collect())
+        return parse(bodies)
+
+    monkeypatch.setattr(exports, "parse_deliveries", watched)
+    assert described(exports.read_landed_records(spark, str(tmp_path))) == expected
+    assert parsed_at_once == []
+
+
+def test_a_number_is_respelled_in_whichever_text_field_it_stands(spark):
+    spellings = {"1e2": "100", "[1e-7]": "[0.0000001]", "-1e400": "-1e999", '"v1.0"': "v1.0"}
+    members = [f'"{name}": %s' for name in ("id", "issue_type", "status", "priority")]
+    members += [f'"assignee": [null, {{"{name}": %s}}]' for name in ("id", "name", "email")]
+    body = "\n".join(f"{{{member % value}}}" for member in members for value in spellings)
+    typed = exports.with_issue_fields(exports.raw_records(deliveries(spark, body)))
+    texts = "id, issue_type, status, priority, assignee.id, assignee.name, assignee.email"
+    expected = {(text,): len(members) for text in spellings.values()}
+    assert bag(typed.selectExpr(f"concat_ws('', {texts})")) == expected
+
+
 def misleading_records(source):
     """Records whose strings look like JSON structure, and some that are longer than a part."""
 
