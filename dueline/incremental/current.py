@@ -90,7 +90,8 @@ class ScoredIssues:
         if self.rows.has(batch_id):
             return
         changed = self.current.apply(batch_id, updates)
-        self.rows.replace(batch_id, self.score(changed.where("NOT is_deleted")), cleared=changed)
+        scored = self.score(changed.where("NOT is_deleted"))
+        self.rows.replace(batch_id, scored, cleared=changed, is_clustered=True)
 
     def read(self) -> DataFrame:
         """The scored rows of the current records."""

@@ -11,6 +11,7 @@ A table with keys is clustered and sorted by a hash *bucket* of the first, so th
 dictionaries and statistics let a lookup of a few keys skip nearly all of it.
 """
 
+import math
 import re
 from collections.abc import Iterable, Sequence
 from functools import cached_property
@@ -43,6 +44,11 @@ _BUCKET_COUNT = 2**16
 _ANY_BUCKET = "-1"
 # More keys than this touch most pages of a table, so naming their buckets would save nothing.
 _MAX_NAMED_BUCKETS = 2**10
+# A first batch is dealt over enough tasks for each to sort its share in memory.
+_ROWS_PER_TASK = 500_000
+_ROWS_WORTH_A_TASK = 10_000
+# A bucket with so many rows more than the average one holds a key that is repeated very often.
+_CROWD_ROWS = 10_000
 
 
 class _Folder(NamedTuple):
@@ -109,10 +115,10 @@ class BatchedTable:
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.where(F.isnull(_REMOVED)).select(*self.schema)
 
-    def _commit(self, folder: _Folder, rows: DataFrame) -> None:
+    def _commit(self, folder: _Folder, rows: DataFrame, is_clustered: bool = False) -> None:
         if self.has(folder.last):
             return
-        self._write(folder, rows)
+        self._write(folder, rows, is_clustered)
         if len(live := self._live_folders()) > MAX_LIVE_FOLDERS:
             self._fold(live)
         for superseded in self._superseded() & self._written:
@@ -127,11 +133,12 @@ class BatchedTable:
         rows = self._combine(self._scan(run), run) if run != live else self.read()
         self._write(_Folder(run[0].first, run[-1].last), rows)
 
-    def _write(self, folder: _Folder, rows: DataFrame) -> None:
+    def _write(self, folder: _Folder, rows: DataFrame, is_clustered: bool = False) -> None:
         rows = rows.withColumn(_BATCH, F.lit(folder.last).cast("long"))
         if self.keys:
-            clustered = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-            rows = clustered.sortWithinPartitions(_BUCKET)
+            rows = rows.withColumn(_BUCKET, self._bucket())
+            if not is_clustered:
+                rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
         rows.write.mode("overwrite").parquet(self._path_of(folder))
         self._folders.add(folder)
         self._written.add(folder)
@@ -182,12 +189,22 @@ class BatchedTable:
 class KeyedTable(BatchedTable):
     """A table in which a batch replaces all rows of some keys and leaves the others alone."""
 
-    def replace(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Make ``rows`` the only rows of their keys. Other keys in ``cleared`` lose all theirs."""
+    def replace(
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        cleared: DataFrame | None = None,
+        is_clustered: bool = False,
+    ) -> None:
+        """Make ``rows`` the only rows of their keys. Other keys in ``cleared`` lose all theirs.
+
+        Input that ``is_clustered`` is written where it lies. That suits what was derived, without
+        a shuffle, from a table with the same first key. It bears only on the speed of lookups.
+        """
         rows = rows.select(*self.schema)
         if cleared is not None and self._folders:
             rows = union_all(rows, cleared.select(*self.keys, F.lit(True).alias(_REMOVED)))
-        self._commit(_Folder(batch_id, batch_id), rows)
+        self._commit(_Folder(batch_id, batch_id), rows, is_clustered)
 
     def _combine(self, stored: DataFrame, folders: list[_Folder]) -> DataFrame:
         if len(folders) < 2:
@@ -218,7 +235,9 @@ class VersionedTable(KeyedTable):
 
         Only the keys and versions of the stored rows are read.
         """
-        if not self.has(batch_id):
+        if not self._folders:
+            self.replace(batch_id, self._clustered_winners(candidates), is_clustered=True)
+        elif not self.has(batch_id):
             contenders = self._contenders(batch_id, candidates, self.keys)
             winners = latest_per_key(contenders, self.keys, ["_version", _BATCH])
             self.replace(batch_id, winners.where(F.isnull(_BATCH)))
@@ -237,6 +256,25 @@ class VersionedTable(KeyedTable):
         self.replace(batch_id, winners)
         return winners, changes.where("holder IS NOT NULL").select("holder.*")
 
+    def _clustered_winners(self, candidates: DataFrame) -> DataFrame:
+        """The newest row of each key, picked in the same shuffle that clusters the rows.
+
+        Most keys of a snapshot come once, so reducing it beforehand would sort and shuffle all of
+        it again for nothing. Only crowded buckets are, which keeps a hot key out of a single task.
+        """
+        rows = candidates.select(*self.schema).withColumn(_BUCKET, self._bucket())
+        sizes, size = rows.groupBy(_BUCKET).count(), F.col("count")
+        if_large = F.when(size > _CROWD_ROWS, F.struct(_BUCKET, size))
+        total, large = sizes.agg(F.zeroifnull(F.sum(size)), F.collect_list(if_large)).first()
+        limit, keys = total / _BUCKET_COUNT + _CROWD_ROWS, [_BUCKET, *self.keys]
+        if crowded := [str(bucket) for bucket, count in large if count > limit]:
+            is_crowded = F.expr(f"{_BUCKET} IN ({', '.join(crowded)})")
+            reduced = latest_per_key(rows.where(is_crowded), keys, self.version)
+            rows = union_all(rows.where(~is_crowded), reduced)
+        cores = min(self.spark.sparkContext.defaultParallelism, total // _ROWS_WORTH_A_TASK + 1)
+        clustered = rows.repartition(max(cores, math.ceil(total / _ROWS_PER_TASK)), _BUCKET)
+        return latest_per_key(clustered, keys, self.version).sortWithinPartitions(_BUCKET)
+
     def _contenders(self, batch_id: int, candidates: DataFrame, kept: Iterable[str]) -> DataFrame:
         """The candidates, and some columns of the earlier rows of their keys."""
         version, keys = F.struct(*self.version).alias("_version"), candidates.select(*self.keys)

@@ -81,6 +81,22 @@ def test_merge_keeps_the_greatest_version_and_returns_only_changes(spark, rows,
     assert bag(table.read()) == Counter([("a", 5), ("b", 5), ("c", 6), ("d", None)])
 
 
+def test_a_first_merge_reduces_a_hot_key_before_clustering(spark, tmp_path, monkeypatch):
+    key = "CASE WHEN id < 100 THEN string(id DIV 2) WHEN id % 2 = 0 THEN 'hot' END AS key"
+    given = spark.range(30_000).selectExpr(key, "int(id) AS value")
+    counts, reduce = [], batched.latest_per_key
+
+    def counted(rows, *others):
+        counts.append(rows.count())
+        return reduce(rows, *others)
+
+    monkeypatch.setattr(batched, "latest_per_key", counted)
+    merged = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], ["value"]).merge(0, given)
+    rare = [(str(number), 2 * number + 1) for number in range(50)]
+    assert bag(merged) == Counter([*rare, ("hot", 29_998), (None, 29_999)])
+    assert counts == [29_900, 102]
+
+
 def test_exchange_also_returns_what_was_replaced_from_one_scan(spark, rows, tmp_path, monkeypatch):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], ["value"])
     table.merge(0, rows(("a", 1), ("b", 5), (None, 1)))

@@ -4,6 +4,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dueline import BusinessClock
 from dueline.catalog import check_sql
@@ -81,6 +82,21 @@ def test_a_later_load_takes_updates_of_any_time_of_arrival(spark, tables, tmp_pa
     assert_same_rows(loaded.select(stored_columns), rebuilt.select(stored_columns))
 
 
+def test_seeding_shuffles_and_sorts_the_snapshot_once(spark, tmp_path, monkeypatch, capsys):
+    issues, write = snapshot(spark, record("T-1"), record("T-1")), DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    job = ScoredIssues(spark, str(tmp_path), partial(silver_rows, clock=CLOCK))
+    job.seed(issues)
+    plans = capsys.readouterr().out
+    assert (plans.count("Exchange "), plans.count("Sort [")) == (1, 1)
+    assert bag(job.read(), "id") == {("T-1",): 1}
+
+
 def test_a_stopped_upsert_shows_whole_issues_and_resumes_with_its_batch(spark, tmp_path):
     updates = feed_file(
         tmp_path,
