@@ -15,6 +15,9 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_VALUE = 32
 _TASKS_PER_GROUP = 1000
+# In a Bloom filter, each key sets a few bits of one 64-bit word.
+_BITS_PER_KEY = 4
+_KEYS_PER_WORD = 4
 
 
 def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -53,6 +56,24 @@ class MeasuredSide(NamedTuple):
         """Mark a table of this side's size for broadcast, if that is allowed."""
         return F.broadcast(rows) if self.is_small else rows
 
+    def sift(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Split ``rows`` into those whose key may be on this side and those whose key is not.
+
+        The rows stay where they lie, and a Bloom filter of the keys is broadcast. It keeps to the
+        broadcast limit however many they are; a fuller one only lets more rows through.
+        """
+        most_words = _broadcast_limit(rows) // (2 * _BYTES_PER_VALUE)
+        word_count = max(1, min(self.row_count // _KEYS_PER_WORD, most_words))
+        digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), word_count)
+        places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY))
+        ones = (F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places)
+        bits = reduce(lambda a, b: a.bitwiseOR(b), ones)
+        words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        passes = (word == F.col("_word")) & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        sieve = F.broadcast(words)
+        return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
 
 def measure_side(side: DataFrame) -> MeasuredSide:
     """Compute a table of plain values and measure it in the same pass."""
@@ -61,9 +82,12 @@ def measure_side(side: DataFrame) -> MeasuredSide:
     stored, totals = checkpoint_and_measure(
         side, rows=F.count("*"), size=F.expr(f"coalesce(sum({row_bytes}), 0)")
     )
-    limit = side.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, None)
-    fits = totals["size"] <= int(limit or DEFAULT_MAX_BROADCAST_BYTES)
-    return MeasuredSide(stored, totals["rows"], fits)
+    return MeasuredSide(stored, totals["rows"], totals["size"] <= _broadcast_limit(side))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, None)
+    return int(limit or DEFAULT_MAX_BROADCAST_BYTES)
 
 
 def explode_computed(rows: DataFrame, array: str, position: str, element: str) -> DataFrame:

@@ -21,13 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dueline.operators.rows import (
-    broadcast_if_small,
-    join_null_safe,
-    latest_per_key,
-    measure_side,
-    union_all,
-)
+from dueline.operators.rows import join_null_safe, latest_per_key, measure_side, union_all
 from dueline.sources.filesystem import byte_count, child_names, is_committed, remove_own_folder
 from dueline.sources.schemas import Schema, ddl
 from dueline.sources.tables import empty_table
@@ -211,9 +205,17 @@ class KeyedTable(BatchedTable):
             return stored
         # The first folder is the large one and replaces nothing, so only later keys are grouped.
         later = stored.where(F.col(_BATCH) > folders[0].last)
-        latest = later.groupBy(*self.keys).agg(F.max(_BATCH).alias("_latest"))
+        latest = measure_side(later.groupBy(*self.keys).agg(F.max(_BATCH).alias("_latest")))
         is_older = F.col(_BATCH) < F.col("_latest")
-        return join_null_safe(stored, broadcast_if_small(latest), self.keys, "left_anti", is_older)
+
+        def newest(rows: DataFrame) -> DataFrame:
+            return join_null_safe(rows, latest.hint(latest.rows), self.keys, "left_anti", is_older)
+
+        if latest.is_small:
+            return newest(stored)
+        # This join shuffles, so the rows that no later batch can have replaced go around it.
+        contested, untouched = latest.sift(stored, self.keys)
+        return union_all(newest(contested), untouched)
 
 
 class VersionedTable(KeyedTable):

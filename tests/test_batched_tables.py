@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from dueline.operators.rows import MAX_BROADCAST_BYTES_SETTING
 from dueline.session import temporary_settings
 from dueline.sources import batched
 from dueline.sources.batched import BatchedTable, KeyedTable, TotalsTable, VersionedTable
@@ -21,6 +22,20 @@ def open_table(spark, tmp_path):
     return lambda: KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
 
 
+@pytest.fixture
+def joined_counts(spark, monkeypatch):
+    """How many stored rows enter each join, where a thousand keys are too many to broadcast."""
+    counts, join = [], batched.join_null_safe
+
+    def counted(stored, *others):
+        counts.append(stored.count())
+        return join(stored, *others)
+
+    monkeypatch.setattr(batched, "join_null_safe", counted)
+    with temporary_settings(spark, {MAX_BROADCAST_BYTES_SETTING: "10000"}):
+        yield counts
+
+
 def test_a_batch_replaces_all_rows_of_its_keys_and_no_others(open_table, rows):
     first = [("a", 1), ("a", 2), ("b", 3), ("b", 3), ("c", 4), (None, 5)]
     open_table().replace(0, rows(*first))
@@ -126,6 +141,15 @@ def test_looking_up_ten_keys_reads_a_small_part_of_the_table(spark, open_table,
     assert 10 <= scan.metrics().apply("numOutputRows").value() < 300_000 / 8
 
 
+def test_a_read_after_many_changes_joins_few_unchanged_rows(open_table, rows, joined_counts):
+    first = [(key, 0) for key in [None, *map(str, range(10_000))]]
+    changed = [(key, 1) for key, _ in first[:900]]
+    open_table().replace(0, rows(*first))
+    open_table().replace(1, rows(*changed), cleared=rows(*first[900:1000]))
+    assert bag(open_table().read()) == Counter([*changed, *first[1000:]])
+    assert 2000 <= sum(joined_counts) < 2500
+
+
 def test_a_lookup_finds_rows_that_were_stored_without_buckets(spark, open_table, rows, tmp_path):
     BatchedTable(spark, str(tmp_path), SCHEMA).append(0, rows(("a", 1), ("b", 2)))
     assert bag(open_table().lookup(rows(("a", 0)).select("key"))) == {("a", 1): 1}
