@@ -158,6 +158,8 @@ class BatchedTable:
         if wanted.row_count <= _MAX_NAMED_BUCKETS:
             buckets = {str(bucket) for (bucket,) in wanted.rows.select(self._bucket()).collect()}
             stored = stored.where(f"{_BUCKET} IN ({', '.join([_ANY_BUCKET, *buckets])})")
+        elif not wanted.is_small:
+            stored, _ = wanted.sift(stored, keys.columns)
         return join_null_safe(stored, wanted.hint(wanted.rows), keys.columns, "left_semi")
 
     def _live_folders(self, before: int | None = None) -> list[_Folder]:

@@ -150,6 +150,15 @@ def test_a_read_after_many_changes_joins_few_unchanged_rows(open_table, rows, jo
     assert 2000 <= sum(joined_counts) < 2500
 
 
+def test_a_large_batch_is_joined_with_few_rows_of_other_keys(spark, rows, tmp_path, joined_counts):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], ["value"])
+    keys = [None, *map(str, range(10_000))]
+    table.merge(0, rows(*((key, 1) for key in keys)))
+    newer, older = [(key, 2) for key in keys[600:1200]], [(key, 0) for key in keys[:600]]
+    assert bag(table.merge(1, rows(*newer, *older))) == Counter(newer)
+    assert 1200 <= sum(joined_counts) < 1800
+
+
 def test_a_lookup_finds_rows_that_were_stored_without_buckets(spark, open_table, rows, tmp_path):
     BatchedTable(spark, str(tmp_path), SCHEMA).append(0, rows(("a", 1), ("b", 2)))
     assert bag(open_table().lookup(rows(("a", 0)).select("key"))) == {("a", 1): 1}
